@@ -485,3 +485,183 @@ LEFT JOIN dc ON dc.customerid = o.customerid
 LEFT JOIN dp ON dp.productid = l.productid
 WHERE o.onlineorderflag = TRUE
 """
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{",".join(k)}' AS key_columns,
+       (SELECT count(*) FROM {t}) AS row_count,
+       (SELECT count(*) FROM (SELECT {", ".join(k)} FROM {t}
+          WHERE {" AND ".join(c + " IS NOT NULL" for c in k)}
+          GROUP BY {", ".join(k)} HAVING count(*) > 1) d) AS duplicate_keys,
+       (SELECT count(*) FROM {t} WHERE {" OR ".join(c + " IS NULL" for c in k)})
+         AS null_key_rows"""
+    for t, k in (
+        ("salesorderheader", ("salesorderid",)),
+        ("salesorderdetail", ("salesorderdetailid",)),
+        ("salescustomer", ("customerid",)),
+        ("person", ("businessentityid",)),
+        ("address", ("addressid",)),
+        ("store", ("businessentityid",)),
+        ("salesterritory", ("territoryid",)),
+        ("employee", ("businessentityid",)),
+        ("employeedepartmenthistory", ("businessentityid", "departmentid", "startdate")),
+        ("product", ("productid",)),
+        ("specialoffer", ("specialofferid",)),
+        ("specialofferproduct", ("specialofferid", "productid")),
+    ))
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}.{cc}->{p}.{pc}' AS relation, count(*) AS child_rows,
+       count(*) FILTER (WHERE x.{cc} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE x.{cc} IS NOT NULL
+                        AND x.{cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL))
+         AS orphan_rows
+FROM {c} x"""
+    for c, cc, p, pc in (
+        ("salesorderdetail", "salesorderid", "salesorderheader", "salesorderid"),
+        ("salesorderdetail", "productid", "product", "productid"),
+        ("salesorderdetail", "specialofferid", "specialoffer", "specialofferid"),
+        ("salesorderheader", "customerid", "salescustomer", "customerid"),
+        ("salesorderheader", "territoryid", "salesterritory", "territoryid"),
+        ("salesorderheader", "salespersonid", "employee", "businessentityid"),
+        ("salesorderheader", "shiptoaddressid", "address", "addressid"),
+        ("salescustomer", "personid", "person", "businessentityid"),
+        ("salescustomer", "storeid", "store", "businessentityid"),
+        ("salescustomer", "territoryid", "salesterritory", "territoryid"),
+        ("store", "salespersonid", "employee", "businessentityid"),
+        ("employee", "businessentityid", "person", "businessentityid"),
+        ("employeedepartmenthistory", "businessentityid", "employee", "businessentityid"),
+        ("specialofferproduct", "productid", "product", "productid"),
+        ("specialofferproduct", "specialofferid", "specialoffer", "specialofferid"),
+    ))
+
+QUARANTINE_ORDER_LINES_SQL = """
+SELECT d.salesorderdetailid, d.modifieddate,
+  CASE
+    WHEN d.salesorderid NOT IN (SELECT salesorderid FROM salesorderheader) THEN 'orphan_order'
+    WHEN d.orderqty <= 0 THEN 'bad_quantity'
+    WHEN d.unitprice IS NULL THEN 'missing_price'
+    WHEN d.unitpricediscount < 0 OR d.unitpricediscount > 1 THEN 'bad_discount'
+    WHEN d.productid NOT IN (SELECT productid FROM product) THEN 'unknown_product'
+    WHEN NOT EXISTS (SELECT 1 FROM specialofferproduct s
+                     WHERE s.specialofferid = d.specialofferid AND s.productid = d.productid)
+      THEN 'offer_not_for_product'
+  END AS reason
+FROM (SELECT DISTINCT * FROM salesorderdetail) d
+"""
+
+RECONCILE_ORDER_TOTALS_SQL = f"""
+WITH {LATEST.strip()},
+per AS (
+  SELECT salesorderid, count(*) AS line_count,
+         sum(CAST(orderqty AS DECIMAL(10,0)) * CAST(unitprice AS DECIMAL(17,4))
+             * CAST(1 - unitpricediscount AS DECIMAL(9,4))) AS total,
+         count(*) FILTER (WHERE unitprice IS NULL) AS null_prices
+  FROM latest_lines GROUP BY 1
+),
+r AS (
+  SELECT o.salesorderid, o.subtotal, coalesce(per.line_count, 0) AS line_count,
+         CAST(CASE WHEN per.line_count IS NULL OR per.null_prices > 0 THEN NULL
+                   ELSE per.total END AS DECIMAL(38,8)) AS line_total
+  FROM latest_orders o LEFT JOIN per ON per.salesorderid = o.salesorderid
+)
+SELECT *, CAST(subtotal - line_total AS DECIMAL(38,8)) AS difference FROM r
+WHERE line_total IS NULL OR abs(subtotal - line_total) > 0.01
+"""
+
+OFFER_RULE_VIOLATIONS_SQL = f"""
+WITH {LATEST.strip()},
+j AS (
+  SELECT l.salesorderdetailid, l.specialofferid, l.orderqty, o.orderdate, s.startdate,
+         s.enddate, s.minqty, s.maxqty
+  FROM latest_lines l JOIN latest_orders o ON o.salesorderid = l.salesorderid
+  JOIN specialoffer s ON s.specialofferid = l.specialofferid
+)
+SELECT salesorderdetailid, specialofferid, 'date' AS rule FROM j
+WHERE orderdate < startdate OR orderdate > enddate
+UNION ALL
+SELECT salesorderdetailid, specialofferid, 'quantity' FROM j
+WHERE orderqty < minqty OR (maxqty IS NOT NULL AND orderqty > maxqty)
+"""
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+WITH {LATEST.strip()},
+h AS (SELECT DISTINCT * FROM salesorderheader),
+d AS (SELECT x.modifieddate, o.orderdate
+      FROM (SELECT DISTINCT * FROM salesorderdetail) x
+      JOIN latest_orders o ON o.salesorderid = x.salesorderid)
+SELECT 'salesorderheader' AS table_name, CAST(date_trunc('month', orderdate) AS DATE) AS order_month,
+       count(*) AS row_count,
+       count(*) FILTER (WHERE modifieddate > orderdate + INTERVAL 30 DAY) AS late_rows,
+       CAST(max(trunc(epoch(modifieddate - orderdate) / 86400)) AS BIGINT) AS max_delay_days
+FROM h GROUP BY 2
+UNION ALL
+SELECT 'salesorderdetail', CAST(date_trunc('month', orderdate) AS DATE), count(*),
+       count(*) FILTER (WHERE modifieddate > orderdate + INTERVAL 30 DAY),
+       CAST(max(trunc(epoch(modifieddate - orderdate) / 86400)) AS BIGINT)
+FROM d GROUP BY 2
+"""
+
+LATEST_ORDER_LINES_SQL = f"""
+WITH {LATEST.strip()}
+SELECT * FROM latest_lines
+"""
+
+DIM_CALENDAR_SQL = """
+WITH b AS (
+  SELECT min(d) AS first, max(d) AS last FROM (
+    SELECT CAST(orderdate AS DATE) AS d FROM salesorderheader
+    UNION ALL SELECT CAST(duedate AS DATE) FROM salesorderheader
+    UNION ALL SELECT CAST(shipdate AS DATE) FROM salesorderheader) x
+),
+days AS (SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS date
+         FROM b)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(isodow(date) - 1 AS INTEGER) AS weekday, CAST(dayofyear(date) AS INTEGER) AS day_of_year,
+       strftime(date, '%B') AS month_name, strftime(date, '%A') AS day_name,
+       strftime(date, '%Y-%m-%d') AS date_str, isodow(date) >= 6 AS is_weekend
+FROM days
+"""
+
+CALENDAR_HOLIDAYS_SQL = f"""
+WITH cal AS ({DIM_CALENDAR_SQL}),
+h(m, d, name, pos) AS (VALUES (1, 1, 'New Year''s Day', 0), (5, 1, 'Labour Day', 1),
+                              (12, 25, 'Christmas Day', 2), (12, 26, 'Second Christmas Day', 3))
+SELECT c.date_key, c.date, count(h.name) > 0 AS is_holiday,
+       string_agg(h.name, ' / ' ORDER BY h.pos) AS holiday
+FROM cal c LEFT JOIN h ON h.m = c.month AND h.d = c.day
+GROUP BY 1, 2
+"""
+
+ORDER_WAIT_TIMES_SQL = f"""
+WITH {LATEST.strip()}
+SELECT salesorderid, orderdate, shipdate,
+       CAST(trunc(epoch(shipdate - orderdate) / 86400) AS BIGINT) AS wait_days,
+       CAST(trunc(epoch(shipdate - orderdate) / 3600) AS BIGINT) AS wait_hours,
+       CAST(trunc(epoch(shipdate - orderdate) / 60) AS BIGINT) AS wait_minutes,
+       CAST(trunc(epoch(shipdate - orderdate)) AS BIGINT) AS wait_seconds
+FROM latest_orders WHERE shipdate IS NOT NULL
+"""
+
+EMPLOYEE_AGE_SQL = """
+WITH p AS (
+  SELECT businessentityid,
+         coalesce(try_strptime(trim(birthdate), '%Y-%m-%d'),
+                  try_strptime(trim(birthdate), '%d/%m/%Y')) AS ts
+  FROM employee
+)
+SELECT businessentityid, CAST(ts AS DATE) AS birthdate,
+       CAST(CASE WHEN month(ts) = 1 AND day(ts) = 1 THEN 2025 - year(ts)
+                 ELSE 2024 - year(ts) END AS INTEGER) AS age_years
+FROM p
+"""
+
+EMPLOYEE_DEPARTMENT_TENURE_SQL = """
+SELECT businessentityid, departmentid, departmentname, startdate, enddate,
+       enddate IS NULL AS is_current,
+       CAST(date_diff('day', CAST(startdate AS DATE),
+                      coalesce(CAST(enddate AS DATE), DATE '2025-01-01')) AS INTEGER)
+         AS tenure_days
+FROM employeedepartmenthistory
+"""
