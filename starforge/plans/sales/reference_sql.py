@@ -665,3 +665,89 @@ SELECT businessentityid, departmentid, departmentname, startdate, enddate,
          AS tenure_days
 FROM employeedepartmenthistory
 """
+
+_DIM_CUSTOMER_ROWS = """
+  SELECT DISTINCT c.customerid, p.firstname, p.lastname, a.addressline1, a.city,
+         a.stateprovinceid, a.countryregioncode, a.territoryid
+  FROM salescustomer c
+  LEFT JOIN person p ON p.businessentityid = c.personid
+  LEFT JOIN address a ON a.businessentityid = c.personid
+  WHERE c.storeid IS NULL"""
+
+_CUSTOMER_ORDER = """customerid NULLS LAST, firstname NULLS LAST, lastname NULLS LAST,
+  addressline1 NULLS LAST, city NULLS LAST, stateprovinceid NULLS LAST,
+  countryregioncode NULLS LAST, territoryid NULLS LAST"""
+
+DIM_CUSTOMER_APPEND_SQL = f"""
+WITH existing AS (
+  SELECT row_number() OVER (ORDER BY {_CUSTOMER_ORDER}) AS customer_key, *
+  FROM ({_DIM_CUSTOMER_ROWS.replace("WHERE c.storeid IS NULL",
+         "WHERE c.storeid IS NULL AND c.modifieddate < TIMESTAMP '2024-01-01'")}) d
+),
+candidates AS ({_DIM_CUSTOMER_ROWS}),
+new_rows AS (
+  SELECT * FROM candidates c WHERE NOT EXISTS (
+    SELECT 1 FROM existing e
+    WHERE e.customerid IS NOT DISTINCT FROM c.customerid
+      AND e.firstname IS NOT DISTINCT FROM c.firstname
+      AND e.lastname IS NOT DISTINCT FROM c.lastname
+      AND e.addressline1 IS NOT DISTINCT FROM c.addressline1
+      AND e.city IS NOT DISTINCT FROM c.city
+      AND e.stateprovinceid IS NOT DISTINCT FROM c.stateprovinceid
+      AND e.countryregioncode IS NOT DISTINCT FROM c.countryregioncode
+      AND e.territoryid IS NOT DISTINCT FROM c.territoryid)
+)
+SELECT * FROM existing
+UNION ALL
+SELECT (SELECT coalesce(max(customer_key), 0) FROM existing)
+         + row_number() OVER (ORDER BY {_CUSTOMER_ORDER}) AS customer_key, *
+FROM new_rows
+"""
+
+WAREHOUSE_TABLE_COUNTS = f"""
+SELECT 'dim_date' AS table_name, 'dimension' AS kind, count(*) AS row_count
+FROM ({DIM_DATE_SQL}) x
+UNION ALL SELECT 'dim_customer', 'dimension', count(*) FROM ({DIM_CUSTOMER_SQL}) x
+UNION ALL SELECT 'dim_reseller', 'dimension', count(*) FROM ({DIM_RESELLER_SQL}) x
+UNION ALL SELECT 'dim_employee', 'dimension', count(*) FROM ({DIM_EMPLOYEE_SQL}) x
+UNION ALL SELECT 'dim_product', 'dimension', count(*) FROM ({DIM_PRODUCT_SQL}) x
+UNION ALL SELECT 'dim_promotion', 'dimension', count(*) FROM ({DIM_PROMOTION_SQL}) x
+UNION ALL SELECT 'dim_sales_territory', 'dimension', count(*) FROM ({DIM_SALES_TERRITORY_SQL}) x
+UNION ALL SELECT 'fact_internet_sales', 'fact', count(*) FROM ({FACT_INTERNET_SALES_SQL}) x
+UNION ALL SELECT 'fact_reseller_sales', 'fact', count(*) FROM ({FACT_RESELLER_SALES_SQL}) x
+"""
+
+FULL_REFRESH_SQL = WAREHOUSE_TABLE_COUNTS
+
+FACTS_ONLY_REFRESH_SQL = f"""
+SELECT table_name, row_count FROM ({WAREHOUSE_TABLE_COUNTS}) c WHERE kind = 'fact'
+"""
+
+WAREHOUSE_ROW_COUNTS_SQL = f"""
+SELECT kind, table_name, CAST(sum(row_count) AS BIGINT) AS row_count
+FROM ({WAREHOUSE_TABLE_COUNTS}) c
+GROUP BY ROLLUP (kind, table_name)
+"""
+
+EXPORT_FACTS_BY_MONTH_SQL = f"""
+SELECT 'fact_internet_sales' AS table_name, CAST(orderdatekey // 10000 AS INTEGER) AS order_year,
+       CAST((orderdatekey // 100) % 100 AS INTEGER) AS order_month, count(*) AS row_count
+FROM ({FACT_INTERNET_SALES_SQL}) f GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'fact_reseller_sales', CAST(orderdatekey // 10000 AS INTEGER),
+       CAST((orderdatekey // 100) % 100 AS INTEGER), count(*)
+FROM ({FACT_RESELLER_SALES_SQL}) f GROUP BY 1, 2, 3
+"""
+
+LOAD_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({n} AS INTEGER) AS column_count "
+    f"FROM {t}"
+    for t, n in (("salesorderheader", 20), ("salesorderdetail", 9), ("salescustomer", 6),
+                 ("person", 8), ("address", 12), ("store", 5), ("salesterritory", 6),
+                 ("employee", 12), ("employeedepartmenthistory", 7), ("product", 16),
+                 ("specialoffer", 10), ("specialofferproduct", 3)))
+
+MERGE_ORDER_HEADERS_SQL = f"""
+WITH {LATEST.strip()}
+SELECT * FROM latest_orders
+"""

@@ -57,3 +57,24 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists on its file system (local, HDFS, object store, ...)."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below `path`; empty when it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
