@@ -751,3 +751,44 @@ MERGE_ORDER_HEADERS_SQL = f"""
 WITH {LATEST.strip()}
 SELECT * FROM latest_orders
 """
+
+
+def _norm(col: str) -> str:
+    """SQL for the normal form of a text column: NFC, collapsed spaces, trimmed, lower."""
+    return f"lower(trim(regexp_replace(nfc_normalize({col}), '\\s+', ' ', 'g')))"
+
+
+NORMALIZE_CITY_NAMES_SQL = f"""
+SELECT stateprovinceid, {_norm("city")} AS city_norm, count(*) AS address_count,
+       count(DISTINCT city) AS spelling_count
+FROM address GROUP BY 1, 2
+"""
+
+DUPLICATE_PERSON_CANDIDATES_SQL = f"""
+WITH n AS (SELECT businessentityid, {_norm("firstname")} AS f, {_norm("lastname")} AS l
+           FROM person),
+a AS (SELECT DISTINCT businessentityid, {_norm("addressline1")} AS line,
+             {_norm("city")} AS city, stateprovinceid FROM address),
+k AS (SELECT DISTINCT n.businessentityid, f, l, line, city, stateprovinceid
+      FROM n JOIN a USING (businessentityid))
+SELECT DISTINCT x.businessentityid AS person_a, y.businessentityid AS person_b,
+       x.f AS firstname_norm, x.l AS lastname_norm
+FROM k x JOIN k y ON x.f = y.f AND x.l = y.l AND x.line = y.line AND x.city = y.city
+  AND x.stateprovinceid = y.stateprovinceid AND x.businessentityid < y.businessentityid
+"""
+
+PRODUCT_AFFINITY_PAIRS_SQL = f"""
+WITH {LATEST.strip()},
+b AS (SELECT DISTINCT salesorderid, productid FROM latest_lines
+      WHERE salesorderid IN (SELECT salesorderid FROM salesorderheader)),
+n AS (SELECT count(DISTINCT salesorderid) AS n FROM b),
+c AS (SELECT productid, count(*) AS cnt FROM b GROUP BY 1),
+p AS (SELECT x.productid AS product_a, y.productid AS product_b, count(*) AS together
+      FROM b x JOIN b y ON x.salesorderid = y.salesorderid AND x.productid < y.productid
+      GROUP BY 1, 2)
+SELECT p.product_a, p.product_b, p.together, ca.cnt AS count_a, cb.cnt AS count_b,
+       p.together / ca.cnt AS confidence_ab,
+       p.together * n.n / (ca.cnt * cb.cnt) AS lift
+FROM p JOIN c ca ON ca.productid = p.product_a JOIN c cb ON cb.productid = p.product_b, n
+WHERE p.together >= 2 AND p.together >= 0.001 * n.n
+"""
