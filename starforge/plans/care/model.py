@@ -1,0 +1,216 @@
+"""A health-care star schema: service transactions, seven dimensions and three facts.
+
+The table shapes follow the declared health-care schema (Spanish names kept as
+declared): clinics (`dim_ips`), doctors (`dim_medico`), persons (`dim_persona`),
+services (`dim_servicio`), demographics (`dim_demografia`), diagnoses (`dim_diag`) and
+medicines (`dim_medicamentos`); visits (`hecho_atencion`), withdrawals (`hecho_retiros`)
+and deliveries (`hecho_entrega`). Every builder takes source DataFrames, conforms them
+to the declared types, numbers rows with gap-free serial keys and stamps the load date.
+Date keys are yyyyMMdd integers.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starforge.functions.dates import combine_date_seconds, date_key, elapsed, full_years
+from starforge.operators.keys import add_surrogate_key, key_map, lookup_key
+
+
+def _schema(ddl: str) -> str:
+    return ddl
+
+
+# Declared source shapes (natural columns, without serial key and load date), as DDL.
+SOURCE_SCHEMAS = {
+    "dim_ips": _schema("id_ips string, tipo_ips string, nombre string, direccion string, "
+                       "nivel string, municipio string, departamento string"),
+    "dim_medico": _schema("cedula string, nombre string, especialidad string, "
+                          "subespecialidad string, licencia string, "
+                          "direccion_consultorio string, id_ips string"),
+    "dim_persona": _schema("tipo_documento string, numero_identificacion string, "
+                           "nombre string, fecha_nacimiento timestamp_ntz, sexo string, "
+                           "estado_civil string, tipo_discapacidad string, "
+                           "tipo_usuario string, grupo_familiar string"),
+    "dim_servicio": _schema("id_servicio_pos int, descripcion string, costo int"),
+    "dim_demografia": _schema("numero_identificacion string, fecha_nacimiento string, "
+                              "sexo string, edad int, estado_civil string, "
+                              "tipo_discapacidad string, tipo_usuario string, "
+                              "nivel_escolaridad string, estracto string, "
+                              "proviene_otra_eps string, salario_base string, "
+                              "municipio string, departamento string, empresa string, "
+                              "id_ips string"),
+    "dim_diag": _schema("numero_identificacion string, diagnostico string, "
+                        "fecha_diagnostico date"),
+    "dim_medicamentos": _schema("codigo int, nombre string, forma string, "
+                                "presentacion string, laboratorio string, precio double, "
+                                "tipo string"),
+    "trans_servicio": _schema("codigo_servicio string, id_usuario string, id_medico string, "
+                              "fecha_solicitud timestamp_ntz, hora_solicitud bigint, "
+                              "fecha_atencion timestamp_ntz, hora_atencion bigint, "
+                              "servicio_pos int"),
+}
+
+# Serial key column and dimension tables with a load-date column, as declared.
+KEYS = {
+    "dim_ips": "key_dim_ips", "dim_medico": "key_dim_medico", "dim_persona": "key_dim_persona",
+    "dim_servicio": "key_dim_servicio", "dim_demografia": "key_dim_demo",
+    "dim_diag": "key_dim_diag", "dim_medicamentos": "key_dim_medicamentos",
+    "trans_servicio": "key_trans_servicio",
+}
+STAMPED = {"dim_ips", "dim_medico", "dim_persona", "dim_servicio", "trans_servicio"}
+DIMENSIONS = ("dim_ips", "dim_medico", "dim_persona", "dim_servicio", "dim_demografia",
+              "dim_diag", "dim_medicamentos")
+
+
+def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """Select `schema`'s columns cast to their declared types; missing ones are null.
+
+    `schema` is a StructType or a DDL string. Unlike `DataFrame.to`, text is cast to
+    numbers and dates (bad text fails under ANSI mode rather than turning silently into
+    null).
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    have = set(df.columns)
+    return df.select(*[
+        (F.col(f"`{f.name}`").cast(f.dataType) if f.name in have
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
+
+
+def stamp_load_date(df: DataFrame, run_date: dt.date) -> DataFrame:
+    """Add the `saved` load date; a parameter, so reruns give identical tables."""
+    return df.withColumn("saved", F.lit(run_date))
+
+
+def build_dimension(name: str, source: DataFrame, run_date: dt.date) -> DataFrame:
+    """Conform, deduplicate and number a dimension; stamp it where declared."""
+    keyed = add_surrogate_key(conform(source, SOURCE_SCHEMAS[name]), KEYS[name])
+    return stamp_load_date(keyed, run_date) if name in STAMPED else keyed
+
+
+def care_dimensions(sources: dict[str, DataFrame], run_date: dt.date) -> dict[str, DataFrame]:
+    """The seven dimensions from their sources (keyed by dimension name)."""
+    return {name: build_dimension(name, sources[name], run_date) for name in DIMENSIONS}
+
+
+def service_transactions(requests: DataFrame, run_date: dt.date) -> DataFrame:
+    """Service transactions with request and visit timestamps, keyed serially.
+
+    `hora_solicitud` and `hora_atencion` are seconds since midnight of their dates.
+    """
+    base = conform(requests, SOURCE_SCHEMAS["trans_servicio"]).withColumns({
+        "fecha_hora_atencion": combine_date_seconds("fecha_atencion", "hora_atencion"),
+        "fecha_hora_solicitud": combine_date_seconds("fecha_solicitud", "hora_solicitud"),
+    })
+    return stamp_load_date(add_surrogate_key(base, KEYS["trans_servicio"]), run_date)
+
+
+def latest_diagnosis_key(visits: DataFrame, diagnoses: DataFrame, person_col: str,
+                         date_col: str) -> DataFrame:
+    """As-of lookup: each visit gets its person's latest diagnosis on or before its date.
+
+    Visits and diagnoses are stacked and ordered per person by date (diagnoses before
+    visits on the same day); the last diagnosis key seen is carried forward. This is one
+    sort per person instead of a join to every earlier diagnosis.
+    """
+    diag = diagnoses.select(F.col("numero_identificacion").alias("__person"),
+                            F.col("fecha_diagnostico").alias("__day"),
+                            F.lit(0).alias("__kind"), F.col("key_dim_diag").alias("__diag"),
+                            F.lit(None).cast("long").alias("__visit"))
+    vis = visits.select(F.col(person_col).alias("__person"),
+                        F.to_date(date_col).alias("__day"), F.lit(1).alias("__kind"),
+                        F.lit(None).cast("long").alias("__diag"),
+                        F.col("key_trans_servicio").alias("__visit"))
+    w = (Window.partitionBy("__person").orderBy("__day", "__kind", "__diag")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = diag.unionByName(vis).withColumn("__last", F.last("__diag", True).over(w))
+    found = carried.where(F.col("__kind") == 1).select(
+        F.col("__visit").alias("key_trans_servicio"), F.col("__last").alias("key_dim_diag"))
+    return visits.join(found, "key_trans_servicio", "left")
+
+
+def fact_visits(transactions: DataFrame, dims: dict[str, DataFrame],
+                run_date: dt.date) -> DataFrame:
+    """hecho_atencion: nine keys, wait times in four units and the service cost."""
+    t = transactions
+    t = latest_diagnosis_key(t, dims["dim_diag"], "id_usuario", "fecha_hora_atencion")
+    t = lookup_key(t, key_map(dims["dim_demografia"], ["numero_identificacion"],
+                              "key_dim_demo"), ["id_usuario"], ["numero_identificacion"],
+                   "key_dim_demo")
+    t = lookup_key(t, key_map(dims["dim_persona"], ["numero_identificacion"],
+                              "key_dim_persona"), ["id_usuario"], ["numero_identificacion"],
+                   "key_dim_persona")
+    t = lookup_key(t, key_map(dims["dim_medico"], ["cedula"], "key_dim_medico"),
+                   ["id_medico"], ["cedula"], "key_dim_medico")
+    doctor_clinic = dims["dim_medico"].groupBy("cedula").agg(F.min("id_ips").alias("__ips"))
+    t = t.join(doctor_clinic, t["id_medico"] == doctor_clinic["cedula"], "left").drop("cedula")
+    t = lookup_key(t, key_map(dims["dim_ips"], ["id_ips"], "key_dim_ips"), ["__ips"],
+                   ["id_ips"], "key_dim_ips")
+    services = dims["dim_servicio"].groupBy("id_servicio_pos").agg(
+        F.min("key_dim_servicio").alias("key_dim_servicio"), F.min("costo").alias("costo"))
+    t = t.join(services, t["servicio_pos"] == services["id_servicio_pos"], "left")
+    start, end = "fecha_hora_solicitud", "fecha_hora_atencion"
+    fact = t.select(
+        "key_trans_servicio", "key_dim_diag", "key_dim_demo",
+        date_key(end).cast("long").alias("key_fecha_atencion"),
+        date_key(start).cast("long").alias("key_fecha_solicitud"),
+        "key_dim_persona", "key_dim_medico", "key_dim_ips", "key_dim_servicio",
+        elapsed("DAY", start, end).alias("tiempo_espera_dias"),
+        elapsed("MINUTE", start, end).cast("int").alias("tiempo_espera_minutos"),
+        elapsed("HOUR", start, end).cast("int").alias("tiempo_espera_horas"),
+        elapsed("SECOND", start, end).cast("int").alias("tiempo_espera_segundos"),
+        "costo")
+    keyed = add_surrogate_key(fact, "key_hecho_atencion",
+                              order_columns=["key_trans_servicio"])
+    return stamp_load_date(keyed, run_date)
+
+
+def fact_withdrawals(withdrawals: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """hecho_retiros: withdrawn flag and new insurer by person, demographics and date.
+
+    `withdrawals` holds numero_identificacion, retirado, cambio_a_eps and fecha.
+    """
+    w = lookup_key(withdrawals, key_map(dims["dim_persona"], ["numero_identificacion"],
+                                        "key_dim_persona"),
+                   ["numero_identificacion"], ["numero_identificacion"], "key_dim_persona")
+    w = lookup_key(w, key_map(dims["dim_demografia"], ["numero_identificacion"],
+                              "key_dim_demo"),
+                   ["numero_identificacion"], ["numero_identificacion"], "key_dim_demo")
+    fact = w.select(F.col("retirado").cast("boolean"), F.col("cambio_a_eps").cast("string"),
+                    "key_dim_persona", "key_dim_demo",
+                    date_key("fecha").cast("long").alias("key_dim_fecha"))
+    return add_surrogate_key(fact, "key_hecho_retiros",
+                             order_columns=["key_dim_persona", "key_dim_fecha", "retirado",
+                                            "cambio_a_eps", "key_dim_demo"])
+
+
+def fact_deliveries(deliveries: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """hecho_entrega: prescription code and price by demographics, medicine, person,
+    doctor and date.
+
+    `deliveries` holds codigo_formula, numero_identificacion, codigo (medicine), cedula
+    (doctor), fecha and precio.
+    """
+    d = lookup_key(deliveries, key_map(dims["dim_demografia"], ["numero_identificacion"],
+                                       "key_dim_demo"),
+                   ["numero_identificacion"], ["numero_identificacion"], "key_dim_demo")
+    d = lookup_key(d, key_map(dims["dim_medicamentos"], ["codigo"], "key_dim_medicamentos"),
+                   ["codigo"], ["codigo"], "key_dim_medicamentos")
+    d = lookup_key(d, key_map(dims["dim_persona"], ["numero_identificacion"],
+                              "key_dim_persona"),
+                   ["numero_identificacion"], ["numero_identificacion"], "key_dim_persona")
+    d = lookup_key(d, key_map(dims["dim_medico"], ["cedula"], "key_dim_medico"),
+                   ["cedula"], ["cedula"], "key_dim_medico")
+    fact = d.select(F.col("codigo_formula").cast("int"), "key_dim_demo",
+                    "key_dim_medicamentos", "key_dim_persona", "key_dim_medico",
+                    date_key("fecha").cast("long").alias("key_dim_fecha"),
+                    F.col("precio").cast("double"))
+    return add_surrogate_key(fact, "key_hecho_entrega")
+
+
