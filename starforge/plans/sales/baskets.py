@@ -32,8 +32,12 @@ def _min_support(min_count: int, n: int) -> float:
 
 def frequent_itemsets(basket_df: DataFrame, min_count: int, n: int) -> DataFrame:
     """(items, freq) for every itemset held by at least `min_count` baskets."""
+    # Mining is spread over one partition per core; the input's own partitioning may
+    # have been coalesced to a few partitions by adaptive execution.
+    parts = max(basket_df.sparkSession.sparkContext.defaultParallelism,
+                basket_df.rdd.getNumPartitions())
     model = FPGrowth(itemsCol="items", minSupport=_min_support(min_count, n),
-                     minConfidence=1.0).fit(basket_df)
+                     minConfidence=1.0, numPartitions=parts).fit(basket_df)
     return model.freqItemsets
 
 
