@@ -792,3 +792,31 @@ SELECT p.product_a, p.product_b, p.together, ca.cnt AS count_a, cb.cnt AS count_
 FROM p JOIN c ca ON ca.productid = p.product_a JOIN c cb ON cb.productid = p.product_b, n
 WHERE p.together >= 2 AND p.together >= 0.001 * n.n
 """
+
+_STAR_REFS = (
+    ("fact_internet_sales", FACT_INTERNET_SALES_SQL, (
+        ("product_key", "dim_product", DIM_PRODUCT_SQL, "product_key"),
+        ("customer_key", "dim_customer", DIM_CUSTOMER_SQL, "customer_key"),
+        ("territory_key", "dim_sales_territory", DIM_SALES_TERRITORY_SQL, "territory_key"),
+        ("promotion_key", "dim_promotion", DIM_PROMOTION_SQL, "promotion_key"),
+        ("orderdatekey", "dim_date", DIM_DATE_SQL, "datekey"),
+        ("duedatekey", "dim_date", DIM_DATE_SQL, "datekey"),
+        ("shipdatekey", "dim_date", DIM_DATE_SQL, "datekey"))),
+    ("fact_reseller_sales", FACT_RESELLER_SALES_SQL, (
+        ("product_key", "dim_product", DIM_PRODUCT_SQL, "product_key"),
+        ("reseller_key", "dim_reseller", DIM_RESELLER_SQL, "reseller_key"),
+        ("employee_key", "dim_employee", DIM_EMPLOYEE_SQL, "employee_key"),
+        ("territory_key", "dim_sales_territory", DIM_SALES_TERRITORY_SQL, "territory_key"),
+        ("promotion_key", "dim_promotion", DIM_PROMOTION_SQL, "promotion_key"),
+        ("orderdatekey", "dim_date", DIM_DATE_SQL, "datekey"),
+        ("duedatekey", "dim_date", DIM_DATE_SQL, "datekey"),
+        ("shipdatekey", "dim_date", DIM_DATE_SQL, "datekey"))),
+)
+
+STAR_REFERENCE_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{fact}.{col}->{dim}.{dcol}' AS relation, count(*) AS child_rows,
+       count(*) FILTER (WHERE f.{col} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE f.{col} IS NOT NULL
+                        AND f.{col} NOT IN (SELECT {dcol} FROM ({dim_sql}) d)) AS orphan_rows
+FROM ({fact_sql}) f"""
+    for fact, fact_sql, refs in _STAR_REFS for col, dim, dim_sql, dcol in refs)

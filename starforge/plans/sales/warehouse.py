@@ -150,3 +150,42 @@ def dim_customer_append(spark: SparkSession, base_dir: str,
     existing = dims.dim_customer(earlier, s["person"], s["address"])
     candidates = dims.customer_rows(customer, s["person"], s["address"])
     return append_with_keys(existing, candidates, "customer_key")
+
+
+# Fact key column → (dimension, its key column), for each fact.
+STAR_REFERENCES = {
+    "fact_internet_sales": [
+        ("product_key", "dim_product", "product_key"),
+        ("customer_key", "dim_customer", "customer_key"),
+        ("territory_key", "dim_sales_territory", "territory_key"),
+        ("promotion_key", "dim_promotion", "promotion_key"),
+        ("orderdatekey", "dim_date", "datekey"),
+        ("duedatekey", "dim_date", "datekey"),
+        ("shipdatekey", "dim_date", "datekey"),
+    ],
+    "fact_reseller_sales": [
+        ("product_key", "dim_product", "product_key"),
+        ("reseller_key", "dim_reseller", "reseller_key"),
+        ("employee_key", "dim_employee", "employee_key"),
+        ("territory_key", "dim_sales_territory", "territory_key"),
+        ("promotion_key", "dim_promotion", "promotion_key"),
+        ("orderdatekey", "dim_date", "datekey"),
+        ("duedatekey", "dim_date", "datekey"),
+        ("shipdatekey", "dim_date", "datekey"),
+    ],
+}
+
+
+def check_star_references(star: StarSchema) -> DataFrame:
+    """Per fact key column: fact rows, null keys (lookup misses) and orphan keys."""
+    from starforge.operators.quality import foreign_key_report
+
+    return union_all([
+        foreign_key_report(star.table(fact), col, star.table(dim), dim_col,
+                           f"{fact}.{col}->{dim}.{dim_col}")
+        for fact, refs in STAR_REFERENCES.items() for col, dim, dim_col in refs])
+
+
+def star_reference_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check the star schema's references: fact keys that are null or point nowhere."""
+    return check_star_references(StarSchema(Sources(spark, base_dir)))
