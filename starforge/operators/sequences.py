@@ -18,6 +18,7 @@ import json
 from decimal import Decimal
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,21 @@ def _plain(value):
     return value
 
 
+def _group_starts(pdf: pd.DataFrame, group_cols: list[str]) -> pd.Series:
+    """True on the first row of each run of equal group values (null equals null)."""
+    starts = pd.Series(False, index=pdf.index)
+    for c in group_cols:
+        col, prev = pdf[c], pdf[c].shift()
+        both_null = col.isna() & prev.isna()
+        starts |= col.ne(prev) & ~both_null
+    starts.iloc[0] = True
+    return starts
+
+
+def _key_text(pdf: pd.DataFrame, group_cols: list[str], i: int) -> str:
+    return json.dumps([_plain(v) for v in pdf[group_cols].iloc[i].tolist()])
+
+
 def running_totals(df: DataFrame, order: list[Column], value_col: str, rank_name: str,
                    running_name: str) -> tuple[DataFrame, Decimal]:
     """Global rank 1..N in `order` and the exact running sum of `value_col`.
@@ -85,18 +101,14 @@ def running_totals(df: DataFrame, order: list[Column], value_col: str, rank_name
             part = int(pdf[_PART].iloc[0])
             if running is None:
                 running = sum_offsets[part]
-            values = pdf[value_col].map(lambda v: Decimal(0) if v is None or pd.isna(v)
-                                        else Decimal(v))
-            cum = []
-            acc = running
-            for v in values:
-                acc += v
-                cum.append(acc)
-            running = acc
+            values = pdf[value_col].astype(object).where(pdf[value_col].notna(), Decimal(0))
+            # Cumulative sum of Decimal objects: exact, in numpy's object loop.
+            cum = np.cumsum(np.concatenate([[running], values.to_numpy(dtype=object)]))[1:]
+            running = cum[-1]
             out = pdf[columns].copy()
             out[rank_name] = range(count_offsets[part] + seen + 1,
                                    count_offsets[part] + seen + 1 + len(pdf))
-            out[running_name] = cum
+            out[running_name] = list(cum)
             seen += len(pdf)
             yield out
 
@@ -124,17 +136,13 @@ def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        keys = [json.dumps([_plain(v) for v in row]) for row in
-                pdf[group_cols].itertuples(index=False, name=None)]
-        last = keys[-1]
-        run = 0
-        for k in reversed(keys):
-            if k != last:
-                break
-            run += 1
+        starts = _group_starts(pdf, group_cols)
+        last_start = int(np.flatnonzero(starts.to_numpy())[-1])
         lags = json.dumps([_plain(v) for v in pdf[lag_cols].iloc[-1].tolist()])
-        yield pd.DataFrame({"part": [int(pdf[_PART].iloc[0])], "first_key": [keys[0]],
-                            "last_key": [last], "last_run": [run], "n": [len(pdf)],
+        yield pd.DataFrame({"part": [int(pdf[_PART].iloc[0])],
+                            "first_key": [_key_text(pdf, group_cols, 0)],
+                            "last_key": [_key_text(pdf, group_cols, len(pdf) - 1)],
+                            "last_run": [len(pdf) - last_start], "n": [len(pdf)],
                             "last_lags": [lags]})
 
     summaries = sorted(stored.mapInPandas(summarise, summary_schema).collect(),
@@ -167,9 +175,7 @@ def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column]
         pdf = pd.concat(frames, ignore_index=True)
         part = int(pdf[_PART].iloc[0])
         carried, carried_lags = carry.get(part, (0, None))
-        keys = pd.Series([json.dumps([_plain(v) for v in row]) for row in
-                          pdf[group_cols].itertuples(index=False, name=None)])
-        group_start = keys.ne(keys.shift())
+        group_start = _group_starts(pdf, group_cols)
         group_id = group_start.cumsum()
         numbers = pdf.groupby(group_id).cumcount() + 1
         first_group = group_id == 1
