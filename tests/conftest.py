@@ -31,6 +31,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+        # The in-memory JDBC test database logs to the scratch folder.
+        "spark.driver.extraJavaOptions":
+            f"-Dderby.stream.error.file={os.path.join(scratch, 'derby.log')}",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
