@@ -115,6 +115,111 @@ def running_totals(df: DataFrame, order: list[Column], value_col: str, rank_name
     return stored.mapInPandas(finish, out_schema), total
 
 
+def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column],
+                       lag_cols: list[str], number_name: str = "row_number",
+                       lag_prefix: str = "previous_") -> DataFrame:
+    """Row number within each group and the previous row's `lag_cols`, skew-safe.
+
+    Equivalent to `row_number()` and `lag()` over `Window.partitionBy(group_cols)
+    .orderBy(order)`, but a group larger than one task can hold is split over several
+    partitions. `order` must totally order the rows of a group.
+    """
+    full_order = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
+    stored = _sorted_partitions(df, full_order)
+    columns = [f.name for f in stored.schema.fields if f.name != _PART]
+
+    summary_schema = ("part int, first_key string, last_key string, last_run long, "
+                      "n long, last_lags string")
+
+    def summarise(batches):
+        # Streams the partition batch by batch, so memory is bounded by one batch.
+        part, first_key, last_key, run, n, lags = None, None, None, 0, 0, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            starts = _group_starts(pdf, group_cols)
+            head_key = _key_text(pdf, group_cols, 0)
+            if part is None:
+                part, first_key = int(pdf[_PART].iloc[0]), head_key
+            else:
+                starts.iloc[0] = head_key != last_key
+            hits = np.flatnonzero(starts.to_numpy())
+            run = len(pdf) - int(hits[-1]) if len(hits) else run + len(pdf)
+            n += len(pdf)
+            last_key = _key_text(pdf, group_cols, len(pdf) - 1)
+            lags = json.dumps([_plain(v) for v in pdf[lag_cols].iloc[-1].tolist()])
+        if part is not None:
+            yield pd.DataFrame({"part": [part], "first_key": [first_key],
+                                "last_key": [last_key], "last_run": [run], "n": [n],
+                                "last_lags": [lags]})
+
+    summaries = sorted(stored.mapInPandas(summarise, summary_schema).collect(),
+                       key=lambda r: r["part"])
+    # For each partition: how many rows of its first group came earlier, and the last row
+    # of that group in earlier partitions (its lag source).
+    carry: dict[int, tuple[int, str | None]] = {}
+    prev = None  # (last_key, carried_count_for_last_key, last_lags)
+    for r in summaries:
+        if prev is not None and prev[0] == r["first_key"]:
+            carry[r["part"]] = (prev[1], prev[2])
+        else:
+            carry[r["part"]] = (0, None)
+        if r["first_key"] == r["last_key"]:
+            count_last = carry[r["part"]][0] + r["n"]
+        else:
+            count_last = r["last_run"]
+        prev = (r["last_key"], count_last, r["last_lags"])
+
+    lag_fields = {f.name: f for f in stored.schema.fields}
+    out_schema = T.StructType(
+        [f for f in stored.schema.fields if f.name != _PART]
+        + [T.StructField(number_name, T.LongType())]
+        + [T.StructField(lag_prefix + c, lag_fields[c].dataType) for c in lag_cols])
+
+    def _restore(value, c):
+        if value is not None and isinstance(lag_fields[c].dataType,
+                                            (T.TimestampNTZType, T.TimestampType)):
+            return pd.Timestamp(value)
+        return value
+
+    def finish(batches):
+        # State carried from the previous row: its group key, its number and lag values.
+        prev_key, prev_number, prev_lags = None, 0, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            if prev_key is None:
+                carried, carried_lags = carry.get(int(pdf[_PART].iloc[0]), (0, None))
+                if carried:
+                    prev_key = _key_text(pdf, group_cols, 0)
+                    prev_number = carried
+                    prev_lags = [_restore(v, c) for v, c in
+                                 zip(json.loads(carried_lags), lag_cols)]
+            starts = _group_starts(pdf, group_cols)
+            continues = prev_key is not None and _key_text(pdf, group_cols, 0) == prev_key
+            starts.iloc[0] = not continues
+            group_id = starts.cumsum()
+            numbers = pdf.groupby(group_id).cumcount() + 1
+            if continues:
+                numbers = numbers + (group_id == 0).astype("int64") * prev_number
+            out = pdf[columns].copy()
+            out[number_name] = numbers.astype("int64")
+            for i, c in enumerate(lag_cols):
+                shifted = pdf[c].astype(object).shift()
+                shifted = shifted.where(~starts, None)
+                if continues:
+                    shifted.iloc[0] = prev_lags[i]
+                out[lag_prefix + c] = shifted
+            prev_key = _key_text(pdf, group_cols, len(pdf) - 1)
+            prev_number = int(numbers.iloc[-1])
+            prev_lags = [pdf[c].iloc[-1] for c in lag_cols]
+            yield out
+
+    return stored.mapInPandas(finish, out_schema), total
+
+
 def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column],
                        lag_cols: list[str], number_name: str = "row_number",
                        lag_prefix: str = "previous_") -> DataFrame:

@@ -7,6 +7,9 @@ same run. Functions named after a table take `(spark, base_dir)` and return it.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +32,32 @@ class StarSchema:
     def __init__(self, sources: Sources, dimensions: dict[str, DataFrame] | None = None):
         self.src = sources
         self._built: dict[str, DataFrame] = dict(dimensions or {})
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def _get(self, name: str, build) -> DataFrame:
-        if name not in self._built:
-            self._built[name] = build()
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._built:
+                self._built[name] = build()
         return self._built[name]
 
+    def prepare(self, names: list[str] | tuple[str, ...]) -> None:
+        """Build several tables at once.
+
+        Numbering a dimension runs a few small Spark jobs (sampling, storing, counting);
+        independent dimensions submit theirs from separate threads so the jobs overlap
+        and the executors stay busy.
+        """
+        todo = [n for n in names if n not in self._built]
+        if len(todo) <= 1:
+            for n in todo:
+                self.table(n)
+            return
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            list(pool.map(self.table, todo))
+
     def dim_date(self) -> DataFrame:
         return self._get("dim_date", lambda: dims.dim_date(self.src["salesorderheader"]))
 
@@ -67,12 +90,15 @@ class StarSchema:
 
     def fact_internet_sales(self) -> DataFrame:
         s = self.src
+        self.prepare(["dim_customer", "dim_product", "dim_sales_territory", "dim_promotion"])
         return self._get("fact_internet_sales", lambda: facts.fact_internet_sales(
             s["salesorderheader"], s["salesorderdetail"], self.dim_customer(),
             self.dim_product(), self.dim_sales_territory(), self.dim_promotion()))
 
     def fact_reseller_sales(self) -> DataFrame:
         s = self.src
+        self.prepare(["dim_reseller", "dim_employee", "dim_product", "dim_sales_territory",
+                      "dim_promotion"])
         return self._get("fact_reseller_sales", lambda: facts.fact_reseller_sales(
             s["salesorderheader"], s["salesorderdetail"], s["salescustomer"], s["employee"],
             self.dim_reseller(), self.dim_employee(), self.dim_product(),

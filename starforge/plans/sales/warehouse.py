@@ -37,6 +37,7 @@ def write_warehouse(sources: Sources, root: str) -> dict[str, str]:
     """
     spark = sources.spark
     built = StarSchema(sources)
+    built.prepare(DIMENSION_NAMES)
     paths: dict[str, str] = {}
     for name in DIMENSION_NAMES:
         paths[name] = write_table(built.table(name), os.path.join(root, name))

@@ -9,6 +9,7 @@ time.
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,12 +46,20 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+_CHECKPOINT_LOCK = threading.Lock()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of this application.
 
     On a cluster it must be a shared file system path, named by `spark.checkpoint.dir`.
     In local mode, when nothing is configured, a fresh temporary folder is used.
     """
+    with _CHECKPOINT_LOCK:
+        return _checkpoint_dir(spark)
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:

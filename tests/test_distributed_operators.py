@@ -20,12 +20,15 @@ def test_sequence_in_groups_splits_a_hot_group(spark):
     # Customer 1 holds a third of all rows; 16 partitions force it over several of them.
     rows = [(1 if i % 3 == 0 else rnd.randint(2, 40), i, rnd.randint(0, 50)) for i in range(900)]
     df = spark.createDataFrame(rows, "cust long, id long, day int")
+    # Small Arrow batches make groups also span batches inside a partition.
     spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         out = sequence_in_groups(df, ["cust"], [F.col("day").asc(), F.col("id").asc()],
                                  ["id", "day"], number_name="n").collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     expected = {}
     by_cust: dict[int, list] = {}
     for cust, id_, day in rows:
