@@ -36,7 +36,9 @@ def dim_date(header: DataFrame) -> DataFrame:
     """
     stacked = header.select(F.explode(F.array("orderdate", "duedate", "shipdate")).alias("date"))
     dates = stacked.where(F.col("date").isNotNull()).distinct()
-    return dates.withColumns(_date_attributes()).select(*DIM_DATE_COLUMNS)
+    # Sorted by key as the table is stored; the distinct dates are bounded by the time span.
+    return (dates.withColumns(_date_attributes()).select(*DIM_DATE_COLUMNS)
+            .orderBy("datekey", "date"))
 
 
 def dim_date_by_role(header: DataFrame) -> DataFrame:

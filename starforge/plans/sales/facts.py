@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import date_key
+from starforge.operators.joins import join_null_safe, join_pick_first
 from starforge.operators.keys import key_map, lookup_key
 from starforge.plans.sales.current import latest_lines, latest_orders
 
@@ -72,14 +73,10 @@ def fact_internet_sales(header: DataFrame, detail: DataFrame, dim_customer: Data
     return _line_lookups(joined, dim_product, dim_promotion).select(*INTERNET_COLUMNS)
 
 
-def salesperson_by_territory(employee: DataFrame) -> DataFrame:
-    """The salesperson of each territory: lowest businessentityid with a commission.
-
-    A null territory is a group of its own, matched null-safe by the caller.
-    """
-    return (employee.where(F.col("commissionpct").isNotNull())
-            .groupBy("territoryid")
-            .agg(F.min("businessentityid").alias("salespersonkey")))
+def salespeople(employee: DataFrame) -> DataFrame:
+    """Employees with a commission, as (territoryid, salespersonkey)."""
+    return employee.where(F.col("commissionpct").isNotNull()).select(
+        "territoryid", F.col("businessentityid").alias("salespersonkey"))
 
 
 def fact_reseller_sales(header: DataFrame, detail: DataFrame, customer: DataFrame,
@@ -90,9 +87,9 @@ def fact_reseller_sales(header: DataFrame, detail: DataFrame, customer: DataFram
     orders, lines = channel_lines(header, detail, online=False)
     stores = customer.where(F.col("storeid").isNotNull()).select("customerid", "storeid")
     orders = orders.join(stores, "customerid", "inner")
-    sp = salesperson_by_territory(employee)
-    orders = orders.join(sp, orders["territoryid"].eqNullSafe(sp["territoryid"]), "left"
-                         ).drop(sp["territoryid"])
+    # The order's salesperson: lowest id in its territory, a null territory matching null.
+    orders = join_pick_first(orders, salespeople(employee), ["territoryid"], "salespersonkey",
+                             null_safe=True)
     orders = lookup_key(orders, key_map(dim_reseller, ["storeid"], "reseller_key"),
                         ["storeid"], ["storeid"], "reseller_key")
     orders = lookup_key(orders, key_map(dim_employee, ["employeekey"], "employee_key"),
@@ -157,13 +154,12 @@ def fact_reseller_natural(header: DataFrame, detail: DataFrame, customer: DataFr
     stores = customer.where(F.col("storeid").isNotNull()).select("customerid", "storeid")
     orders = orders.join(stores, "customerid", "inner")
     sellers = employee.where(F.col("commissionpct").isNotNull()).select(
-        F.col("territoryid").alias("sp_territoryid"), F.col("businessentityid"))
+        "territoryid", "businessentityid")
     emp_n = (employee_dim_rows.groupBy("employeekey").count()
              .withColumnRenamed("count", "__emp_rows"))
     sellers = sellers.join(emp_n, sellers["businessentityid"] == emp_n["employeekey"], "left"
                            ).drop("employeekey")
-    orders = orders.join(sellers, orders["territoryid"].eqNullSafe(sellers["sp_territoryid"]),
-                         "left").drop("sp_territoryid")
+    orders = join_null_safe(orders, sellers, ["territoryid"], "left")
     orders = _date_keys(orders).drop("revisionnumber", "onlineorderflag", "orderdate",
                                      "duedate", "shipdate", "customerid")
     joined = lines.join(orders, "salesorderid", "inner")
