@@ -153,23 +153,27 @@ def promotion_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 def freight_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spread each order's freight over its current lines in proportion to line amount.
 
-    The per-order totals are a window over salesorderid, the key the lines were just
-    joined on, so it adds no shuffle.
+    Order totals are a grouped aggregate joined back on salesorderid rather than a window,
+    so an order with a huge number of lines is summed map-side and its lines are split
+    over several tasks by the skew-join handling; both steps reuse the partitioning on
+    salesorderid that the line–order join already produced.
     """
     s = _src(spark, base_dir)
     lines = current_lines(s["salesorderheader"], s["salesorderdetail"],
                           header_columns=["freight"])
-    w = Window.partitionBy("salesorderid")
-    total = F.sum("amount").over(w)
-    nulls = F.sum(F.col("amount").isNull().cast("int")).over(w)
-    n = F.count(F.lit(1)).over(w)
+    totals = lines.groupBy("salesorderid").agg(
+        F.sum("amount").alias("total"),
+        F.count_if(F.col("amount").isNull()).alias("nulls"),
+        F.count(F.lit(1)).alias("n"))
+    joined = lines.join(totals, "salesorderid", "inner")
     freight = F.col("freight").cast("double")
-    proportional = freight * F.col("amount").cast("double") / total.cast("double")
-    even = freight / n
-    allocated = F.when((nulls > 0) | (total <= 0) | total.isNull(), even).otherwise(proportional)
-    return lines.select("salesorderid", "salesorderdetailid",
-                        F.col("amount").cast("double").alias("amount"),
-                        allocated.alias("allocated_freight"))
+    proportional = freight * F.col("amount").cast("double") / F.col("total").cast("double")
+    even = freight / F.col("n")
+    allocated = F.when((F.col("nulls") > 0) | F.col("total").isNull() | (F.col("total") <= 0),
+                       even).otherwise(proportional)
+    return joined.select("salesorderid", "salesorderdetailid",
+                         F.col("amount").cast("double").alias("amount"),
+                         allocated.alias("allocated_freight"))
 
 
 def product_hierarchy_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starforge.session import apply_defaults
 from starforge.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -82,6 +83,8 @@ class Sources:
 
     def __init__(self, spark: SparkSession, base_dir: str,
                  tables: dict[str, DataFrame] | None = None):
+        # Jobs are defined under ANSI semantics, a UTC zone and adaptive execution.
+        apply_defaults(spark)
         self.spark = spark
         self.base_dir = base_dir
         self._tables: dict[str, DataFrame] = dict(tables or {})
