@@ -117,23 +117,42 @@ def running_totals(df: DataFrame, order: list[Column], value_col: str, rank_name
 
 def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column],
                        lag_cols: list[str], number_name: str = "row_number",
-                       lag_prefix: str = "previous_") -> DataFrame:
-    """Row number within each group and the previous row's `lag_cols`, skew-safe.
-
-    Equivalent to `row_number()` and `lag()` over `Window.partitionBy(group_cols)
-    .orderBy(order)`, but a group larger than one task can hold is split over several
-    partitions. `order` must totally order the rows of a group.
+                       lag_prefix: str = "previous_", fill_cols: list[str] | None = None,
+                       fill_prefix: str = "last_") -> DataFrame:
+    """Row numbers, previous-row values and carried-forward values within groups,
+    skew-safe.
+
+    Equivalent to `row_number()`, `lag(c)` for `lag_cols` and `last(c, ignorenulls)` up
+    to the current row for `fill_cols`, over `Window.partitionBy(group_cols)
+    .orderBy(order)`; but a group larger than one task can hold is split over several
+    partitions, and each partition is processed one Arrow batch at a time. `order` must
+    totally order the rows of a group.
     """
+    fill_cols = list(fill_cols or [])
     full_order = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
     stored = _sorted_partitions(df, full_order)
     columns = [f.name for f in stored.schema.fields if f.name != _PART]
+    fields = {f.name: f for f in stored.schema.fields}
+
+    def restore(value, c):
+        if value is not None and isinstance(fields[c].dataType,
+                                            (T.TimestampNTZType, T.TimestampType)):
+            return pd.Timestamp(value)
+        if value is not None and isinstance(fields[c].dataType, T.DecimalType):
+            return Decimal(value)
+        return value
+
+    def last_present(values: pd.Series):
+        present = values[values.notna()]
+        return present.iloc[-1] if len(present) else None
 
     summary_schema = ("part int, first_key string, last_key string, last_run long, "
-                      "n long, last_lags string")
+                      "n long, last_lags string, last_fill string")
 
     def summarise(batches):
-        # Streams the partition batch by batch, so memory is bounded by one batch.
+        # One pass over the partition's batches; memory is bounded by one batch.
         part, first_key, last_key, run, n, lags = None, None, None, 0, 0, None
+        fill = [None] * len(fill_cols)  # last non-null values within the last group
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -145,58 +164,66 @@ def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column]
             else:
                 starts.iloc[0] = head_key != last_key
             hits = np.flatnonzero(starts.to_numpy())
-            run = len(pdf) - int(hits[-1]) if len(hits) else run + len(pdf)
+            tail_from = int(hits[-1]) if len(hits) else 0
+            if len(hits):
+                run = len(pdf) - tail_from
+                fill = [None] * len(fill_cols)
+            else:
+                run += len(pdf)
+            for i, c in enumerate(fill_cols):
+                value = last_present(pdf[c].iloc[tail_from:])
+                if value is not None:
+                    fill[i] = _plain(value)
             n += len(pdf)
             last_key = _key_text(pdf, group_cols, len(pdf) - 1)
             lags = json.dumps([_plain(v) for v in pdf[lag_cols].iloc[-1].tolist()])
         if part is not None:
             yield pd.DataFrame({"part": [part], "first_key": [first_key],
                                 "last_key": [last_key], "last_run": [run], "n": [n],
-                                "last_lags": [lags]})
+                                "last_lags": [lags], "last_fill": [json.dumps(fill)]})
 
     summaries = sorted(stored.mapInPandas(summarise, summary_schema).collect(),
                        key=lambda r: r["part"])
-    # For each partition: how many rows of its first group came earlier, and the last row
-    # of that group in earlier partitions (its lag source).
-    carry: dict[int, tuple[int, str | None]] = {}
-    prev = None  # (last_key, carried_count_for_last_key, last_lags)
+    # For each partition, what its first group carries in from earlier partitions: the
+    # number of earlier rows, the previous row's lag values and the last non-null fills.
+    carry: dict[int, tuple[int, list | None, list]] = {}
+    prev = None  # (last_key, rows of that group so far, last lags, last fills)
     for r in summaries:
         if prev is not None and prev[0] == r["first_key"]:
-            carry[r["part"]] = (prev[1], prev[2])
+            carry[r["part"]] = (prev[1], prev[2], prev[3])
         else:
-            carry[r["part"]] = (0, None)
+            carry[r["part"]] = (0, None, [None] * len(fill_cols))
+        own_fill = json.loads(r["last_fill"])
         if r["first_key"] == r["last_key"]:
             count_last = carry[r["part"]][0] + r["n"]
+            fill_last = [v if v is not None else c
+                         for v, c in zip(own_fill, carry[r["part"]][2])]
         else:
             count_last = r["last_run"]
-        prev = (r["last_key"], count_last, r["last_lags"])
+            fill_last = own_fill
+        prev = (r["last_key"], count_last, json.loads(r["last_lags"]), fill_last)
 
-    lag_fields = {f.name: f for f in stored.schema.fields}
     out_schema = T.StructType(
-        [f for f in stored.schema.fields if f.name != _PART]
+        [fields[c] for c in columns]
         + [T.StructField(number_name, T.LongType())]
-        + [T.StructField(lag_prefix + c, lag_fields[c].dataType) for c in lag_cols])
-
-    def _restore(value, c):
-        if value is not None and isinstance(lag_fields[c].dataType,
-                                            (T.TimestampNTZType, T.TimestampType)):
-            return pd.Timestamp(value)
-        return value
+        + [T.StructField(lag_prefix + c, fields[c].dataType) for c in lag_cols]
+        + [T.StructField(fill_prefix + c, fields[c].dataType) for c in fill_cols])
 
     def finish(batches):
-        # State carried from the previous row: its group key, its number and lag values.
-        prev_key, prev_number, prev_lags = None, 0, None
+        # Carried from the previous row: group key, row number, lag and fill values.
+        prev_key, prev_number, prev_lags, prev_fill = None, 0, None, None
         for pdf in batches:
             if pdf.empty:
                 continue
             pdf = pdf.reset_index(drop=True)
             if prev_key is None:
-                carried, carried_lags = carry.get(int(pdf[_PART].iloc[0]), (0, None))
+                carried, lags, fills = carry.get(int(pdf[_PART].iloc[0]),
+                                                 (0, None, [None] * len(fill_cols)))
                 if carried:
                     prev_key = _key_text(pdf, group_cols, 0)
                     prev_number = carried
-                    prev_lags = [_restore(v, c) for v, c in
-                                 zip(json.loads(carried_lags), lag_cols)]
+                    prev_lags = [restore(v, c) for v, c in zip(lags, lag_cols)]
+                    prev_fill = [restore(v, c) for v, c in zip(fills, fill_cols)]
             starts = _group_starts(pdf, group_cols)
             continues = prev_key is not None and _key_text(pdf, group_cols, 0) == prev_key
             starts.iloc[0] = not continues
@@ -212,91 +239,17 @@ def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column]
                 if continues:
                     shifted.iloc[0] = prev_lags[i]
                 out[lag_prefix + c] = shifted
+            for i, c in enumerate(fill_cols):
+                filled = pdf[c].astype(object).groupby(group_id).ffill().astype(object)
+                if continues and prev_fill[i] is not None:
+                    head = (group_id == 0) & filled.isna()
+                    filled = filled.where(~head, prev_fill[i])
+                filled = filled.where(filled.notna(), None)
+                out[fill_prefix + c] = filled
             prev_key = _key_text(pdf, group_cols, len(pdf) - 1)
             prev_number = int(numbers.iloc[-1])
             prev_lags = [pdf[c].iloc[-1] for c in lag_cols]
+            prev_fill = [out[fill_prefix + c].iloc[-1] for c in fill_cols]
             yield out
 
-    return stored.mapInPandas(finish, out_schema), total
-
-
-def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column],
-                       lag_cols: list[str], number_name: str = "row_number",
-                       lag_prefix: str = "previous_") -> DataFrame:
-    """Row number within each group and the previous row's `lag_cols`, skew-safe.
-
-    Equivalent to `row_number()` and `lag()` over `Window.partitionBy(group_cols)
-    .orderBy(order)`, but a group larger than one task can hold is split over several
-    partitions. `order` must totally order the rows of a group.
-    """
-    full_order = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
-    stored = _sorted_partitions(df, full_order)
-    columns = [f.name for f in stored.schema.fields if f.name != _PART]
-
-    summary_schema = ("part int, first_key string, last_key string, last_run long, "
-                      "n long, last_lags string")
-
-    def summarise(batches):
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        starts = _group_starts(pdf, group_cols)
-        last_start = int(np.flatnonzero(starts.to_numpy())[-1])
-        lags = json.dumps([_plain(v) for v in pdf[lag_cols].iloc[-1].tolist()])
-        yield pd.DataFrame({"part": [int(pdf[_PART].iloc[0])],
-                            "first_key": [_key_text(pdf, group_cols, 0)],
-                            "last_key": [_key_text(pdf, group_cols, len(pdf) - 1)],
-                            "last_run": [len(pdf) - last_start], "n": [len(pdf)],
-                            "last_lags": [lags]})
-
-    summaries = sorted(stored.mapInPandas(summarise, summary_schema).collect(),
-                       key=lambda r: r["part"])
-    # For each partition: how many rows of its first group came earlier, and the last row
-    # of that group in earlier partitions (its lag source).
-    carry: dict[int, tuple[int, str | None]] = {}
-    prev = None  # (last_key, carried_count_for_last_key, last_lags)
-    for r in summaries:
-        if prev is not None and prev[0] == r["first_key"]:
-            carry[r["part"]] = (prev[1], prev[2])
-        else:
-            carry[r["part"]] = (0, None)
-        if r["first_key"] == r["last_key"]:
-            count_last = carry[r["part"]][0] + r["n"]
-        else:
-            count_last = r["last_run"]
-        prev = (r["last_key"], count_last, r["last_lags"])
-
-    lag_fields = {f.name: f for f in stored.schema.fields}
-    out_schema = T.StructType(
-        [f for f in stored.schema.fields if f.name != _PART]
-        + [T.StructField(number_name, T.LongType())]
-        + [T.StructField(lag_prefix + c, lag_fields[c].dataType) for c in lag_cols])
-
-    def finish(batches):
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        part = int(pdf[_PART].iloc[0])
-        carried, carried_lags = carry.get(part, (0, None))
-        group_start = _group_starts(pdf, group_cols)
-        group_id = group_start.cumsum()
-        numbers = pdf.groupby(group_id).cumcount() + 1
-        first_group = group_id == 1
-        numbers = numbers + first_group.astype("int64") * carried
-        out = pdf[columns].copy()
-        out[number_name] = numbers.astype("int64")
-        for i, c in enumerate(lag_cols):
-            shifted = pdf[c].shift()
-            shifted = shifted.where(~group_start, None).astype(object)
-            if carried_lags is not None:
-                value = json.loads(carried_lags)[i]
-                if value is not None and isinstance(lag_fields[c].dataType,
-                                                    (T.TimestampNTZType, T.TimestampType)):
-                    value = pd.Timestamp(value)
-                shifted.iloc[0] = value
-            out[lag_prefix + c] = shifted
-        yield out
-
     return stored.mapInPandas(finish, out_schema)

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.functions.dates import combine_date_seconds, date_key, elapsed, full_years
 from starforge.operators.keys import add_surrogate_key, key_map, lookup_key
+from starforge.operators.sequences import sequence_in_groups
 
 
 def _schema(ddl: str) -> str:
@@ -116,8 +117,9 @@ def latest_diagnosis_key(visits: DataFrame, diagnoses: DataFrame, person_col: st
     """As-of lookup: each visit gets its person's latest diagnosis on or before its date.
 
     Visits and diagnoses are stacked and ordered per person by date (diagnoses before
-    visits on the same day); the last diagnosis key seen is carried forward. This is one
-    sort per person instead of a join to every earlier diagnosis.
+    visits on the same day), and the last diagnosis key seen is carried forward with the
+    skew-safe sequence operator, so a person with a huge history is still split over
+    several tasks and no visit is joined to every earlier diagnosis.
     """
     diag = diagnoses.select(F.col("numero_identificacion").alias("__person"),
                             F.col("fecha_diagnostico").alias("__day"),
@@ -127,11 +129,12 @@ def latest_diagnosis_key(visits: DataFrame, diagnoses: DataFrame, person_col: st
                         F.to_date(date_col).alias("__day"), F.lit(1).alias("__kind"),
                         F.lit(None).cast("long").alias("__diag"),
                         F.col("key_trans_servicio").alias("__visit"))
-    w = (Window.partitionBy("__person").orderBy("__day", "__kind", "__diag")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = diag.unionByName(vis).withColumn("__last", F.last("__diag", True).over(w))
+    order = [F.col("__day").asc_nulls_last(), F.col("__kind").asc(),
+             F.col("__diag").asc_nulls_last(), F.col("__visit").asc_nulls_last()]
+    carried = sequence_in_groups(diag.unionByName(vis), ["__person"], order, [],
+                                 fill_cols=["__diag"])
     found = carried.where(F.col("__kind") == 1).select(
-        F.col("__visit").alias("key_trans_servicio"), F.col("__last").alias("key_dim_diag"))
+        F.col("__visit").alias("key_trans_servicio"), F.col("last___diag").alias("key_dim_diag"))
     return visits.join(found, "key_trans_servicio", "left")
 
 

@@ -42,6 +42,27 @@ def test_sequence_in_groups_splits_a_hot_group(spark):
     assert got == expected
 
 
+def test_carried_forward_values_match_a_window(spark):
+    rnd = random.Random(4)
+    rows = [(1 if i % 3 == 0 else rnd.randint(2, 30), i,
+             rnd.randint(0, 99) if rnd.random() < 0.2 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "g long, id long, v long")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        out = sequence_in_groups(df, ["g"], [F.col("id").asc()], [], fill_cols=["v"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {}
+    last: dict[int, int | None] = {}
+    for g, id_, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        if v is not None:
+            last[g] = v
+        expected[id_] = last.get(g)
+    assert {r.id: r.last_v for r in out} == expected
+
+
 def test_running_totals_match_a_sorted_cumulative_sum(spark):
     rows = [(i, Decimal(str((i * 37) % 101)) / 4) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, v decimal(38,4)")
