@@ -63,3 +63,15 @@ def first_failed_rule(rules: list[tuple[str, Column]]) -> Column:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """unionByName over a list of DataFrames with the same columns."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def required_columns_report(df: DataFrame, table: str, required: list[str]) -> DataFrame:
+    """One row per required column: table_name, column_name, null_rows (should be 0).
+
+    All columns are counted in one aggregation pass over the table.
+    """
+    counts = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in required])
+    stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                          F.col(f"`{c}`").alias("null_rows"))
+                                 for c in required]))
+    return counts.select(F.lit(table).alias("table_name"), stacked)

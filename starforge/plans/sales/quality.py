@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import elapsed, month_start
 from starforge.functions.money import line_amount_exact
 from starforge.operators.quality import (first_failed_rule, foreign_key_report,
-                                         primary_key_report, union_all)
+                                         primary_key_report, required_columns_report,
+                                         union_all)
 from starforge.plans.sales.current import latest_lines, latest_orders
-from starforge.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_TABLES
+from starforge.sources.schemas import (FOREIGN_KEYS, PRIMARY_KEYS, RAW_TABLES,
+                                      REQUIRED_COLUMNS)
 from starforge.sources.sinks import dataset_root, write_table
 from starforge.sources.tables import Sources
 
@@ -32,6 +34,16 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         for child, ccol, parent, pcol in FOREIGN_KEYS])
 
 
+def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls in the columns each raw table declares NOT NULL, one row per column.
+
+    Each table is scanned once, counting every required column in the same pass.
+    """
+    s = Sources(spark, base_dir)
+    return union_all([required_columns_report(s[t], t, list(REQUIRED_COLUMNS[t]))
+                      for t in RAW_TABLES])
+
+
 LINE_RULES = ("orphan_order", "bad_quantity", "missing_price", "bad_discount",
               "unknown_product", "offer_not_for_product")
 

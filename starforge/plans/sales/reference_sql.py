@@ -8,6 +8,8 @@ on the same data. Common pieces are shared as CTE text.
 
 from __future__ import annotations
 
+from starforge.sources.schemas import REQUIRED_COLUMNS
+
 # Orders at their highest revision, lines at their latest version.
 LATEST = """
 latest_orders AS (
@@ -820,3 +822,8 @@ STAR_REFERENCE_CHECK_SQL = "\nUNION ALL\n".join(
                         AND f.{col} NOT IN (SELECT {dcol} FROM ({dim_sql}) d)) AS orphan_rows
 FROM ({fact_sql}) f"""
     for fact, fact_sql, refs in _STAR_REFS for col, dim, dim_sql, dcol in refs)
+
+CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_rows FROM {t}"
+    for t, cols in REQUIRED_COLUMNS.items() for c in cols)

@@ -111,3 +111,30 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("specialofferproduct", "productid", "product", "productid"),
     ("specialofferproduct", "specialofferid", "specialoffer", "specialofferid"),
 )
+
+# Columns each raw table declares NOT NULL.
+REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "salesorderheader": ("salesorderid", "revisionnumber", "orderdate", "duedate", "status",
+                         "accountnumber", "customerid", "currencycode", "subtotal", "taxamt",
+                         "freight", "totaldue", "modifieddate"),
+    "salesorderdetail": ("salesorderid", "salesorderdetailid", "orderqty", "productid",
+                         "specialofferid", "unitpricediscount", "modifieddate"),
+    "salescustomer": ("customerid", "accountnumber", "modifieddate"),
+    "person": ("businessentityid", "persontype", "firstname", "lastname", "emailpromotion",
+               "modifieddate"),
+    "address": ("addressid", "businessentityid", "addresstype", "addressline1", "city",
+                "stateprovinceid", "stateprovincecode", "countryregioncode", "territoryid",
+                "modifieddate"),
+    "store": ("businessentityid", "name", "modifieddate"),
+    "salesterritory": ("territoryid", "name", "countryregioncode", "countryname", "group",
+                       "modifieddate"),
+    "employee": ("businessentityid", "loginid", "jobtitle", "gender", "hiredate",
+                 "salariedflag", "currentflag", "modifieddate"),
+    "employeedepartmenthistory": ("businessentityid", "departmentid", "departmentname",
+                                  "groupname", "shift", "startdate"),
+    "product": ("productid", "name", "productnumber", "makeflag", "standardcost", "listprice",
+                "sellstartdate", "modifieddate"),
+    "specialoffer": ("specialofferid", "description", "discountpct", "type", "category",
+                     "startdate", "enddate", "minqty", "modifieddate"),
+    "specialofferproduct": ("specialofferid", "productid", "modifieddate"),
+}
