@@ -34,16 +34,17 @@ def key_order(df: DataFrame, columns: list[str] | None = None) -> list[Column]:
     return [F.col(f"`{c}`").asc_nulls_last() for c in cols]
 
 
-def number_rows(df: DataFrame, key_name: str, order: list[Column], start: int | Column = 1
-                ) -> DataFrame:
+def number_rows(df: DataFrame, key_name: str, order: list[Column], start: int | Column = 1,
+                presorted: bool = False) -> DataFrame:
     """Number the rows of `df` start, start+1, ... in `order`, with no gaps.
 
     `order` must be a total order on the rows, or equal rows get an arbitrary order among
-    themselves. `start` may be a literal or a one-value Column expression (for example a
-    scalar subquery result passed as a literal). The key comes first in the output.
+    themselves. `start` may be a literal or a one-value Column expression. With
+    `presorted`, `df` is already range-partitioned and sorted within partitions by
+    `order`. The key comes first in the output.
     """
     columns = df.columns
-    stored = cut_lineage(df.orderBy(*order))
+    stored = cut_lineage(df if presorted else df.orderBy(*order))
     positioned = stored.select(
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_POS),
@@ -70,6 +71,12 @@ def add_surrogate_key(df: DataFrame, key_name: str, order_columns: list[str] | N
     The order is ascending over `order_columns` (default all columns, left to right),
     nulls last, so the same input gives the same keys however it is partitioned.
     """
+    if order_columns is None or set(order_columns) == set(df.columns):
+        # Range-partitioning on every column sends equal rows to the same partition, so
+        # the distinct needs no second shuffle and each partition is then sorted locally.
+        order = key_order(df, order_columns)
+        ranged = df.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+        return number_rows(ranged, key_name, order, start, presorted=True)
     distinct = df.distinct()
     return number_rows(distinct, key_name, key_order(distinct, order_columns), start)
 
