@@ -40,13 +40,23 @@ def _date_keys(df: DataFrame) -> DataFrame:
     })
 
 
-def channel_lines(header: DataFrame, detail: DataFrame, online: bool) -> tuple[DataFrame,
-                                                                               DataFrame]:
-    """Latest orders of one channel and latest line versions, columns pruned."""
-    orders = latest_orders(header.select(*ORDER_COLUMNS))
-    orders = orders.where(F.col("onlineorderflag") == F.lit(online))
-    lines = latest_lines(detail.select(*LINE_COLUMNS))
-    return orders, lines
+def current_orders_and_lines(header: DataFrame, detail: DataFrame) -> tuple[DataFrame,
+                                                                             DataFrame]:
+    """Latest order revisions and latest line versions, pruned to what facts need."""
+    return (latest_orders(header.select(*ORDER_COLUMNS)),
+            latest_lines(detail.select(*LINE_COLUMNS)))
+
+
+def channel_lines(header: DataFrame, detail: DataFrame, online: bool,
+                  current: tuple[DataFrame, DataFrame] | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Latest orders of one channel and latest line versions, columns pruned.
+
+    `current` passes precomputed (orders, lines) so that both facts of one load share a
+    single pass over the largest tables.
+    """
+    orders, lines = current or current_orders_and_lines(header, detail)
+    return orders.where(F.col("onlineorderflag") == F.lit(online)), lines
 
 
 def _line_lookups(joined: DataFrame, dim_product: DataFrame,
@@ -60,9 +70,10 @@ def _line_lookups(joined: DataFrame, dim_product: DataFrame,
 
 def fact_internet_sales(header: DataFrame, detail: DataFrame, dim_customer: DataFrame,
                         dim_product: DataFrame, dim_sales_territory: DataFrame,
-                        dim_promotion: DataFrame) -> DataFrame:
+                        dim_promotion: DataFrame,
+                        current: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """One row per current line of an online order, with surrogate keys and date keys."""
-    orders, lines = channel_lines(header, detail, online=True)
+    orders, lines = channel_lines(header, detail, online=True, current=current)
     orders = lookup_key(orders, key_map(dim_customer, ["customerid"], "customer_key"),
                         ["customerid"], ["customerid"], "customer_key")
     orders = lookup_key(orders, key_map(dim_sales_territory, ["territoryid"], "territory_key"),
@@ -82,9 +93,10 @@ def salespeople(employee: DataFrame) -> DataFrame:
 def fact_reseller_sales(header: DataFrame, detail: DataFrame, customer: DataFrame,
                         employee: DataFrame, dim_reseller: DataFrame,
                         dim_employee: DataFrame, dim_product: DataFrame,
-                        dim_sales_territory: DataFrame, dim_promotion: DataFrame) -> DataFrame:
+                        dim_sales_territory: DataFrame, dim_promotion: DataFrame,
+                        current: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """One row per current line of an offline order placed by a store customer."""
-    orders, lines = channel_lines(header, detail, online=False)
+    orders, lines = channel_lines(header, detail, online=False, current=current)
     stores = customer.where(F.col("storeid").isNotNull()).select("customerid", "storeid")
     orders = orders.join(stores, "customerid", "inner")
     # The order's salesperson: lowest id in its territory, a null territory matching null.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans.sales import dimensions as dims
 from starforge.plans.sales import facts
+from starforge.session import cut_lineage
 from starforge.sources.tables import Sources
 
 DIMENSION_NAMES = ("dim_date", "dim_customer", "dim_reseller", "dim_employee", "dim_product",
@@ -29,8 +30,11 @@ class StarSchema:
     facts are keyed against those instead of rebuilt ones.
     """
 
-    def __init__(self, sources: Sources, dimensions: dict[str, DataFrame] | None = None):
+    def __init__(self, sources: Sources, dimensions: dict[str, DataFrame] | None = None,
+                 share_current: bool = False):
         self.src = sources
+        self.share_current = share_current
+        self._current: tuple[DataFrame, DataFrame] | None = None
         self._built: dict[str, DataFrame] = dict(dimensions or {})
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
@@ -43,6 +47,22 @@ class StarSchema:
                 self._built[name] = build()
         return self._built[name]
 
+    def current(self) -> tuple[DataFrame, DataFrame] | None:
+        """Current orders and lines stored once for both facts, when sharing is on.
+
+        Finding the latest versions shuffles the two largest tables; a load that builds
+        both facts stores the result in the checkpoint folder and reads it twice instead
+        of computing it twice.
+        """
+        if not self.share_current:
+            return None
+        with self._guard:
+            if self._current is None:
+                orders, lines = facts.current_orders_and_lines(
+                    self.src["salesorderheader"], self.src["salesorderdetail"])
+                self._current = (cut_lineage(orders), cut_lineage(lines))
+        return self._current
+
     def prepare(self, names: list[str] | tuple[str, ...]) -> None:
         """Build several tables at once.
 
@@ -93,7 +113,8 @@ class StarSchema:
         self.prepare(["dim_customer", "dim_product", "dim_sales_territory", "dim_promotion"])
         return self._get("fact_internet_sales", lambda: facts.fact_internet_sales(
             s["salesorderheader"], s["salesorderdetail"], self.dim_customer(),
-            self.dim_product(), self.dim_sales_territory(), self.dim_promotion()))
+            self.dim_product(), self.dim_sales_territory(), self.dim_promotion(),
+            current=self.current()))
 
     def fact_reseller_sales(self) -> DataFrame:
         s = self.src
@@ -102,7 +123,7 @@ class StarSchema:
         return self._get("fact_reseller_sales", lambda: facts.fact_reseller_sales(
             s["salesorderheader"], s["salesorderdetail"], s["salescustomer"], s["employee"],
             self.dim_reseller(), self.dim_employee(), self.dim_product(),
-            self.dim_sales_territory(), self.dim_promotion()))
+            self.dim_sales_territory(), self.dim_promotion(), current=self.current()))
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)()

@@ -10,6 +10,7 @@ which writes identical tables because keys depend only on the input rows.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +38,22 @@ def write_warehouse(sources: Sources, root: str) -> dict[str, str]:
     """
     spark = sources.spark
     built = StarSchema(sources)
-    built.prepare(DIMENSION_NAMES)
-    paths: dict[str, str] = {}
-    for name in DIMENSION_NAMES:
-        paths[name] = write_table(built.table(name), os.path.join(root, name))
+    paths = _write_concurrently(built, DIMENSION_NAMES, root)
     stored = {name: spark.read.parquet(paths[name]) for name in DIMENSION_NAMES}
-    keyed = StarSchema(sources, dimensions=stored)
-    for name in FACT_NAMES:
-        paths[name] = write_table(keyed.table(name), os.path.join(root, name))
+    keyed = StarSchema(sources, dimensions=stored, share_current=True)
+    paths.update(_write_concurrently(keyed, FACT_NAMES, root))
     return paths
 
 
+def _write_concurrently(star: StarSchema, names, root: str) -> dict[str, str]:
+    """Build and write independent tables from separate threads so their jobs overlap."""
+    def build_and_write(name: str) -> tuple[str, str]:
+        return name, write_table(star.table(name), os.path.join(root, name))
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(pool.map(build_and_write, names))
+
+
 def refresh_facts(sources: Sources, root: str) -> dict[str, str]:
     """Rebuild both facts against the dimension tables stored under `root`.
 
@@ -55,9 +61,8 @@ def refresh_facts(sources: Sources, root: str) -> dict[str, str]:
     """
     spark = sources.spark
     stored = {name: spark.read.parquet(os.path.join(root, name)) for name in DIMENSION_NAMES}
-    keyed = StarSchema(sources, dimensions=stored)
-    return {name: write_table(keyed.table(name), os.path.join(root, name))
-            for name in FACT_NAMES}
+    return _write_concurrently(StarSchema(sources, dimensions=stored, share_current=True),
+                               FACT_NAMES, root)
 
 
 def _warehouse_dir(spark: SparkSession, base_dir: str) -> str:
@@ -133,7 +138,7 @@ def export_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
 
 def export_facts_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write both facts as month-partitioned folders and count rows per partition."""
-    star = StarSchema(Sources(spark, base_dir))
+    star = StarSchema(Sources(spark, base_dir), share_current=True)
     root = dataset_root(spark, base_dir, "export_facts_by_month")
     return export_facts({n: star.table(n) for n in FACT_NAMES}, root)
 
@@ -189,4 +194,4 @@ def check_star_references(star: StarSchema) -> DataFrame:
 
 def star_reference_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check the star schema's references: fact keys that are null or point nowhere."""
-    return check_star_references(StarSchema(Sources(spark, base_dir)))
+    return check_star_references(StarSchema(Sources(spark, base_dir), share_current=True))
