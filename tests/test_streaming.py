@@ -104,3 +104,21 @@ def test_online_fact_holds_lines_until_their_order_arrives(spark):
     got = sorted((r.salesorderdetailid, r.orderqty, r.product_key, r.customer_key,
                   r.orderdatekey) for r in out)
     assert got == [(10, 5, 100, 7, 20240101), (20, 1, 100, 7, 20240101)]
+
+
+def test_upsert_log_compacts_and_replays_idempotently(spark):
+    from pyspark.sql import functions as F
+
+    from starforge.streaming.upsert import UpsertLog
+
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "log")
+    log = UpsertLog(path, ["k"], [F.col("v").desc()], compact_every=3)
+    batches = [[(1, 1), (2, 5)], [(1, 3)], [(2, 2), (3, 1)], [(1, 2)], [(3, 9), (4, 0)]]
+    for i, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, "k long, v long"), i)
+    log.write_batch(spark.createDataFrame(batches[3], "k long, v long"), 3)  # a replay
+    names = os.listdir(path)
+    assert "snapshot=2" in names  # written after the third batch
+    got = {r.k: r.v for r in log.current(spark).collect()}
+    assert got == {1: 3, 2: 5, 3: 9, 4: 0}
+    assert {r.k: r.v for r in log.current(spark, upto=1).collect()} == {1: 3, 2: 5}
