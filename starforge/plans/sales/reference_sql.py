@@ -827,3 +827,33 @@ CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
     f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_rows FROM {t}"
     for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+
+FACT_RESELLER_NATURAL_SQL = f"""
+WITH {LATEST.strip()},
+de AS (SELECT DISTINCT e.businessentityid AS employeekey, e.jobtitle, e.loginid,
+         h.departmentid, h.departmentname, h.groupname, e.territoryid, p.firstname, p.lastname
+       FROM employee e
+       LEFT JOIN employeedepartmenthistory h ON h.businessentityid = e.businessentityid
+       LEFT JOIN person p ON p.businessentityid = e.businessentityid),
+dp AS (SELECT DISTINCT o.specialofferid, o.description, o.discountpct, o.startdate, o.enddate,
+         sp.productid, o.category, o.type, o.minqty, o.maxqty
+       FROM specialoffer o LEFT JOIN specialofferproduct sp
+         ON sp.specialofferid = o.specialofferid),
+sellers AS (SELECT territoryid, businessentityid FROM employee
+            WHERE commissionpct IS NOT NULL)
+SELECT l.salesorderid, l.productid, c.storeid, s.businessentityid, o.territoryid, l.orderqty,
+       l.unitprice, l.unitpricediscount, o.freight, o.taxamt, o.totaldue, {DATE_KEYS}
+FROM latest_lines l
+JOIN latest_orders o ON l.salesorderid = o.salesorderid
+JOIN salescustomer c ON c.customerid = o.customerid AND c.storeid IS NOT NULL
+LEFT JOIN sellers s ON s.territoryid IS NOT DISTINCT FROM o.territoryid
+LEFT JOIN de ON de.employeekey = s.businessentityid
+LEFT JOIN dp ON dp.productid = l.productid
+WHERE o.onlineorderflag = FALSE
+"""
+
+DIM_CURRENCY_SQL = """
+SELECT DISTINCT currencycode, CAST(NULL AS TIMESTAMP) AS currencyratedate,
+       CAST(NULL AS DECIMAL(19,4)) AS averagerate
+FROM salesorderheader
+"""
