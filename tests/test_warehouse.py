@@ -95,3 +95,16 @@ def test_quarantine_splits_lines_into_clean_and_quarantined_tables(spark, odd_di
     assert out.where(F.col("reason").isNull()).count() == clean.count()
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= set(
         quality.LINE_RULES)
+
+
+def test_fact_lines_are_unique_and_every_key_resolves(spark, odd_dir):
+    from starforge.plans.sales.star import StarSchema
+    from starforge.plans.sales.warehouse import check_star_references
+
+    star = StarSchema(Sources(spark, odd_dir), share_current=True)
+    for fact in ("fact_internet_sales", "fact_reseller_sales"):
+        df = star.table(fact)
+        assert df.count() == df.select("salesorderdetailid").distinct().count()
+    report = check_star_references(star).collect()
+    assert report and all(r.orphan_rows == 0 for r in report)
+    assert any(r.null_rows > 0 for r in report)  # misses stay, with a null key
