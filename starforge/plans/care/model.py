@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.functions.dates import combine_date_seconds, date_key, elapsed, full_years
+from starforge.functions.dates import combine_date_seconds, date_key, elapsed
 from starforge.operators.keys import add_surrogate_key, key_map, lookup_key
 from starforge.operators.sequences import sequence_in_groups
 
