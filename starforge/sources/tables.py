@@ -100,6 +100,36 @@ class Sources:
             self[name].createOrReplaceTempView(name)
 
 
+class JdbcSources(Sources):
+    """The raw tables read over JDBC from a database, under their logical names.
+
+    `partitioning` maps a table to (column, lower bound, upper bound, partitions) so big
+    tables are read by parallel range queries; other tables are read by one task. Every
+    table is checked against its declared schema exactly as Parquet tables are.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None,
+                 partitioning: dict[str, tuple[str, int, int, int]] | None = None,
+                 table_prefix: str = ""):
+        super().__init__(spark, url)
+        self.url = url
+        self.properties = dict(properties or {})
+        self.partitioning = dict(partitioning or {})
+        self.table_prefix = table_prefix
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            part = self.partitioning.get(name)
+            df = read_jdbc(self.spark, self.url, table=f"{self.table_prefix}{name}",
+                           properties=self.properties,
+                           partition_column=part[0] if part else None,
+                           lower_bound=part[1] if part else None,
+                           upper_bound=part[2] if part else None,
+                           num_partitions=part[3] if part else None)
+            self._tables[name] = conform_exact(df, RAW_SCHEMAS[name], name)
+        return self._tables[name]
+
+
 def load_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the twelve raw tables with declared schemas and report what was read.
 

@@ -52,3 +52,22 @@ def test_load_sources_reports_every_raw_table(spark, small_dir):
     assert len(out) == 12
     assert out["salesorderdetail"][1] == 9 and out["salesorderheader"][1] == 20
     assert spark.table("salesorderheader").count() == out["salesorderheader"][0]
+
+
+def test_star_schema_from_a_database_equals_the_parquet_build(spark, small_dir):
+    from starforge.plans.sales.star import StarSchema
+    from starforge.sources.schemas import RAW_TABLES
+    from starforge.sources.tables import JdbcSources, Sources
+    from tests.conftest import rows_of
+
+    url = _url()
+    parquet = Sources(spark, small_dir)
+    for name in RAW_TABLES:
+        write_jdbc(parquet[name], url, name, "overwrite", DERBY)
+    # String filters are not pushed to this database; Spark applies them after the read.
+    props = {**DERBY, "pushDownPredicate": "false"}
+    db = JdbcSources(spark, url, props,
+                     partitioning={"salesorderdetail": ("salesorderdetailid", 0, 10**7, 4)})
+    assert db["salesorderdetail"].rdd.getNumPartitions() == 4
+    for table in ("fact_internet_sales", "fact_reseller_sales", "dim_customer"):
+        assert rows_of(StarSchema(db).table(table)) == rows_of(StarSchema(parquet).table(table))
