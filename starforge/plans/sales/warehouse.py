@@ -19,50 +19,56 @@ from starforge.operators.keys import append_with_keys
 from starforge.operators.quality import union_all
 from starforge.plans.sales import dimensions as dims
 from starforge.plans.sales.star import DIMENSION_NAMES, FACT_NAMES, StarSchema
-from starforge.sources.sinks import dataset_root, path_exists, write_table
+from starforge.sources.sinks import JdbcStore, ParquetStore, dataset_root, write_table
 from starforge.sources.tables import Sources
 
 
-def _count_rows(spark: SparkSession, paths: dict[str, str], kinds: dict[str, str]) -> DataFrame:
+def _count_rows(store, names, kinds: dict[str, str]) -> DataFrame:
+    """Row counts of the tables as stored, one row per table."""
     return union_all([
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(kinds[name]).alias("kind"), "row_count")
-        for name, path in paths.items()])
+        for name in names])
 
 
-def write_warehouse(sources: Sources, root: str) -> dict[str, str]:
+def _store(sources: Sources, target) -> ParquetStore | JdbcStore:
+    return ParquetStore(sources.spark, target) if isinstance(target, str) else target
+
+
+def write_warehouse(sources: Sources, target) -> dict[str, str]:
     """Build and write the seven dimensions, then both facts keyed against them.
 
-    Returns table name → path. Dimensions are written first; facts are built from the
-    dimension tables read back from `root`.
+    `target` is a folder (Parquet tables) or a store such as `JdbcStore`. Returns table
+    name → location. Dimensions are written first; facts are built from the dimension
+    tables read back from the target.
     """
-    spark = sources.spark
+    store = _store(sources, target)
     built = StarSchema(sources)
-    paths = _write_concurrently(built, DIMENSION_NAMES, root)
-    stored = {name: spark.read.parquet(paths[name]) for name in DIMENSION_NAMES}
+    locations = _write_concurrently(built, DIMENSION_NAMES, store)
+    stored = {name: store.read(name) for name in DIMENSION_NAMES}
     keyed = StarSchema(sources, dimensions=stored, share_current=True)
-    paths.update(_write_concurrently(keyed, FACT_NAMES, root))
-    return paths
+    locations.update(_write_concurrently(keyed, FACT_NAMES, store))
+    return locations
 
 
-def _write_concurrently(star: StarSchema, names, root: str) -> dict[str, str]:
+def _write_concurrently(star: StarSchema, names, store) -> dict[str, str]:
     """Build and write independent tables from separate threads so their jobs overlap."""
     def build_and_write(name: str) -> tuple[str, str]:
-        return name, write_table(star.table(name), os.path.join(root, name))
+        return name, store.write(name, star.table(name))
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         return dict(pool.map(build_and_write, names))
 
 
-def refresh_facts(sources: Sources, root: str) -> dict[str, str]:
-    """Rebuild both facts against the dimension tables stored under `root`.
+def refresh_facts(sources: Sources, target) -> dict[str, str]:
+    """Rebuild both facts against the dimension tables stored in `target`.
 
-    The dimensions are only read; their files are left untouched.
+    The dimensions are only read; they are left untouched.
     """
-    spark = sources.spark
-    stored = {name: spark.read.parquet(os.path.join(root, name)) for name in DIMENSION_NAMES}
+    store = _store(sources, target)
+    stored = {name: store.read(name) for name in DIMENSION_NAMES}
     return _write_concurrently(StarSchema(sources, dimensions=stored, share_current=True),
-                               FACT_NAMES, root)
+                               FACT_NAMES, store)
 
 
 def _warehouse_dir(spark: SparkSession, base_dir: str) -> str:
@@ -73,17 +79,17 @@ def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the star schema from the raw tables and report the row counts written."""
     sources = Sources(spark, base_dir)
     sources.register_views()
-    paths = write_warehouse(sources, _warehouse_dir(spark, base_dir))
+    store = ParquetStore(spark, _warehouse_dir(spark, base_dir))
+    written = write_warehouse(sources, store)
     kinds = {**{n: "dimension" for n in DIMENSION_NAMES}, **{n: "fact" for n in FACT_NAMES}}
-    return _count_rows(spark, paths, kinds)
+    return _count_rows(store, list(written), kinds)
 
 
-def _ensure_dimensions(spark: SparkSession, base_dir: str) -> str:
-    root = _warehouse_dir(spark, base_dir)
-    have = all(path_exists(spark, os.path.join(root, n, "_SUCCESS")) for n in DIMENSION_NAMES)
-    if not have:
-        write_warehouse(Sources(spark, base_dir), root)
-    return root
+def _ensure_dimensions(spark: SparkSession, base_dir: str) -> ParquetStore:
+    store = ParquetStore(spark, _warehouse_dir(spark, base_dir))
+    if not all(store.exists(n) for n in DIMENSION_NAMES):
+        write_warehouse(Sources(spark, base_dir), store)
+    return store
 
 
 def facts_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,18 +97,17 @@ def facts_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
     When this input has no stored warehouse yet, a full refresh stores one first.
     """
-    root = _ensure_dimensions(spark, base_dir)
-    paths = refresh_facts(Sources(spark, base_dir), root)
-    return _count_rows(spark, paths, {n: "fact" for n in FACT_NAMES}).select(
+    store = _ensure_dimensions(spark, base_dir)
+    refresh_facts(Sources(spark, base_dir), store)
+    return _count_rows(store, FACT_NAMES, {n: "fact" for n in FACT_NAMES}).select(
         "table_name", "row_count")
 
 
 def warehouse_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the nine warehouse tables as written, with subtotals per kind and a total."""
-    root = _ensure_dimensions(spark, base_dir)
+    store = _ensure_dimensions(spark, base_dir)
     kinds = {**{n: "dimension" for n in DIMENSION_NAMES}, **{n: "fact" for n in FACT_NAMES}}
-    paths = {n: os.path.join(root, n) for n in kinds}
-    counts = _count_rows(spark, paths, kinds)
+    counts = _count_rows(store, list(kinds), kinds)
     return (counts.rollup("kind", "table_name").agg(F.sum("row_count").alias("row_count"))
             .select("kind", "table_name", F.col("row_count").cast("bigint")))
 

@@ -78,3 +78,55 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+class ParquetStore:
+    """Warehouse tables as Parquet folders `<root>/<name>`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def location(self, name: str) -> str:
+        return os.path.join(self.root, name.lower())
+
+    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> str:
+        return write_table(df, self.location(name), mode)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.location(name))
+
+    def exists(self, name: str) -> bool:
+        return path_exists(self.spark, os.path.join(self.location(name), "_SUCCESS"))
+
+
+class JdbcStore:
+    """Warehouse tables in a database reached over JDBC, replaced on overwrite."""
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None,
+                 batch_size: int = 10000, num_partitions: int | None = None):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties or {})
+        self.batch_size = batch_size
+        self.num_partitions = num_partitions
+
+    def location(self, name: str) -> str:
+        return f"{self.url}#{name.lower()}"
+
+    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> str:
+        write_jdbc(df, self.url, name.lower(), mode, self.properties, self.batch_size,
+                   self.num_partitions)
+        return self.location(name)
+
+    def read(self, name: str) -> DataFrame:
+        from starforge.sources.tables import read_jdbc
+
+        return read_jdbc(self.spark, self.url, table=name.lower(), properties=self.properties)
+
+    def exists(self, name: str) -> bool:
+        try:
+            self.read(name).schema
+            return True
+        except Exception:
+            return False

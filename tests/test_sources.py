@@ -71,3 +71,23 @@ def test_star_schema_from_a_database_equals_the_parquet_build(spark, small_dir):
     assert db["salesorderdetail"].rdd.getNumPartitions() == 4
     for table in ("fact_internet_sales", "fact_reseller_sales", "dim_customer"):
         assert rows_of(StarSchema(db).table(table)) == rows_of(StarSchema(parquet).table(table))
+
+
+def test_full_refresh_into_a_database_and_facts_only_refresh(spark, small_dir):
+    from starforge.plans.sales import warehouse
+    from starforge.plans.sales.star import DIMENSION_NAMES, FACT_NAMES
+    from starforge.sources.sinks import JdbcStore, ParquetStore
+    from starforge.sources.tables import Sources
+    from tests.conftest import rows_of
+
+    db = JdbcStore(spark, _url(), DERBY)
+    written = warehouse.write_warehouse(Sources(spark, small_dir), db)
+    assert set(written) == set(DIMENSION_NAMES) | set(FACT_NAMES)
+    files = ParquetStore(spark, str(__import__("tempfile").mkdtemp(prefix="wh-")))
+    warehouse.write_warehouse(Sources(spark, small_dir), files)
+    for name in ("dim_product", "fact_reseller_sales"):
+        assert rows_of(db.read(name)) == rows_of(files.read(name))
+    dims_before = rows_of(db.read("dim_customer"))
+    warehouse.refresh_facts(Sources(spark, small_dir), db)
+    assert rows_of(db.read("dim_customer")) == dims_before
+    assert rows_of(db.read("fact_internet_sales")) == rows_of(files.read("fact_internet_sales"))
