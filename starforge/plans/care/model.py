@@ -12,6 +12,7 @@ Date keys are yyyyMMdd integers.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,8 +97,15 @@ def build_dimension(name: str, source: DataFrame, run_date: dt.date) -> DataFram
 
 
 def care_dimensions(sources: dict[str, DataFrame], run_date: dt.date) -> dict[str, DataFrame]:
-    """The seven dimensions from their sources (keyed by dimension name)."""
-    return {name: build_dimension(name, sources[name], run_date) for name in DIMENSIONS}
+    """The seven dimensions from their sources (keyed by dimension name).
+
+    Numbering runs a few small jobs per dimension; the seven independent dimensions submit
+    theirs from separate threads so the jobs overlap.
+    """
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        built = pool.map(lambda name: build_dimension(name, sources[name], run_date),
+                         DIMENSIONS)
+        return dict(zip(DIMENSIONS, built))
 
 
 def service_transactions(requests: DataFrame, run_date: dt.date) -> DataFrame:
