@@ -1,14 +1,21 @@
 """Upserting order-header batches into a current-state orders table.
 
 Header rows arrive in daily batches (by calendar day of modifieddate). The target table
-holds one row per salesorderid, the highest revision seen. Each merge writes a new
-version folder of the target and then records the merged batch days in a small batch
-log; a version without a log entry is ignored, so a run that stops midway resumes from
-the first unmerged batch. A batch already in the log is skipped, and merging is a
-maximum by revision, so replaying a batch changes nothing either way.
-
-A run merges every pending batch in one Spark job (as a streaming trigger drains a
-backlog) or at most `max_batches` of them, oldest first.
+holds one row per salesorderid: the highest revision seen. It is stored as
+
+* a partition per merged day, `batches/batch_day=<day>`, holding that day's newest row
+  per order, and
+* a compacted snapshot, `snapshots/v=<n>`, holding the current state over the days
+  listed in its `days` file.
+
+A daily merge writes only the pending days, in one job, as partitions replaced by dynamic
+partition overwrite, so its cost follows the batch size rather than the table size. A
+backfill of many days, or the day that brings the uncompacted days to `compact_every`,
+folds them into a new snapshot instead. Day partitions and snapshot day lists double as
+the batch log: a day is merged once its job has committed, a stopped run resumes from
+the first day not yet merged, and a replayed day rewrites its own partition with the
+same rows. Reading takes the newest revision per order over the snapshot and the days it
+does not cover.
 """
 
 from __future__ import annotations
@@ -18,70 +25,113 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.versions import latest_per_key
 from starforge.plans.sales.current import latest_orders
 from starforge.sources.sinks import dataset_root, list_names, path_exists
 from starforge.sources.tables import Sources
 
+_DAY = "batch_day"
+
 
 class OrderStateTable:
-    """A versioned Parquet table of current order headers plus its batch log."""
+    """A day-partitioned log of order-header batches with compacted snapshots."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 90):
         self.spark = spark
         self.root = root
-        self.log_dir = os.path.join(root, "_batches")
-
-    def _versions(self) -> list[int]:
-        found = []
-        for name in list_names(self.spark, self.log_dir):
-            if name.startswith("v=") and path_exists(
-                    self.spark, os.path.join(self.log_dir, name, "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def merged_batches(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
+        self.batches = os.path.join(root, "batches")
+        self.snapshots = os.path.join(root, "snapshots")
+        self.compact_every = compact_every
+
+    def _logged_days(self) -> list[str]:
+        return sorted(n[len(_DAY) + 1:] for n in list_names(self.spark, self.batches)
+                      if n.startswith(f"{_DAY}="))
+
+    def _snapshot(self) -> tuple[str | None, set[str], int]:
+        names = list_names(self.spark, self.snapshots)
+        versions = sorted(int(n[2:]) for n in names if n.startswith("v="))
+        valid = [v for v in versions if path_exists(
+            self.spark, os.path.join(self.snapshots, f"v={v}", "state", "_SUCCESS"))]
+        if not valid:
+            return None, set(), max(versions, default=0)
+        path = os.path.join(self.snapshots, f"v={valid[-1]}")
+        days = {r[0] for r in self.spark.read.parquet(os.path.join(path, "days")).collect()}
+        return os.path.join(path, "state"), days, max(versions)
+
+    def merged_days(self) -> list[str]:
+        """Days whose batch has been merged, oldest first (as yyyy-MM-dd text)."""
+        _, covered, _ = self._snapshot()
+        return sorted(covered | set(self._logged_days()))
+
+    def _state(self, extra: DataFrame | None = None) -> DataFrame | None:
+        snapshot, covered, _ = self._snapshot()
+        days = [d for d in self._logged_days() if d not in covered]
+        parts = []
+        if snapshot is not None:
+            parts.append(self.spark.read.parquet(snapshot))
+        if days:
+            logged = self.spark.read.parquet(self.batches)
+            parts.append(logged.where(F.col(_DAY).cast("string").isin(days)).drop(_DAY))
+        if extra is not None:
+            parts.append(extra)
+        if not parts:
             return None
-        paths = [os.path.join(self.log_dir, f"v={v}") for v in versions]
-        return self.spark.read.parquet(*paths)
+        state = parts[0]
+        for part in parts[1:]:
+            state = state.unionByName(part)
+        return latest_orders(state)
 
     def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, f"v={versions[-1]}"))
+        """One row per order: its highest revision over every merged batch."""
+        return self._state()
 
     def merge(self, header: DataFrame, max_batches: int | None = None) -> int:
-        """Merge pending daily batches of `header`; returns the number merged."""
-        batch = F.to_date("modifieddate")
-        days = header.select(batch.alias("batch_day")).distinct()
-        done = self.merged_batches()
-        if done is not None:
-            days = days.join(done, "batch_day", "left_anti")
-        pending = [r["batch_day"] for r in days.orderBy("batch_day").collect()]
+        """Merge pending daily batches of `header`, oldest first; returns how many.
+
+        A few pending days are appended as day partitions; once the days outside the
+        snapshot reach `compact_every` (for example a backfill), the pending rows are
+        folded straight into a new snapshot instead, in one job.
+        """
+        day = F.date_format(F.to_date("modifieddate"), "yyyy-MM-dd")
+        snapshot, covered, last_version = self._snapshot()
+        logged = set(self._logged_days())
+        done = covered | logged
+        available = [r[0] for r in header.select(day.alias("d")).distinct().orderBy("d")
+                     .collect()]
+        pending = [d for d in available if d not in done]
         if max_batches is not None:
             pending = pending[:max_batches]
         if not pending:
             return 0
-        last = pending[-1]
-        first = pending[0]
-        incoming = header.where((batch >= F.lit(first)) & (batch <= F.lit(last)))
-        if done is not None:
-            # Days inside the window that were merged before are left out.
-            incoming = incoming.join(done.withColumnRenamed("batch_day", "__d"),
-                                     batch == F.col("__d"), "left_anti")
-        state = self.current()
-        combined = incoming if state is None else state.unionByName(incoming)
-        merged = latest_orders(combined)
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 1
-        merged.write.mode("overwrite").parquet(os.path.join(self.root, f"v={version}"))
-        log = self.spark.createDataFrame([(d,) for d in pending], "batch_day date")
-        log.coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(self.log_dir, f"v={version}"))
+        incoming = header.withColumn(_DAY, day).where(F.col(_DAY).isin(pending))
+        if len(logged - covered) + len(pending) >= self.compact_every:
+            self._write_snapshot(incoming.drop(_DAY), sorted(done | set(pending)),
+                                 last_version + 1)
+        else:
+            newest = latest_orders_per_day(incoming)
+            # A day's rows go to few tasks, so each day partition gets few files.
+            clustered = newest.repartitionByRange(_DAY, "salesorderid")
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+            clustered.write.mode("overwrite").partitionBy(_DAY).parquet(self.batches)
         return len(pending)
 
+    def _write_snapshot(self, extra: DataFrame | None, days: list[str], version: int) -> None:
+        path = os.path.join(self.snapshots, f"v={version}")
+        # The days file is written first; the snapshot counts once its state has committed.
+        self.spark.createDataFrame([(d,) for d in days], "day string").coalesce(1).write.mode(
+            "overwrite").parquet(os.path.join(path, "days"))
+        self._state(extra).write.mode("overwrite").parquet(os.path.join(path, "state"))
+
+    def compact(self) -> None:
+        """Fold every merged day into a new snapshot."""
+        _, _, last_version = self._snapshot()
+        self._write_snapshot(None, self.merged_days(), last_version + 1)
+
+
+def latest_orders_per_day(rows: DataFrame) -> DataFrame:
+    """Newest revision per order within each batch day."""
+    return latest_per_key(rows, [_DAY, "salesorderid"], [F.col("revisionnumber").desc()])
+
 
 def merge_header_batches(header: DataFrame, root: str, max_batches: int | None = None
                          ) -> DataFrame:

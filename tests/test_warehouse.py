@@ -62,9 +62,12 @@ def test_export_rewrites_only_the_months_it_is_given(spark, small_dir):
 def test_merge_in_steps_with_replay_equals_latest_versions(spark, small_dir):
     header = read_raw(spark, small_dir, "salesorderheader")
     root = _fresh("merge-")
-    table = merge.OrderStateTable(spark, root)
-    assert table.merge(header, max_batches=40) == 40
-    assert table.merge(header, max_batches=25) == 25  # resumes after the merged days
+    table = merge.OrderStateTable(spark, root, compact_every=30)
+    assert table.merge(header, max_batches=10) == 10  # day partitions
+    assert len(os.listdir(os.path.join(root, "batches"))) >= 10
+    assert table.merge(header, max_batches=15) == 15  # resumes after the merged days
+    assert table.merge(header, max_batches=40) == 40  # reaches 30 days: a snapshot
+    assert os.listdir(os.path.join(root, "snapshots"))
     total_days = header.select(F.to_date("modifieddate")).distinct().count()
     assert table.merge(header) == total_days - 65
     assert table.merge(header) == 0  # replaying everything is a no-op
