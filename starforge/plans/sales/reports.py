@@ -2,7 +2,8 @@
 
 Money is summed exactly (DECIMAL) and cast to double only in the final projection, so
 figures do not depend on how rows were partitioned. Every report takes `(spark,
-base_dir)` and returns a DataFrame; the `*_from` variants take DataFrames.
+base_dir)` and returns a DataFrame; the building blocks it uses (current lines, the star
+schema) take DataFrames.
 """
 
 from __future__ import annotations
