@@ -59,13 +59,24 @@ def channel_lines(header: DataFrame, detail: DataFrame, online: bool,
     return orders.where(F.col("onlineorderflag") == F.lit(online)), lines
 
 
-def _line_lookups(joined: DataFrame, dim_product: DataFrame,
-                  dim_promotion: DataFrame) -> DataFrame:
-    product_map = key_map(dim_product, ["productid"], "product_key")
-    promotion_map = key_map(dim_promotion, ["specialofferid", "productid"], "promotion_key")
-    out = lookup_key(joined, product_map, ["productid"], ["productid"], "product_key")
-    return lookup_key(out, promotion_map, ["specialofferid", "productid"],
-                      ["specialofferid", "productid"], "promotion_key")
+def _lookup(df: DataFrame, dim: DataFrame | None, fact_columns: list[str],
+            natural_keys: list[str], key_name: str) -> DataFrame:
+    """Resolve one surrogate key; with no dimension given the key is left null.
+
+    Reports that read only some keys of a fact pass None for the dimensions they do not
+    need, so those dimensions are neither built nor joined.
+    """
+    if dim is None:
+        return df.withColumn(key_name, F.lit(None).cast("long"))
+    return lookup_key(df, key_map(dim, natural_keys, key_name), fact_columns, natural_keys,
+                      key_name)
+
+
+def _line_lookups(joined: DataFrame, dim_product: DataFrame | None,
+                  dim_promotion: DataFrame | None) -> DataFrame:
+    out = _lookup(joined, dim_product, ["productid"], ["productid"], "product_key")
+    return _lookup(out, dim_promotion, ["specialofferid", "productid"],
+                   ["specialofferid", "productid"], "promotion_key")
 
 
 def fact_internet_sales(header: DataFrame, detail: DataFrame, dim_customer: DataFrame,
@@ -74,10 +85,9 @@ def fact_internet_sales(header: DataFrame, detail: DataFrame, dim_customer: Data
                         current: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """One row per current line of an online order, with surrogate keys and date keys."""
     orders, lines = channel_lines(header, detail, online=True, current=current)
-    orders = lookup_key(orders, key_map(dim_customer, ["customerid"], "customer_key"),
-                        ["customerid"], ["customerid"], "customer_key")
-    orders = lookup_key(orders, key_map(dim_sales_territory, ["territoryid"], "territory_key"),
-                        ["territoryid"], ["territoryid"], "territory_key")
+    orders = _lookup(orders, dim_customer, ["customerid"], ["customerid"], "customer_key")
+    orders = _lookup(orders, dim_sales_territory, ["territoryid"], ["territoryid"],
+                     "territory_key")
     orders = _date_keys(orders).drop("revisionnumber", "onlineorderflag", "customerid",
                                      "territoryid", "orderdate", "duedate", "shipdate")
     joined = lines.join(orders, "salesorderid", "inner")
@@ -102,12 +112,10 @@ def fact_reseller_sales(header: DataFrame, detail: DataFrame, customer: DataFram
     # The order's salesperson: lowest id in its territory, a null territory matching null.
     orders = join_pick_first(orders, salespeople(employee), ["territoryid"], "salespersonkey",
                              null_safe=True)
-    orders = lookup_key(orders, key_map(dim_reseller, ["storeid"], "reseller_key"),
-                        ["storeid"], ["storeid"], "reseller_key")
-    orders = lookup_key(orders, key_map(dim_employee, ["employeekey"], "employee_key"),
-                        ["salespersonkey"], ["employeekey"], "employee_key")
-    orders = lookup_key(orders, key_map(dim_sales_territory, ["territoryid"], "territory_key"),
-                        ["territoryid"], ["territoryid"], "territory_key")
+    orders = _lookup(orders, dim_reseller, ["storeid"], ["storeid"], "reseller_key")
+    orders = _lookup(orders, dim_employee, ["salespersonkey"], ["employeekey"], "employee_key")
+    orders = _lookup(orders, dim_sales_territory, ["territoryid"], ["territoryid"],
+                     "territory_key")
     orders = _date_keys(orders).drop("revisionnumber", "onlineorderflag", "customerid",
                                      "storeid", "salespersonkey", "territoryid", "orderdate",
                                      "duedate", "shipdate")

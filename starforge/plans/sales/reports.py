@@ -35,7 +35,7 @@ def _amount_sum(name: str = "revenue", col: str = "amount"):
 def online_units_by_category_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units sold online by product category and order year, from the star schema."""
     star = StarSchema(Sources(spark, base_dir))
-    fact = star.fact_internet_sales()
+    fact = star.fact_with_keys("fact_internet_sales", ["product_key"])
     product = star.dim_product().select("product_key", "productcategoryname")
     joined = fact.join(product, "product_key", "left")
     return (joined.withColumn("order_year", F.floor(F.col("orderdatekey") / 10000).cast("int"))
@@ -47,7 +47,7 @@ def online_units_by_category_year(spark: SparkSession, base_dir: str) -> DataFra
 def reseller_sales_by_employee(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reseller orders, lines, units and sales per salesperson and order year."""
     star = StarSchema(Sources(spark, base_dir))
-    fact = star.fact_reseller_sales()
+    fact = star.fact_with_keys("fact_reseller_sales", ["employee_key"])
     emp = star.dim_employee().select("employee_key", "employeekey")
     joined = fact.join(emp, "employee_key", "left").withColumn("amount", line_amount_exact())
     return (joined.withColumn("order_year", F.floor(F.col("orderdatekey") / 10000).cast("int"))
@@ -62,7 +62,7 @@ def salesperson_quota_attainment(spark: SparkSession, base_dir: str) -> DataFram
     """Yearly reseller sales of each salesperson against their stored sales quota."""
     src = Sources(spark, base_dir)
     star = StarSchema(src)
-    fact = star.fact_reseller_sales()
+    fact = star.fact_with_keys("fact_reseller_sales", ["employee_key"])
     emp = star.dim_employee().select("employee_key", "employeekey")
     sales = (fact.join(emp, "employee_key", "inner")
              .where(F.col("employeekey").isNotNull())
@@ -84,7 +84,7 @@ def salesperson_quota_attainment(spark: SparkSession, base_dir: str) -> DataFram
 def store_sales_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five stores with the highest reseller revenue in each territory."""
     star = StarSchema(Sources(spark, base_dir))
-    fact = star.fact_reseller_sales()
+    fact = star.fact_with_keys("fact_reseller_sales", ["reseller_key", "territory_key"])
     res = star.dim_reseller().select("reseller_key", "storeid", "name")
     ter = star.dim_sales_territory().select("territory_key", "territoryid")
     joined = (fact.join(res, "reseller_key", "left").join(ter, "territory_key", "left")

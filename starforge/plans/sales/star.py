@@ -22,6 +22,13 @@ DIMENSION_NAMES = ("dim_date", "dim_customer", "dim_reseller", "dim_employee", "
                    "dim_promotion", "dim_sales_territory")
 FACT_NAMES = ("fact_internet_sales", "fact_reseller_sales")
 
+# The dimension each fact key points to.
+KEY_DIMENSIONS = {
+    "product_key": "dim_product", "customer_key": "dim_customer",
+    "territory_key": "dim_sales_territory", "promotion_key": "dim_promotion",
+    "reseller_key": "dim_reseller", "employee_key": "dim_employee",
+}
+
 
 class StarSchema:
     """Lazily built dimensions and facts over one set of raw tables.
@@ -128,6 +135,27 @@ class StarSchema:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)()
 
+    def fact_with_keys(self, name: str, keys: list[str]) -> DataFrame:
+        """A fact with only `keys` resolved and its other surrogate keys left null.
+
+        Rows and measures are those of the full fact (lookups never add or drop rows), so
+        a report that reads a few keys gets the same answer without building the
+        dimensions it does not use.
+        """
+        needed = [KEY_DIMENSIONS[k] for k in keys]
+        self.prepare(needed)
+        dims = {d: (self.table(d) if d in needed else None) for d in set(KEY_DIMENSIONS.values())}
+        s = self.src
+        if name == "fact_internet_sales":
+            return facts.fact_internet_sales(
+                s["salesorderheader"], s["salesorderdetail"], dims["dim_customer"],
+                dims["dim_product"], dims["dim_sales_territory"], dims["dim_promotion"],
+                current=self.current())
+        return facts.fact_reseller_sales(
+            s["salesorderheader"], s["salesorderdetail"], s["salescustomer"], s["employee"],
+            dims["dim_reseller"], dims["dim_employee"], dims["dim_product"],
+            dims["dim_sales_territory"], dims["dim_promotion"], current=self.current())
+
 
 def _star(spark: SparkSession, base_dir: str) -> StarSchema:
     return StarSchema(Sources(spark, base_dir))
