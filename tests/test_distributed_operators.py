@@ -8,6 +8,8 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starforge.operators.graph import connected_components
@@ -120,3 +122,28 @@ def test_frequent_itemsets_match_brute_force(spark):
             for combo in itertools.combinations(b, k):
                 counts[combo] += 1
     assert got == {c: n for c, n in counts.items() if n >= min_count}
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 30),
+                          st.one_of(st.none(), st.integers(0, 9))), min_size=1, max_size=60),
+       st.integers(1, 9), st.integers(2, 11))
+def test_sequences_match_a_window_for_any_split(spark, rows, parts, batch):
+    rows = [(g, i, v) for i, (g, _, v) in enumerate(rows)]
+    df = spark.createDataFrame(rows, "g long, id long, v long")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        out = sequence_in_groups(df, ["g"], [F.col("id").asc()], ["v"], number_name="n",
+                                 fill_cols=["v"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {}
+    state: dict[int, tuple[int, object, object]] = {}
+    for g, id_, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        n, prev_v, last = state.get(g, (0, None, None))
+        last = v if v is not None else last
+        expected[id_] = (n + 1, prev_v if n else None, last)
+        state[g] = (n + 1, v, last)
+    assert {r.id: (r.n, r.previous_v, r.last_v) for r in out} == expected
