@@ -63,7 +63,8 @@ def product_affinity_pairs(spark: SparkSession, base_dir: str, min_baskets: int
     n = b.count()
     share_count = -(-int(round(min_share * 1_000_000)) * n // 1_000_000)
     min_count = max(min_baskets, share_count)
-    sets = frequent_itemsets(b, min_count, n).where(F.size("items") <= 2)
+    # Singles and pairs both read the mined itemsets; keep them so mining runs once.
+    sets = frequent_itemsets(b, min_count, n).where(F.size("items") <= 2).cache()
     singles = (sets.where(F.size("items") == 1)
                .select(F.col("items")[0].alias("product"), F.col("freq").alias("count")))
     pairs = (sets.where(F.size("items") == 2)
