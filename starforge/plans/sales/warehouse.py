@@ -187,12 +187,22 @@ STAR_REFERENCES = {
 }
 
 
-def check_star_references(star: StarSchema) -> DataFrame:
-    """Per fact key column: fact rows, null keys (lookup misses) and orphan keys."""
+def check_star_references(star: StarSchema, store_facts: bool = True) -> DataFrame:
+    """Per fact key column: fact rows, null keys (lookup misses) and orphan keys.
+
+    With `store_facts`, each fact is built once and stored, and every one of its key
+    columns is checked against the stored copy instead of re-running the fact's last
+    stage per column.
+    """
     from starforge.operators.quality import foreign_key_report
+    from starforge.session import cut_lineage
 
+    facts_used = {fact: star.table(fact).select(*[c for c, _, _ in refs])
+                  for fact, refs in STAR_REFERENCES.items()}
+    if store_facts:
+        facts_used = {fact: cut_lineage(df) for fact, df in facts_used.items()}
     return union_all([
-        foreign_key_report(star.table(fact), col, star.table(dim), dim_col,
+        foreign_key_report(facts_used[fact], col, star.table(dim), dim_col,
                            f"{fact}.{col}->{dim}.{dim_col}")
         for fact, refs in STAR_REFERENCES.items() for col, dim, dim_col in refs])
 
