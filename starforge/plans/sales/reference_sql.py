@@ -857,3 +857,13 @@ SELECT DISTINCT currencycode, CAST(NULL AS TIMESTAMP) AS currencyratedate,
        CAST(NULL AS DECIMAL(19,4)) AS averagerate
 FROM salesorderheader
 """
+
+ORDER_STATUS_BY_MONTH_SQL = f"""
+WITH {LATEST.strip()}
+SELECT CAST(date_trunc('month', orderdate) AS DATE) AS order_month, status,
+       CASE status WHEN 1 THEN 'in process' WHEN 2 THEN 'approved' WHEN 3 THEN 'backordered'
+                   WHEN 4 THEN 'rejected' WHEN 5 THEN 'shipped' WHEN 6 THEN 'cancelled' END
+         AS status_name,
+       count(*) AS orders, CAST(sum(totaldue) AS DECIMAL(38,4)) AS totaldue
+FROM latest_orders GROUP BY 1, 2
+"""

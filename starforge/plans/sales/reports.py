@@ -367,3 +367,25 @@ def shipping_lead_time_by_territory(spark: SparkSession, base_dir: str) -> DataF
                  .alias("late_orders"))
             .select("territoryid", F.col("order_year").cast("int"), "orders", "avg_lead_days",
                     "max_lead_days", "late_orders"))
+
+
+# Order status codes and their names (1-3 are open orders).
+ORDER_STATUS_NAMES = {1: "in process", 2: "approved", 3: "backordered", 4: "rejected",
+                      5: "shipped", 6: "cancelled"}
+
+
+def order_status_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and amounts per order month and current status.
+
+    Orders are taken at their newest revision; status_name spells out the status code
+    (codes without a name keep a null name).
+    """
+    orders = latest_orders(_src(spark, base_dir)["salesorderheader"].select(
+        "salesorderid", "revisionnumber", "orderdate", "status", "totaldue"))
+    names = F.create_map(*[x for code, name in ORDER_STATUS_NAMES.items()
+                           for x in (F.lit(code), F.lit(name))])
+    return (orders.groupBy(month_start("orderdate").alias("order_month"), "status")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("totaldue").cast("decimal(38,4)").alias("totaldue"))
+            .select("order_month", "status", names[F.col("status")].alias("status_name"),
+                    "orders", "totaldue"))
