@@ -50,15 +50,27 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def stream_line_dedup(spark: SparkSession, lines_dir: str, out_dir: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      repeat_horizon: str | None = None) -> DataFrame:
     """Write each distinct order-line row once, however late a repeat arrives.
 
-    Deduplication state holds every distinct row seen (there is no lateness bound), and
-    the Parquet file sink commits each batch's files exactly once.
+    By default the deduplication state holds every distinct row seen, so a repeat is
+    dropped whenever it comes. With `repeat_horizon` (for example "30 days") the state
+    keeps a row only until the event-time watermark on modifieddate passes it by that
+    much (`dropDuplicatesWithinWatermark`), bounding the state for feeds whose repeats are
+    known to arrive within the horizon. The Parquet file sink commits each batch's files
+    exactly once.
     """
     _use_rocksdb_state(spark)
     lines = read_arrivals(spark, lines_dir, "salesorderdetail", max_files_per_trigger)
-    query = (lines.dropDuplicates(lines.columns).writeStream.format("parquet")
+    if repeat_horizon:
+        # Watermarks need a zoned timestamp; the session zone is UTC.
+        timed = lines.withColumn("__event_time", F.col("modifieddate").cast("timestamp_ltz"))
+        distinct = (timed.withWatermark("__event_time", repeat_horizon)
+                    .dropDuplicatesWithinWatermark(lines.columns).drop("__event_time"))
+    else:
+        distinct = lines.dropDuplicates(lines.columns)
+    query = (distinct.writeStream.format("parquet")
              .option("path", out_dir).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
     run(query)

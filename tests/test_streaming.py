@@ -122,3 +122,14 @@ def test_upsert_log_compacts_and_replays_idempotently(spark):
     got = {r.k: r.v for r in log.current(spark).collect()}
     assert got == {1: 3, 2: 5, 3: 9, 4: 0}
     assert {r.k: r.v for r in log.current(spark, upto=1).collect()} == {1: 3, 2: 5}
+
+
+def test_line_dedup_with_a_repeat_horizon(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    src, out_dir, ckpt = (os.path.join(work, n) for n in ("in", "out", "ckpt"))
+    a = _line(10, 1, 3, TS(2024, 1, 1))
+    _land(spark, src, "salesorderdetail", [a, a, _line(11, 1, 1, TS(2024, 1, 2))])
+    jobs.stream_line_dedup(spark, src, out_dir, ckpt, repeat_horizon="30 days")
+    _land(spark, src, "salesorderdetail", [a])  # a repeat inside the horizon
+    out = jobs.stream_line_dedup(spark, src, out_dir, ckpt, repeat_horizon="30 days")
+    assert sorted(r.salesorderdetailid for r in out.collect()) == [10, 11]
