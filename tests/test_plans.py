@@ -3,6 +3,8 @@ pruned scans, pushed filters and a partial group limit before the version shuffl
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starforge.plans.sales import quality, reports, star
@@ -51,3 +53,37 @@ def test_filters_reach_the_scan(spark, small_dir):
 def test_latest_versions_limit_rows_before_the_shuffle(spark, small_dir):
     plan = _plan(reports.revenue_by_territory_month(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [
+    reports.customer_pareto, reports.customer_order_intervals, reports.territory_running_revenue,
+    reports.top_products_by_revenue, reports.product_rank_in_subcategory,
+    reports.store_sales_ranking, reports.customer_cohort_retention, reports.freight_allocation,
+    quality.check_primary_keys, star.dim_customer])
+def test_no_window_over_the_whole_table(spark, small_dir, job):
+    assert not _has_global_window(_plan(job(spark, small_dir)))
+
+
+def _has_global_window(plan: str) -> bool:
+    """True when a window's input comes through a single-partition exchange.
+
+    Such a window runs in one task. Global aggregates, which exchange one partial row per
+    task into a single partition, are fine and are not windows.
+    """
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if re.search(r"\bWindow \[", line):
+            for below in lines[i + 1:]:
+                if "Exchange" in below:
+                    if "SinglePartition" in below:
+                        return True
+                    break
+    return False
+
+
+def test_global_window_detector_sees_one(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert _has_global_window(_plan(df))
