@@ -111,3 +111,18 @@ def test_fact_lines_are_unique_and_every_key_resolves(spark, odd_dir):
     report = check_star_references(star).collect()
     assert report and all(r.orphan_rows == 0 for r in report)
     assert any(r.null_rows > 0 for r in report)  # misses stay, with a null key
+
+
+def test_month_partitions_are_pruned_on_read(spark, small_dir):
+    from starforge.plans.sales.star import StarSchema
+
+    root = _fresh("export-")
+    fact = StarSchema(Sources(spark, small_dir)).fact_internet_sales()
+    warehouse.export_facts({"fact_internet_sales": fact}, root)
+    stored = spark.read.parquet(os.path.join(root, "fact_internet_sales"))
+    one_year = stored.where((F.col("order_year") == 2023) & (F.col("order_month") == 5))
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        one_year._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(order_year" in plan
+    assert one_year.count() == fact.where(
+        F.floor(F.col("orderdatekey") / 100) == 202305).count()
