@@ -3,9 +3,11 @@
 Nodes are linked when they share a group (for example persons sharing an address).
 Instead of materialising every pair of nodes in a group, which is quadratic in the group
 size, labels flow through the bipartite node–group graph: each round, a group takes the
-smallest label of its nodes and each node the smallest label of its groups. Both steps
-are grouped minimums (partial aggregation absorbs a hot group), and the label table is
-written to the reliable checkpoint folder every round so lineage stays short.
+smallest label of its nodes and each node the smallest label of its groups, then jumps to
+its label's own label. The first steps are grouped minimums (partial aggregation absorbs
+a hot group); the jump makes long chains settle in a logarithmic number of rounds. The
+label table is written to the reliable checkpoint folder every round so lineage stays
+short.
 """
 
 from __future__ import annotations
@@ -31,11 +33,18 @@ def connected_components(memberships: DataFrame, node: str, group: str,
                        .agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, "g").groupBy("n")
                     .agg(F.min("glabel").alias("proposed")))
-        updated = (labels.join(proposed, "n", "left")
-                   .select("n", F.least("label", F.coalesce("proposed", "label"))
-                           .alias("label"), (F.col("proposed") < F.col("label"))
-                           .alias("changed")))
-        updated = cut_lineage(updated)
+        stepped = (labels.join(proposed, "n", "left")
+                   .select("n", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("proposed", "label")).alias("label")))
+        # Pointer jumping: a node also takes its label's label. Both lie in the node's
+        # component, so this only shortcuts long chains (rounds grow with the log of the
+        # chain length instead of its length).
+        hop = stepped.select(F.col("n").alias("label"), F.col("label").alias("label2"))
+        updated = (stepped.join(hop, "label", "left")
+                   .select("n", F.least("label", F.coalesce("label2", "label")).alias("label"),
+                           "old"))
+        updated = cut_lineage(updated.select(
+            "n", "label", (F.col("label") < F.col("old")).alias("changed")))
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("n", "label")
         if changed == 0:

@@ -147,3 +147,11 @@ def test_sequences_match_a_window_for_any_split(spark, rows, parts, batch):
         expected[id_] = (n + 1, prev_v if n else None, last)
         state[g] = (n + 1, v, last)
     assert {r.id: (r.n, r.previous_v, r.last_v) for r in out} == expected
+
+
+def test_long_chains_settle_in_few_rounds(spark):
+    # A chain of 200 nodes, each sharing one group with the next.
+    memberships = [(i, i) for i in range(200)] + [(i + 1, i) for i in range(199)]
+    df = spark.createDataFrame(memberships, "node long, grp long")
+    got = connected_components(df, "node", "grp", max_rounds=20).collect()
+    assert {r.component for r in got} == {0} and len(got) == 200
