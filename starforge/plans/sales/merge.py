@@ -88,7 +88,9 @@ class OrderStateTable:
     def merge(self, header: DataFrame, max_batches: int | None = None) -> int:
         """Merge pending daily batches of `header`, oldest first; returns how many.
 
-        A few pending days are appended as day partitions; once the days outside the
+        `header` is whatever has landed: the newest files in daily operation, or the whole
+        history for a backfill; days already merged are skipped either way. A few pending
+        days are appended as day partitions; once the days outside the
         snapshot reach `compact_every` (for example a backfill), the pending rows are
         folded straight into a new snapshot instead, in one job.
         """
