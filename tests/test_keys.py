@@ -76,3 +76,18 @@ def test_numbering_plan_has_no_single_partition_window(spark):
     df = spark.range(1000).select((F.col("id") % 97).alias("a"))
     plan = add_surrogate_key(df, "k")._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "SinglePartition" not in plan
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 6), st.sampled_from(["a", "b", None])), max_size=25),
+       st.lists(st.tuples(st.integers(0, 6), st.sampled_from(["a", "c", None])), max_size=25))
+def test_append_keeps_old_keys_and_numbers_new_rows_contiguously(spark, old, new):
+    schema = "x int, y string"
+    existing = add_surrogate_key(spark.createDataFrame(old, schema), "k")
+    before = {(r.x, r.y): r.k for r in existing.collect()}
+    out = {(r.x, r.y): r.k for r in
+           append_with_keys(existing, spark.createDataFrame(new, schema), "k").collect()}
+    assert {key: out[key] for key in before} == before
+    added = sorted(v for key, v in out.items() if key not in before)
+    start = max(before.values(), default=0)
+    assert added == list(range(start + 1, start + 1 + len(set(new) - set(before))))
