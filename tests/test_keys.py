@@ -91,3 +91,13 @@ def test_append_keeps_old_keys_and_numbers_new_rows_contiguously(spark, old, new
     added = sorted(v for key, v in out.items() if key not in before)
     start = max(before.values(), default=0)
     assert added == list(range(start + 1, start + 1 + len(set(new) - set(before))))
+
+
+def test_keys_are_stable_across_actions(spark):
+    # Each action re-reads the stored, sorted partitions, so a re-run task (for example
+    # after a lost executor) sees the same rows in the same order and gives the same keys.
+    df = spark.range(3000).select((F.col("id") * 7919 % 1009).alias("a"))
+    keyed = add_surrogate_key(df.repartition(5), "k")
+    first = {r.a: r.k for r in keyed.collect()}
+    second = {r.a: r.k for r in keyed.collect()}
+    assert first == second and sorted(first.values()) == list(range(1, 1010))
