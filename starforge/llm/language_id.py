@@ -130,9 +130,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame([shared.value.predict(t) for t in texts],
                                columns=["lang_pred", "score"])
 
-    from pyspark.sql.pandas.functions import PandasUDFType
-
-    udf = F.pandas_udf(predict, "lang_pred string, score double", PandasUDFType.SCALAR_ITER)
+    udf = F.pandas_udf(predict, "lang_pred string, score double")
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         udf("text").alias("found"))
             .select("doc_id", "held_out", "found.lang_pred", "found.score"))

@@ -56,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
                              for t in batch["text"]]})
 
     (texts.join(misses, "place", "left_semi").select("text").mapInPandas(encode, CACHE)
-     .write.mode("append").parquet(cache_path))
+     .dropDuplicates(["digest"]).write.mode("append").parquet(cache_path))
     counts = (spark.read.schema(CACHE).parquet(cache_path).where(F.col("version") == version)
               .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
     return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")

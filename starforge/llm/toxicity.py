@@ -200,9 +200,7 @@ def toxicity(model: ToxicityModel | None, spark: SparkSession):
         for texts in batches:
             yield pd.Series([shared.value.score(t) for t in texts], dtype="float64")
 
-    from pyspark.sql.pandas.functions import PandasUDFType
-
-    return F.pandas_udf(score, "double", PandasUDFType.SCALAR_ITER)
+    return F.pandas_udf(score, "double")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
