@@ -58,7 +58,7 @@ def parse_text_date(c: str | Column, formats: tuple[str, ...] = ("yyyy-MM-dd", "
 
     Impossible dates such as 31/02/1990 give null rather than an error.
     """
-    text = F.trim(_col(c))
+    text = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
     parsed = [F.try_to_date(text, fmt) for fmt in formats]
     return F.coalesce(*parsed)
 

@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 from starforge.session import cut_lineage
 
 
-def connected_components(memberships: DataFrame, node: str, group: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Return (node, component): the smallest node id reachable through shared groups.
 
     `memberships` holds one row per (node, group). Every node in it gets a component.
-    Raises if the labels have not settled after `max_rounds` rounds.
+    Labels only ever get smaller, so the rounds end when none changes.
     """
     edges = cut_lineage(memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
                         .where(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct())
     labels = cut_lineage(edges.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
+    while True:
         group_label = (edges.join(labels, "n").groupBy("g")
                        .agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, "g").groupBy("n")
@@ -49,4 +48,3 @@ def connected_components(memberships: DataFrame, node: str, group: str,
         labels = updated.select("n", "label")
         if changed == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

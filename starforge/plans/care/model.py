@@ -133,7 +133,8 @@ def latest_diagnosis_key(visits: DataFrame, diagnoses: DataFrame, person_col: st
                             F.col("fecha_diagnostico").alias("__day"),
                             F.lit(0).alias("__kind"), F.col("key_dim_diag").alias("__diag"),
                             F.lit(None).cast("long").alias("__visit"))
-    vis = visits.select(F.col(person_col).alias("__person"),
+    # A visit without a person has no diagnosis; it must not meet those without a person.
+    vis = visits.where(F.col(person_col).isNotNull()).select(F.col(person_col).alias("__person"),
                         F.to_date(date_col).alias("__day"), F.lit(1).alias("__kind"),
                         F.lit(None).cast("long").alias("__diag"),
                         F.col("key_trans_servicio").alias("__visit"))

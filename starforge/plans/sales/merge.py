@@ -3,24 +3,21 @@
 Header rows arrive in daily batches (by calendar day of modifieddate). The target table
 holds one row per salesorderid: the highest revision seen. It is stored as
 
-* a partition per merged day, `batches/batch_day=<day>`, holding that day's newest row
-  per order, and
-* a compacted snapshot, `snapshots/v=<n>`, holding the current state over the days
-  listed in its `days` file.
-
-A daily merge writes only the pending days, in one job, as partitions replaced by dynamic
-partition overwrite, so its cost follows the batch size rather than the table size. A
-backfill of many days, or the day that brings the uncompacted days to `compact_every`,
-folds them into a new snapshot instead. Day partitions and snapshot day lists double as
-the batch log: a day is merged once its job has committed, a stopped run resumes from
-the first day not yet merged, and a replayed day rewrites its own partition with the
-same rows. Reading takes the newest revision per order over the snapshot and the days it
-does not cover.
+* a log of committed merges, `merges/n=<n>`, each holding the newest row per order of the
+  days it took in, in a partition per day, and
+* compacted snapshots, `snapshots/v=<n>`, holding the current state up to merge n.
+
+A merge takes in every landed row that is newer than the stored revision of its order,
+whether or not its day was merged before, so late rows arrive and a replay changes nothing.
+A backfill commits `days_per_commit` days at a time, oldest first; a stopped one goes on from
+the last commit. Snapshots are written only by `compact`. Reading takes the newest revision
+per order over the last snapshot and the merges after it.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,100 +31,61 @@ _DAY = "batch_day"
 
 
 class OrderStateTable:
-    """A day-partitioned log of order-header batches with compacted snapshots."""
+    """A log of order-header merges with compacted snapshots."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 90):
+    def __init__(self, spark: SparkSession, root: str, days_per_commit: int = 365):
         self.spark = spark
-        self.root = root
-        self.batches = os.path.join(root, "batches")
+        self.merges = os.path.join(root, "merges")
         self.snapshots = os.path.join(root, "snapshots")
-        self.compact_every = compact_every
-
-    def _logged_days(self) -> list[str]:
-        return sorted(n[len(_DAY) + 1:] for n in list_names(self.spark, self.batches)
-                      if n.startswith(f"{_DAY}="))
-
-    def _snapshot(self) -> tuple[str | None, set[str], int]:
-        names = list_names(self.spark, self.snapshots)
-        versions = sorted(int(n[2:]) for n in names if n.startswith("v="))
-        valid = [v for v in versions if path_exists(
-            self.spark, os.path.join(self.snapshots, f"v={v}", "state", "_SUCCESS"))]
-        if not valid:
-            return None, set(), max(versions, default=0)
-        path = os.path.join(self.snapshots, f"v={valid[-1]}")
-        days = {r[0] for r in self.spark.read.parquet(os.path.join(path, "days")).collect()}
-        return os.path.join(path, "state"), days, max(versions)
-
-    def merged_days(self) -> list[str]:
-        """Days whose batch has been merged, oldest first (as yyyy-MM-dd text)."""
-        _, covered, _ = self._snapshot()
-        return sorted(covered | set(self._logged_days()))
-
-    def _state(self, extra: DataFrame | None = None) -> DataFrame | None:
-        snapshot, covered, _ = self._snapshot()
-        days = [d for d in self._logged_days() if d not in covered]
-        parts = []
-        if snapshot is not None:
-            parts.append(self.spark.read.parquet(snapshot))
-        if days:
-            logged = self.spark.read.parquet(self.batches)
-            parts.append(logged.where(F.col(_DAY).cast("string").isin(days)).drop(_DAY))
-        if extra is not None:
-            parts.append(extra)
-        if not parts:
-            return None
-        state = parts[0]
-        for part in parts[1:]:
-            state = state.unionByName(part)
-        return latest_orders(state)
+        self.days_per_commit = days_per_commit
+
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        return sorted(int(name[len(prefix):]) for name in list_names(self.spark, folder)
+                      if name.startswith(prefix))
+
+    def _committed(self, folder: str, prefix: str) -> list[int]:
+        return [n for n in self._numbers(folder, prefix) if path_exists(
+            self.spark, os.path.join(folder, f"{prefix}{n}", "_SUCCESS"))]
 
     def current(self) -> DataFrame | None:
         """One row per order: its highest revision over every merged batch."""
-        return self._state()
+        covered = max(self._committed(self.snapshots, "v="), default=0)
+        parts = [self.spark.read.parquet(os.path.join(self.merges, f"n={n}")).drop(_DAY)
+                 for n in self._committed(self.merges, "n=") if n > covered]
+        if covered:
+            parts.append(self.spark.read.parquet(os.path.join(self.snapshots, f"v={covered}")))
+        return latest_orders(reduce(DataFrame.unionByName, parts)) if parts else None
 
     def merge(self, header: DataFrame, max_batches: int | None = None) -> int:
-        """Merge pending daily batches of `header`, oldest first; returns how many.
+        """Merge the daily batches of `header` that hold news, oldest first; returns how many.
 
         `header` is whatever has landed: the newest files in daily operation, or the whole
-        history for a backfill; days already merged are skipped either way. A few pending
-        days are appended as day partitions; once the days outside the
-        snapshot reach `compact_every` (for example a backfill), the pending rows are
-        folded straight into a new snapshot instead, in one job.
+        history for a backfill.
         """
-        day = F.date_format(F.to_date("modifieddate"), "yyyy-MM-dd")
-        snapshot, covered, last_version = self._snapshot()
-        logged = set(self._logged_days())
-        done = covered | logged
-        available = [r[0] for r in header.select(day.alias("d")).distinct().orderBy("d")
-                     .collect()]
-        pending = [d for d in available if d not in done]
-        if max_batches is not None:
-            pending = pending[:max_batches]
-        if not pending:
-            return 0
-        incoming = header.withColumn(_DAY, day).where(F.col(_DAY).isin(pending))
-        if len(logged - covered) + len(pending) >= self.compact_every:
-            self._write_snapshot(incoming.drop(_DAY), sorted(done | set(pending)),
-                                 last_version + 1)
-        else:
-            newest = latest_orders_per_day(incoming)
+        day = F.coalesce(F.date_format(F.to_date("modifieddate"), "yyyy-MM-dd"), F.lit("undated"))
+        news = latest_orders_per_day(header.withColumn(_DAY, day))
+        state = self.current()
+        if state is not None:
+            stored = state.select("salesorderid", F.col("revisionnumber").alias("__stored"))
+            news = (news.join(stored, "salesorderid", "left")
+                    .where("__stored is null or revisionnumber > __stored")
+                    .select(*header.columns, _DAY))
+        pending = [r[0] for r in news.select(_DAY).distinct().orderBy(_DAY).collect()]
+        pending = pending[:max_batches]
+        for start in range(0, len(pending), self.days_per_commit):
+            days = pending[start:start + self.days_per_commit]
+            number = max(self._numbers(self.merges, "n="), default=0) + 1
             # A day's rows go to few tasks, so each day partition gets few files.
-            clustered = newest.repartitionByRange(_DAY, "salesorderid")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            clustered.write.mode("overwrite").partitionBy(_DAY).parquet(self.batches)
+            (news.where(F.col(_DAY).isin(days)).repartitionByRange(_DAY, "salesorderid")
+             .write.partitionBy(_DAY).parquet(os.path.join(self.merges, f"n={number}")))
         return len(pending)
 
-    def _write_snapshot(self, extra: DataFrame | None, days: list[str], version: int) -> None:
-        path = os.path.join(self.snapshots, f"v={version}")
-        # The days file is written first; the snapshot counts once its state has committed.
-        self.spark.createDataFrame([(d,) for d in days], "day string").coalesce(1).write.mode(
-            "overwrite").parquet(os.path.join(path, "days"))
-        self._state(extra).write.mode("overwrite").parquet(os.path.join(path, "state"))
-
     def compact(self) -> None:
-        """Fold every merged day into a new snapshot."""
-        _, _, last_version = self._snapshot()
-        self._write_snapshot(None, self.merged_days(), last_version + 1)
+        """Fold every merge so far into a new snapshot."""
+        number = max(self._committed(self.merges, "n="), default=0)
+        if number > max(self._committed(self.snapshots, "v="), default=0):
+            self.current().write.mode("overwrite").parquet(
+                os.path.join(self.snapshots, f"v={number}"))
 
 
 def latest_orders_per_day(rows: DataFrame) -> DataFrame:

@@ -85,9 +85,10 @@ def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return _count_rows(store, list(written), kinds)
 
 
-def _ensure_dimensions(spark: SparkSession, base_dir: str) -> ParquetStore:
+def _ensure_tables(spark: SparkSession, base_dir: str, names) -> ParquetStore:
+    """The stored warehouse; it is built first when one of `names` is not complete."""
     store = ParquetStore(spark, _warehouse_dir(spark, base_dir))
-    if not all(store.exists(n) for n in DIMENSION_NAMES):
+    if not all(store.exists(n) for n in names):
         write_warehouse(Sources(spark, base_dir), store)
     return store
 
@@ -97,7 +98,7 @@ def facts_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
     When this input has no stored warehouse yet, a full refresh stores one first.
     """
-    store = _ensure_dimensions(spark, base_dir)
+    store = _ensure_tables(spark, base_dir, DIMENSION_NAMES)
     refresh_facts(Sources(spark, base_dir), store)
     return _count_rows(store, FACT_NAMES, {n: "fact" for n in FACT_NAMES}).select(
         "table_name", "row_count")
@@ -105,7 +106,7 @@ def facts_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the nine warehouse tables as written, with subtotals per kind and a total."""
-    store = _ensure_dimensions(spark, base_dir)
+    store = _ensure_tables(spark, base_dir, [*DIMENSION_NAMES, *FACT_NAMES])
     kinds = {**{n: "dimension" for n in DIMENSION_NAMES}, **{n: "fact" for n in FACT_NAMES}}
     counts = _count_rows(store, list(kinds), kinds)
     return (counts.rollup("kind", "table_name").agg(F.sum("row_count").alias("row_count"))

@@ -62,18 +62,54 @@ def test_export_rewrites_only_the_months_it_is_given(spark, small_dir):
 def test_merge_in_steps_with_replay_equals_latest_versions(spark, small_dir):
     header = read_raw(spark, small_dir, "salesorderheader")
     root = _fresh("merge-")
-    table = merge.OrderStateTable(spark, root, compact_every=30)
-    assert table.merge(header, max_batches=10) == 10  # day partitions
-    assert len(os.listdir(os.path.join(root, "batches"))) >= 10
-    assert table.merge(header, max_batches=15) == 15  # resumes after the merged days
-    assert table.merge(header, max_batches=40) == 40  # reaches 30 days: a snapshot
+    table = merge.OrderStateTable(spark, root, days_per_commit=30)
+    assert table.merge(header, max_batches=10) == 10
+    assert table.merge(header, max_batches=55) == 55  # goes on after the merged days
+    table.compact()
     assert os.listdir(os.path.join(root, "snapshots"))
     total_days = header.select(F.to_date("modifieddate")).distinct().count()
-    assert table.merge(header) == total_days - 65
+    assert table.merge(header, max_batches=200) == 200
+    table = merge.OrderStateTable(spark, root)
+    assert table.merge(header) == total_days - 265
     assert table.merge(header) == 0  # replaying everything is a no-op
     assert rows_of(table.current()) == rows_of(latest_orders(header))
 
 
+def test_rows_that_land_after_their_day_was_merged_arrive(spark, small_dir):
+    header = read_raw(spark, small_dir, "salesorderheader")
+    first, second = latest_orders(header).orderBy("salesorderid").limit(2).collect()
+    landed = spark.createDataFrame([first], header.schema)
+    changed = first.asDict() | {"revisionnumber": first["revisionnumber"] + 1, "status": 6}
+    new = second.asDict() | {"modifieddate": first["modifieddate"]}
+    later = spark.createDataFrame([changed, new], header.schema)
+    for compact in (False, True):
+        table = merge.OrderStateTable(spark, _fresh("merge-"))
+        assert table.merge(landed) == 1
+        if compact:
+            table.compact()
+        assert table.merge(later) == 1
+        assert rows_of(table.current()) == rows_of(later)
+
+
+def test_row_counts_after_a_stopped_refresh(spark, small_dir):
+    from starforge.plans.sales.star import FACT_NAMES
+    from starforge.sources.sinks import dataset_root
+
+    base = small_dir
+    expected = rows_of(warehouse.warehouse_row_counts(spark, base))
+    fact = os.path.join(dataset_root(spark, base, "warehouse"), FACT_NAMES[0].lower())
+    os.remove(os.path.join(fact, "_SUCCESS"))
+    assert rows_of(warehouse.warehouse_row_counts(spark, base)) == expected
+    assert os.path.exists(os.path.join(fact, "_SUCCESS"))
+
+
+def test_text_dates_lose_any_white_space_around_them(spark):
+    from starforge.functions.dates import parse_text_date
+
+    df = spark.createDataFrame([("\t1990-02-01\n",), ("\u00a001/02/1990 ",)], "d string")
+    assert {str(r[0]) for r in df.select(parse_text_date("d")).collect()} == {"1990-02-01"}
+
+
 def test_reading_with_a_missing_column_or_wrong_type_fails(spark):
     df = spark.createDataFrame([(1, "x")], "salesorderid long, comment string")
     with pytest.raises(SchemaMismatch, match="missing column"):
