@@ -24,7 +24,7 @@ from starforge.llm.common import (ROW, land, read_table, shingle_hashes, store,
 from starforge.operators.graph import connected_components
 
 SKETCH_BITS = 18
-FRAGMENTS = 4
+FRAGMENTS = 5
 PIVOT_ROUNDS = 2
 
 
@@ -47,8 +47,8 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros(1 << SKETCH_BITS, np.int64)
     for batch in batches:
-        for text in batch["text"]:
-            np.add.at(counts, _slots(shingle_set(text)), 1)
+        sets = [_slots(shingle_set(text)) for text in batch["text"]]
+        counts += np.bincount(np.concatenate(sets), minlength=len(counts))
     used = np.flatnonzero(counts)
     yield pd.DataFrame({"slot": used, "n": counts[used]})
 
@@ -91,21 +91,33 @@ def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for node, text in zip(batch["node"], batch["text"]):
             shingles = shingle_set(text)
             for i, part in enumerate(np.split(shingles, np.searchsorted(shingles, cuts))):
-                if len(part):
+                if len(part) or i == 0:
                     rows.append((node, len(shingles), i, part.view(np.int64)))
         yield pd.DataFrame(rows, columns=["node", "size", "fragment", "shingles"])
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The `pairs` (a, b) whose shingle sets have a Jaccard similarity of 3/4 or more."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Common shingles of each pair (a, b) per fragment, and those left outside of it."""
     left = fragments.select(F.col("node").alias("a"), F.col("size").alias("size_a"), "fragment",
                             F.col("shingles").alias("in_a"))
     right = fragments.select(F.col("node").alias("b"), F.col("size").alias("size_b"), "fragment",
                              F.col("shingles").alias("in_b"))
-    common = (pairs.join(left, "a").join(right, ["b", "fragment"])
-              .select("a", "b", "size_a", "size_b",
-                      F.size(F.array_intersect("in_a", "in_b")).alias("shared")))
-    return (common.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+    return pairs.join(left, "a").join(right, ["b", "fragment"]).select(
+        "a", "b", "size_a", "size_b", F.size(F.array_intersect("in_a", "in_b")).alias("shared"),
+        F.least(F.col("size_a") - F.size("in_a"), F.col("size_b") - F.size("in_b")).alias("outside"))
+
+
+def _linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The `pairs` (a, b) whose shingle sets have a Jaccard similarity of 3/4 or more.
+
+    The first fragment alone rules out most pairs: even if all shingles outside of it were
+    common, the similarity would be too low. Only the others are counted in full.
+    """
+    possible = store(_overlaps(pairs, fragments.where("fragment = 0"))
+                     .where("175 * (shared + outside) >= 75 * (size_a + size_b)")
+                     .select("a", "b"), "possible-pairs")
+    return (_overlaps(possible, fragments).groupBy("a", "b", "size_a", "size_b")
+            .agg(F.sum("shared").alias("shared"))
             .where("100 * shared >= 75 * (size_a + size_b - shared)").select("a", "b"))
 
 
@@ -140,9 +152,10 @@ def link_components(texts: DataFrame) -> DataFrame:
         # The pivot of a shingle is one of its nodes, another one each round.
         weight = F.xxhash64("node", F.lit(round_number))
         pivots = _open_postings(postings, components).groupBy("token").agg(
-            F.min(F.struct(weight.alias("w"), "node", "component")).alias("pivot"))
+            F.min(F.struct(weight.alias("w"), "node", "component", "size")).alias("pivot"))
         proposals = (_open_postings(postings, components).join(pivots, "token")
-                     .where("component != pivot.component")
+                     .where("component != pivot.component and 4 * least(size, pivot.size) >= "
+                            "3 * greatest(size, pivot.size)")
                      .groupBy("node", F.col("pivot.node").alias("pivot")).count()
                      .groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")))
         found = store(_linked(proposals.withColumnRenamed("node", "a"), fragments), "links")
