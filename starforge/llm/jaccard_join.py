@@ -2,8 +2,9 @@
 
 All shingles of the corpus lie in one global order, from rare to frequent. Two sets with a
 similarity of 3/4 must share a shingle among the first quarter of each, so only these are
-matched. Candidate pairs are then counted fragment by fragment of the order, and the
-partial overlaps are summed per pair.
+matched. Parity sketches rule out most candidate pairs without losing a similar one. The
+others are counted fragment by fragment of the order, and the partial overlaps are summed per
+pair.
 
 Equal sets are joined into one node first. Within a group of near copies, each node is
 first compared with a few pivots; only pairs not yet connected that way are compared one by
@@ -24,6 +25,7 @@ from starforge.llm.common import (ROW, land, read_table, shingle_hashes, store,
 from starforge.operators.graph import connected_components
 
 SKETCH_BITS = 18
+PARITY_BITS = 1024
 FRAGMENTS = 5
 PIVOT_ROUNDS = 2
 
@@ -36,12 +38,22 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit per slot: whether an odd number of the shingles falls into it.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    slots = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=PARITY_BITS) & 1).view(np.int64)
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingle_set(text) for text in batch["text"]]
         yield pd.DataFrame({ROW: batch[ROW], "n_shingles": [len(s) for s in sets],
                             "set_key": [blake2b(s.tobytes(), digest_size=16).digest()
-                                        for s in sets]})
+                                        for s in sets],
+                            "parities": [_parities(s) for s in sets]})
 
 
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,19 +80,13 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
 def _leading_shingles(frequencies):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens, nodes, sizes = [], [], []
-            for node, text in zip(batch["node"], batch["text"]):
+            leading = []
+            for text in batch["text"]:
                 shingles = shingle_set(text)
                 size = len(shingles)
                 order = np.lexsort((shingles, frequencies.value[_slots(shingles)]))
-                first = shingles[order[:size - -(-3 * size // 4) + 1]]
-                tokens.append(first.view(np.int64))
-                nodes.append(np.full(len(first), node))
-                sizes.append(np.full(len(first), size, np.int32))
-            if tokens:
-                yield pd.DataFrame({"token": np.concatenate(tokens),
-                                    "node": np.concatenate(nodes),
-                                    "size": np.concatenate(sizes)})
+                leading.append(shingles[order[:size - -(-3 * size // 4) + 1]].view(np.int64))
+            yield pd.DataFrame({"node": batch[ROW], "tokens": leading})
     return run
 
 
@@ -96,28 +102,34 @@ def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["node", "size", "fragment", "shingles"])
 
 
-def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Common shingles of each pair (a, b) per fragment, and those left outside of it."""
-    left = fragments.select(F.col("node").alias("a"), F.col("size").alias("size_a"), "fragment",
-                            F.col("shingles").alias("in_a"))
-    right = fragments.select(F.col("node").alias("b"), F.col("size").alias("size_b"), "fragment",
-                             F.col("shingles").alias("in_b"))
-    return pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", "size_a", "size_b", F.size(F.array_intersect("in_a", "in_b")).alias("shared"),
-        F.least(F.col("size_a") - F.size("in_a"), F.col("size_b") - F.size("in_b")).alias("outside"))
+def _similar_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The `pairs` (a, b) whose sketches allow a Jaccard similarity of 3/4 or more.
 
-
-def _linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The `pairs` (a, b) whose shingle sets have a Jaccard similarity of 3/4 or more.
-
-    The first fragment alone rules out most pairs: even if all shingles outside of it were
-    common, the similarity would be too low. Only the others are counted in full.
+    At that similarity two sets differ in at most a seventh of their summed sizes.
     """
-    possible = store(_overlaps(pairs, fragments.where("fragment = 0"))
-                     .where("175 * (shared + outside) >= 75 * (size_a + size_b)")
-                     .select("a", "b"), "possible-pairs")
-    return (_overlaps(possible, fragments).groupBy("a", "b", "size_a", "size_b")
-            .agg(F.sum("shared").alias("shared"))
+    left, right = (
+        sketches.select(F.col("node").alias(end), F.col("n_shingles").alias(f"size_{end}"),
+                        F.col("parities").alias(f"in_{end}")) for end in "ab")
+    differing = F.aggregate(F.zip_with("in_a", "in_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    return (pairs.join(left, "a").join(right, "b")
+            .where(7 * differing <= F.col("size_a") + F.col("size_b")).select("a", "b"))
+
+
+def _linked(pairs: DataFrame, landed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The `pairs` (a, b) whose shingle sets have a Jaccard similarity of 3/4 or more."""
+    possible = store(_similar_sketches(pairs, sketches), "possible-pairs")
+    involved = store(possible.select(F.explode(F.array("a", "b")).alias(ROW)).distinct(),
+                     "involved")
+    fragments = store(landed.join(involved, ROW, "left_semi")
+                      .select(F.col(ROW).alias("node"), "text").mapInPandas(
+        _fragments, "node long, size int, fragment int, shingles array<long>"), "fragments")
+    left, right = (
+        fragments.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"),
+                         "fragment", F.col("shingles").alias(f"in_{end}")) for end in "ab")
+    return (possible.join(left, "a").join(right, ["b", "fragment"])
+            .groupBy("a", "b", "size_a", "size_b")
+            .agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("shared"))
             .where("100 * shared >= 75 * (size_a + size_b - shared)").select("a", "b"))
 
 
@@ -131,37 +143,40 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
                  .select("node", F.coalesce("component", "node").alias("component")), "components")
 
 
-def link_components(texts: DataFrame) -> DataFrame:
-    """node and component of all nodes with a near copy, for `texts` (node, text).
+def link_components(landed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """node and component of all nodes that may have a near copy.
 
-    Texts must differ in their shingle sets and hold at least one word.
+    `sketches` (node, n_shingles, parities) names one row of `landed` for each shingle set.
     """
-    spark = texts.sparkSession
-    frequencies = spark.sparkContext.broadcast(shingle_frequencies(texts))
-    same = Window.partitionBy("token")
-    postings = store(
-        texts.mapInPandas(_leading_shingles(frequencies), "token long, node long, size int")
-        .withColumn("first", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
-        .where("first < last").select("token", "node", "size"), "postings")
+    spark = landed.sparkSession
+    frequencies = spark.sparkContext.broadcast(shingle_frequencies(landed))
+    leading = (landed.select(ROW, "text")
+               .mapInPandas(_leading_shingles(frequencies), "node long, tokens array<long>")
+               .join(sketches.select("node", F.col("n_shingles").alias("size")), "node")
+               .select(F.explode("tokens").alias("token"), "node", "size"))
+    leading = store(leading, "leading")
+    shared = leading.groupBy("token").count().where("count > 1").select("token")
+    postings = store(leading.join(shared, "token", "left_semi"), "postings")
     nodes = store(postings.select("node").distinct(), "nodes")
-    fragments = store(texts.join(nodes, "node", "left_semi").mapInPandas(
-        _fragments, "node long, size int, fragment int, shingles array<long>"), "fragments")
     components = nodes.withColumn("component", F.col("node"))
     links = None
     for round_number in range(PIVOT_ROUNDS):
+        # Components only grow, so what is closed now need not be looked at again.
+        postings = store(_open_postings(postings, components), "open-postings")
         # The pivot of a shingle is one of its nodes, another one each round.
         weight = F.xxhash64("node", F.lit(round_number))
-        pivots = _open_postings(postings, components).groupBy("token").agg(
+        pivots = postings.groupBy("token").agg(
             F.min(F.struct(weight.alias("w"), "node", "component", "size")).alias("pivot"))
-        proposals = (_open_postings(postings, components).join(pivots, "token")
+        proposals = (postings.join(pivots, "token")
                      .where("component != pivot.component and 4 * least(size, pivot.size) >= "
                             "3 * greatest(size, pivot.size)")
                      .groupBy("node", F.col("pivot.node").alias("pivot")).count()
                      .groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")))
-        found = store(_linked(proposals.withColumnRenamed("node", "a"), fragments), "links")
+        found = store(_linked(proposals.withColumnRenamed("node", "a"), landed, sketches), "links")
         links = found if links is None else links.unionByName(found)
         components = _components(nodes, links)
-    rest = store(_linked(_unconnected_pairs(postings, components), fragments), "links")
+        postings = postings.drop("component")
+    rest = store(_linked(_unconnected_pairs(postings, components), landed, sketches), "links")
     if rest.isEmpty():
         return components
     return _components(nodes, links.unionByName(rest))
@@ -202,13 +217,14 @@ def find_near_copies(landed: DataFrame) -> DataFrame:
     kept, that with the smallest doc_id; rows without an id come last.
     """
     described = store(landed.select(ROW, "text").mapInPandas(
-        _describe, f"{ROW} long, n_shingles long, set_key binary"), "shingle-sets")
+        _describe, f"{ROW} long, n_shingles long, set_key binary, parities array<long>"),
+        "shingle-sets")
     equal = store(described.where("n_shingles > 0").groupBy("set_key")
                   .agg(F.min(ROW).alias("node")), "equal-sets")
-    texts = landed.join(equal.select(F.col("node").alias(ROW)), ROW, "left_semi").select(
-        F.col(ROW).alias("node"), "text")
-    components = link_components(texts)
-    labelled = (described.join(equal, "set_key", "left").drop("set_key")
+    sketches = store(described.select(F.col(ROW).alias("node"), "n_shingles", "parities")
+                     .join(equal.select("node"), "node"), "sketches")
+    components = link_components(landed, sketches)
+    labelled = (described.drop("parities").join(equal, "set_key", "left").drop("set_key")
                 .join(components, "node", "left")
                 .withColumn("component", F.when(F.col("n_shingles") == 0, F.col(ROW))
                             .otherwise(F.coalesce("component", "node")))
