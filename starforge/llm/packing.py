@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.common import read_table, store
+from starforge.llm.common import ROW, read_table, store
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -55,8 +55,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     row = (doc_id, piece, start, len(part), zlib.crc32(part.tobytes()))
-                    rows.append((*row, part.astype("int64")) if keep_ids else row)
-                if len(rows) >= 10_000:
+                    rows.append((*row, part.astype("int32")) if keep_ids else row)
+                if len(rows) >= (1_000 if keep_ids else 10_000):
                     yield frame(rows)
                     rows = []
             if rows:
@@ -67,7 +67,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
         out["doc_id"] = out["doc_id"].astype("Int64")
         return out
 
-    schema = PIECES + (", ids array<long>" if keep_ids else "")
+    schema = PIECES + (", ids array<int>" if keep_ids else "")
     names = [field.split()[0] for field in schema.split(", ")]
     # Ids travel as text so that a missing one does not turn its batch into floats.
     return (docs.select(F.col("doc_id").cast("string"), "text")
@@ -134,11 +134,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str,
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise `docs`, cut what is longer than a sequence and pack all pieces."""
-    return pack(store(cut_pieces(docs, tokenizer_path, capacity), "pieces"), capacity)
+    """Tokenise `docs`, cut what is longer than a sequence and pack all pieces.
+
+    Each piece comes with its token ids and its place in the sequences.
+    """
+    pieces = store(cut_pieces(docs, tokenizer_path, capacity, keep_ids=True)
+                   .withColumn(ROW, F.monotonically_increasing_id()), "pieces")
+    # Pieces are ranked without their ids, which join the places afterwards.
+    places = pack(pieces.drop("ids"), capacity)
+    return places.join(pieces.select(ROW, "ids"), ROW).drop(ROW)
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
+    """Places and checksums of all documents packed into sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, base_dir, "documents"), path)
+    return pack_documents(read_table(spark, base_dir, "documents"), path).drop("ids")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from hashlib import sha256
 
 import numpy as np
@@ -127,6 +128,16 @@ def test_packing_is_an_exact_round_trip(docs, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids(docs, rows):
+    path = tokenizer("word_bpe_49k.json")
+    packed = packing.pack_documents(docs, path).collect()
+    assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"]
+               and len(r["ids"]) == r["length"] for r in packed)
+    encode = packing.load_tokenizer(path).encode
+    assert sum(len(r["ids"]) for r in packed) == sum(
+        len(encode(t or "", add_special_tokens=False).ids) + 1 for _, t, *_ in rows)
+
+
 def test_plan_opens_as_many_sequences_as_best_fit_one_by_one():
     rng = random.Random(5)
     counts = {n: rng.randint(0, 20) for n in range(1, 101)}
