@@ -4,6 +4,9 @@ Each language has a context tree over bytes: how often a byte followed its one,
 predecessors. A byte not seen after a context escapes to the next shorter one. The trees are
 counted over all training texts and then frozen, so the code length of a text is an exact sum;
 the language that codes it shortest wins.
+
+The trees tell the most frequent bytes apart; all others are one symbol in them. Which of
+these bytes it was is coded after the byte before it, so rare scripts keep all their letters.
 """
 
 from __future__ import annotations
@@ -22,34 +25,38 @@ from starforge.session import ship_package
 
 ORDER = 3
 SYMBOLS = 40
+CONTEXTS = SYMBOLS ** (ORDER + 1)
+CODES = CONTEXTS + 256 * 256
 BLOCK = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def _symbols(text: str, table: np.ndarray) -> np.ndarray:
-    data = np.frombuffer((" " * ORDER + text.lower()).encode("utf-8", "replace"), np.uint8)
-    return table[data]
-
+def _codes(text: str, table: np.ndarray) -> np.ndarray:
+    """Each symbol with its ORDER predecessors as one number, then the pairs of bytes.
 
-def _contexts(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with its ORDER predecessors as one number."""
+    A pair is a byte without a symbol of its own and the byte before it.
+    """
+    data = np.frombuffer((" " * ORDER + text.lower()).encode("utf-8", "replace"), np.uint8)
+    symbols = table[data]
     count = len(symbols) - ORDER
-    codes = np.zeros(max(count, 0), np.int64)
+    codes = np.zeros(count, np.int64)
     for i in range(ORDER + 1):
         codes = codes * SYMBOLS + symbols[i:i + count]
-    return codes
+    shared = np.flatnonzero(symbols[ORDER:] == 0) + ORDER
+    pairs = data[shared - 1].astype(np.int64) * 256 + data[shared]
+    return np.concatenate([codes, CONTEXTS + pairs])
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
+def code_lengths(counts: np.ndarray, symbols: int = SYMBOLS, longest: int = ORDER) -> np.ndarray:
     """Bits of each symbol after each full context, for counts of all contexts of one language.
 
     A context with n occurrences and d different successors escapes with d / (n + d).
     """
-    probability = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS ** order, SYMBOLS).sum(axis=0).astype(np.float64)
+    probability = np.full(symbols, 1 / symbols)
+    for order in range(longest + 1):
+        seen = counts.reshape(-1, symbols ** order, symbols).sum(axis=0).astype(np.float64)
         total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        shorter = np.tile(probability.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1))
+        shorter = np.tile(probability.reshape(-1, symbols), (symbols if order else 1, 1))
         escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
         probability = seen / np.maximum(total + kinds, 1) + escape * shorter
     return -np.log2(probability).astype(np.float32).ravel()
@@ -67,7 +74,7 @@ class LanguageModel:
             return "und", 0.0
         total = np.zeros(len(self.languages))
         for start in range(0, len(text), BLOCK):
-            codes = _contexts(_symbols(text[start:start + BLOCK], self.table))
+            codes = _codes(text[start:start + BLOCK], self.table)
             total += self.bits[codes].sum(axis=0, dtype=np.float64)
         best = int(total.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(total[best] - total, -900)).sum())
@@ -102,8 +109,8 @@ def train(docs: DataFrame) -> LanguageModel:
         counts = {}
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
-                own = counts.setdefault(lang, np.zeros(SYMBOLS ** (ORDER + 1), np.int32))
-                codes, times = np.unique(_contexts(_symbols(text, table)), return_counts=True)
+                own = counts.setdefault(lang, np.zeros(CODES, np.int32))
+                codes, times = np.unique(_codes(text, table), return_counts=True)
                 own[codes] += times.astype(np.int32)
         for lang, own in counts.items():
             codes = np.flatnonzero(own)
@@ -112,12 +119,13 @@ def train(docs: DataFrame) -> LanguageModel:
     counted = (known.mapInPandas(count_contexts, "lang string, code long, n long")
                .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["lang"].unique())
-    bits = np.zeros((SYMBOLS ** (ORDER + 1), len(languages)), np.float32)
+    bits = np.zeros((CODES, len(languages)), np.float32)
     for column, lang in enumerate(languages):
         own = counted[counted["lang"] == lang]
-        counts = np.zeros(SYMBOLS ** (ORDER + 1), np.int64)
+        counts = np.zeros(CODES, np.int64)
         counts[own["code"].to_numpy(np.int64)] = own["n"].to_numpy(np.int64)
-        bits[:, column] = code_lengths(counts)
+        bits[:CONTEXTS, column] = code_lengths(counts[:CONTEXTS])
+        bits[CONTEXTS:, column] = code_lengths(counts[CONTEXTS:], 256, 1)
     return LanguageModel(languages, table, bits)
 
 

@@ -251,6 +251,19 @@ def test_held_out_accuracy_of_languages(spark, empty):
     assert language_id.identify(empty, language_id.train(empty)).count() == 0
 
 
+def test_rare_scripts_are_told_apart(spark):
+    # Invented word lists; the Latin texts use more different bytes than there are symbols.
+    rng = random.Random(9)
+    latin = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789.,;:!?()-+*/=", k=6))
+             for _ in range(500)]
+    spoken = {"en": latin, "ru": "это был новый дом мы жили там ещё вчера".split(),
+              "uk": "це був новий дім ми жили там ще вчора її є".split()}
+    docs = [(" ".join(rng.choices(words, k=300 if lang == "en" else 12)), lang)
+            for _ in range(60) for lang, words in spoken.items()]
+    model = language_id.train(spark.createDataFrame(docs[:90], "text string, lang string"))
+    assert all(model.predict(text)[0] == lang for text, lang in docs[90:])
+
+
 def test_held_out_accuracy_of_toxicity(spark, empty):
     rng, words = random.Random(7), vocabulary(300, 8)
     docs, labels = [], []
