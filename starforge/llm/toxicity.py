@@ -4,7 +4,8 @@ Words are hashed into an embedding table. Filters over one, two and three neighb
 slide over the whole text, the strongest response of each is kept, and a logistic layer
 turns these into a score. Embeddings start from how much oftener a word occurs in toxic
 than in clean training texts. Languages get their own decision threshold; the language of a
-text is judged by its words, and every score is shifted so that 0.5 is the threshold.
+text is judged by its words, and every score is shifted so that 0.5 is the threshold. The
+classifier learns from a bounded sample, the thresholds from all labelled texts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ WIDTHS = (1, 2, 3)
 SAMPLE_PER_CLASS = 3000
 MIN_TEXTS = 4
 EPOCHS = 8
+LANGUAGE_TEXTS = 20
 _LETTERS_ONLY = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
 
@@ -99,16 +101,17 @@ def _word_languages(texts: list[np.ndarray], langs: list) -> np.ndarray:
     return table.astype(np.float32)
 
 
-def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut between two neighbouring logits that leaves the fewest errors."""
-    order = np.argsort(logits)
-    logits, toxic = logits[order], toxic[order]
+def _best_threshold(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The cut between two neighbouring logits that leaves the fewest errors.
+
+    `logits` are distinct and rise; `toxic` and `clean` count the texts at each.
+    """
     errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate(
-        [[(1 - toxic).sum()], (1 - toxic).sum() - np.cumsum(1 - toxic)])
+        [[clean.sum()], clean.sum() - np.cumsum(clean)])
     edges = np.concatenate([[logits[0] - 2], logits, [logits[-1] + 2]])
-    middles = (edges[:-1] + edges[1:]) / 2
-    cuts = np.flatnonzero((errors == errors.min()) & (np.diff(edges) > 0))
-    return float(middles[cuts[np.argmax(np.diff(edges)[cuts])]]) if len(cuts) else 0.0
+    cuts = np.flatnonzero(errors == errors.min())
+    widest = cuts[np.argmax(np.diff(edges)[cuts])]
+    return float((edges[widest] + edges[widest + 1]) / 2)
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, langs: list, seed: int = 7) -> ToxicityModel:
@@ -152,17 +155,46 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, langs: list, seed: int = 7)
     model = ToxicityModel(embedding, kernels, biases, output.ravel(), constant,
                           _word_languages(texts, langs), np.zeros(0))
     model.prepare()
-    logits = np.array([model.logit(t) for t in texts])
-    spoken = np.array([model.language(t) for t in texts])
-    common = _best_threshold(logits, toxic)
-    model.thresholds = np.full(model.languages.shape[1], common)
-    for language in range(len(model.thresholds)):
-        own = spoken == language
-        if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= 20:
-            model.thresholds[language] = _best_threshold(logits[own], toxic[own])
     return model
 
 
+def set_thresholds(model: ToxicityModel, counts: pd.DataFrame) -> None:
+    """Choose the thresholds from `counts`: language, logit, toxic and clean texts."""
+    def best(rows: pd.DataFrame) -> float:
+        sums = rows.groupby("logit")[["toxic", "clean"]].sum().sort_index()
+        return _best_threshold(sums.index.to_numpy(), sums["toxic"].to_numpy(),
+                               sums["clean"].to_numpy())
+
+    model.thresholds = np.full(model.languages.shape[1], best(counts))
+    for language, own in counts.groupby("language"):
+        if min(own["toxic"].sum(), own["clean"].sum()) >= LANGUAGE_TEXTS:
+            model.thresholds[language] = best(own)
+
+
+def count_scores(docs: DataFrame, marked: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+    """Toxic and clean texts of `marked` (doc_id, toxic) per language and hundredth of a logit.
+
+    What reaches the driver is bounded by the number of languages. Texts are scored before the
+    join, so that only numbers are moved.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            buckets = [word_buckets(t) for t in texts]
+            yield pd.DataFrame({
+                "language": [shared.value.language(b) for b in buckets],
+                "logit": [round(min(max(shared.value.logit(b), -30), 30), 2) for b in buckets]})
+
+    udf = F.pandas_udf(judge, "language int, logit double")
+    return (docs.where(~held_out(F.col("doc_id"))).select("doc_id", udf("text").alias("found"))
+            .join(marked, "doc_id").groupBy("found.language", "found.logit")
+            .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+            .toPandas())
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -172,7 +204,7 @@ def train(docs: DataFrame, labels: DataFrame,
           sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel | None:
     """Fit a model on at most `sample_per_class` toxic and as many clean labelled texts.
 
-    Held-out documents are never used. None if either class is missing.
+    Its thresholds come from all labelled texts in their natural ratio. Held-out documents are never used. None if either class is missing.
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
@@ -185,8 +217,10 @@ def train(docs: DataFrame, labels: DataFrame,
     toxic = sample["toxic"].to_numpy(np.int64)
     if len(set(toxic)) < 2:
         return None
-    return fit([word_buckets(t) for t in sample["text"]], toxic,
-               [lang if isinstance(lang, str) else None for lang in sample["lang"]])
+    model = fit([word_buckets(t) for t in sample["text"]], toxic,
+                [lang if isinstance(lang, str) else None for lang in sample["lang"]])
+    set_thresholds(model, count_scores(docs, marked, model))
+    return model
 
 
 def toxicity(model: ToxicityModel | None, spark: SparkSession):

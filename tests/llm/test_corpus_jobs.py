@@ -279,3 +279,20 @@ def test_held_out_accuracy_of_toxicity(spark, empty):
     wrong = sum((n in kept) == (n % 4 == 0) for n in range(400))
     assert wrong <= 8 and 999 in kept
     assert toxicity.drop_toxic(empty, labels).count() == 0
+
+
+def test_thresholds_use_all_labelled_texts(spark):
+    # "mixed" stands in all toxic texts and in a sixth of the many clean ones.
+    rng, words = random.Random(11), vocabulary(300, 12)
+    docs, labels = [], []
+    for n in range(1500):
+        toxic = int(n % 15 == 0)
+        text = rng.choices(words, k=20) + ["mixed"] * (toxic or n % 6 == 1)
+        docs.append((n, " ".join(text), "aa"))
+        labels.append((n, toxic))
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, sample_per_class=40)
+    learnable = docs.join(labels, "doc_id").where(~toxicity.held_out(docs["doc_id"])).collect()
+    wrong = sum((model.score(r["text"]) >= 0.5) != r["toxic"] for r in learnable)
+    assert wrong <= sum(r["toxic"] for r in learnable)
