@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 
 from starforge.llm.common import ROW, read_table, store
 
+# Countries by the length of their account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# A number ends at its country's length, whatever follows it.
+IBAN = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, codes in IBAN_COUNTRIES.items()) + ")")
+
 # Kind: pattern, score without context, context words. The first four are the base kinds.
 # Look-behinds and possessive repeats match the same spans as the plain patterns, but keep
 # long runs of letters or digits from being tried again at every place.
@@ -21,8 +35,7 @@ KINDS = {
     "ip": (r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.7, "ip|address|host|server"),
     "card": (r"[0-9](?:[\x20-]?[0-9])++", 0.8, "card|visa|credit|payment"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax"),
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.9,
-             "iban|account|bank"),
+    "iban": (IBAN, 0.9, "iban|account|bank"),
     "ssn": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, "ssn|social|security"),
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]

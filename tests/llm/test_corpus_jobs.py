@@ -211,6 +211,23 @@ def test_personal_data(spark):
     assert all(texts[d][slice(*place)] == match for (d, _, match), place in found.items())
 
 
+def personal_spans(spark, texts):
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    proposals = personal_data.propose(docs)
+    return {(r["doc_id"], r["kind"], r["match"]) for r in
+            personal_data.confirmed_spans(proposals).join(proposals, ROW).collect()}
+
+
+def test_account_numbers_end_at_their_length(spark):
+    # Published sample numbers, not real accounts.
+    found = personal_spans(spark, ["IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF",
+                                   "GB82 WEST 1234 5698 7654 32 2024", "DE89370400440532013000EUR",
+                                   "DE88 3704 0044 0532 0130 00"])
+    assert {f for f in found if f[1] == "iban"} == {
+        (0, "iban", "DE89 3704 0044 0532 0130 00"), (1, "iban", "GB82 WEST 1234 5698 7654 32"),
+        (2, "iban", "DE89370400440532013000")}
+
+
 def test_licenses(spark):
     filler = " ".join(vocabulary(50, 2))
     docs = spark.createDataFrame(
