@@ -1,8 +1,8 @@
 """Personal data in texts, found with Spark's own functions.
 
 Regular expressions propose spans and checks confirm them: Luhn for card numbers, mod-97 for
-bank accounts (IBAN), value ranges for the rest. Words shortly before a span raise its score;
-numbers in the form of a social security number count only with such a word.
+bank accounts (IBAN), value ranges for the rest. Words near a span, or near the list it stands
+in, raise its score; numbers in the form of a social security number count only with such a word.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
+# A match has two characters at least, so its context reaches over this many others at most.
+CONTEXT_MATCHES = CONTEXT_CHARS // 2
 
 
 def _digits(match: Column) -> Column:
@@ -77,15 +79,41 @@ def _confirmed(kind: Column, match: Column) -> Column:
 
 
 def _proposals(text: Column, kind: str) -> Column:
-    """Matches of one kind in order, each with the length and the end of the text before it."""
-    pattern = F.lit(KINDS[kind][0])
-    return F.transform(
-        F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                     F.split(text, KINDS[kind][0], -1).alias("gap")),
-        lambda pair: F.struct(F.lit(kind).alias("kind"), pair["match"].alias("match"),
-                              F.length(pair["gap"]).cast("long").alias("gap"),
-                              F.lower(F.substring(pair["gap"], -CONTEXT_CHARS, CONTEXT_CHARS))
-                              .alias("before")))
+    """Matches of one kind in order, each with the length of the text since the last one.
+
+    `near` tells whether a context word stands within CONTEXT_CHARS before or after the match,
+    `apart` whether the match starts a new list: words or a long space part it from the last.
+    """
+    pattern, _, context = KINDS[kind]
+
+    def left(value: Column) -> Column:
+        return F.substring(value, 1, CONTEXT_CHARS)
+
+    def right(value: Column) -> Column:
+        return F.substring(value, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+    def spans(parts: Column) -> Column:
+        def span(part: Column, i: Column) -> Column:
+            earlier = F.least(i, F.lit(CONTEXT_MATCHES))
+            before = F.array_join(F.transform(
+                F.slice(parts, i - earlier + 1, earlier),
+                lambda p: F.concat(right(p["gap"]), p["match"])), "")
+            after = F.array_join(F.transform(
+                F.slice(parts, i + 2, CONTEXT_MATCHES + 1),
+                lambda p: F.concat(left(p["gap"]), F.coalesce(p["match"], F.lit("")))), "")
+            around = F.concat(right(F.concat(before, right(part["gap"]))), F.lit(" "), left(after))
+            return F.struct(
+                F.lit(kind).alias("kind"), part["match"].alias("match"),
+                F.length(part["gap"]).cast("long").alias("gap"),
+                F.lower(around).rlike(rf"\b(?:{context})").alias("near"),
+                ((F.length(part["gap"]) > CONTEXT_CHARS) | part["gap"].rlike(r"\p{L}"))
+                .alias("apart"))
+        return F.transform(parts, span)
+
+    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+                         F.split(text, pattern, -1).alias("gap"))
+    # The outer array binds the parts, so that the text is searched once and not for every match.
+    return F.transform(F.array(parts), spans)[0]
 
 
 def propose(docs: DataFrame) -> DataFrame:
@@ -103,15 +131,16 @@ def confirmed_spans(proposals: DataFrame) -> DataFrame:
             .select(ROW, F.posexplode("list").alias("place", "span"))
             .select(ROW, "place", "span.*").where("match is not null"))
     so_far = Window.partitionBy(ROW, "kind").orderBy("place")
-    words, scores = F.lit(None), F.lit(None)
-    for kind, (_, score, context) in KINDS.items():
-        words = F.when(F.col("kind") == kind, F.col("before").rlike(rf"\b(?:{context})")).otherwise(
-            words)
+    one_list = Window.partitionBy(ROW, "kind", "list")
+    scores = F.lit(None)
+    for kind, (_, score, _) in KINDS.items():
         scores = F.when(F.col("kind") == kind, F.lit(score)).otherwise(scores)
     return (each.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
             .withColumn("start", F.col("end") - F.length("match"))
+            .withColumn("list", F.sum(F.col("apart").cast("int")).over(so_far))
+            .withColumn("near", F.max("near").over(one_list))
             .where(_confirmed(F.col("kind"), F.col("match")))
-            .withColumn("score", F.least(F.lit(1.0), scores + F.when(words, CONTEXT_BONUS)
+            .withColumn("score", F.least(F.lit(1.0), scores + F.when(F.col("near"), CONTEXT_BONUS)
                                          .otherwise(0.0)))
             .where(F.col("score") >= MIN_SCORE)
             .select(ROW, "kind", "start", "end", "match", "score"))

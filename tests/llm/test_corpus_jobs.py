@@ -228,6 +228,16 @@ def test_account_numbers_end_at_their_length(spark):
         (2, "iban", "DE89370400440532013000")}
 
 
+def test_context_words_reach_lists_and_stand_on_both_sides(spark):
+    numbers = [f"{n}-05-1120" for n in range(100, 130)]
+    found = personal_spans(spark, ["SSN: 078-05-1120, 219-09-9999", "078-05-1120 (SSN)",
+                                   "SSN: " + ", ".join(numbers), "order 078-05-1120, 219-09-9999",
+                                   "SSN 078-05-1120 and 219-09-9999"])
+    assert {(d, match) for d, kind, match in found if kind == "ssn"} == {
+        (0, "078-05-1120"), (0, "219-09-9999"), (1, "078-05-1120"), *((2, n) for n in numbers),
+        (4, "078-05-1120"), (4, "219-09-9999")}
+
+
 def test_licenses(spark):
     filler = " ".join(vocabulary(50, 2))
     docs = spark.createDataFrame(
