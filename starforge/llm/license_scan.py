@@ -2,14 +2,16 @@
 
 Texts are cut into overlapping windows of words. MinHash bands of a window retrieve the
 templates that share a value with it, and the share of a template's word shingles found in
-the window decides. A template lies whole in at least one window. The windows have eight
-shingles, so even a template of a single shingle has a similarity of 1/8 with its window and
-is missed by all 64 bands with a probability of 0.02%.
+the window decides. Templates of similar length form a class with windows long enough to hold
+each of them whole and with so many bands that a match is missed once in a million.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.common import ROW, SHINGLE_WORDS, read_table, store
@@ -24,12 +26,8 @@ TEMPLATES = {
     "BSD-3-Clause": "Released under the BSD 3-Clause License.",
     "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-# Every shingle set that covers 3/4 of a template holds this part of a word.
-ANCHOR = "licen"
-WINDOW_WORDS = 12
-STEP_WORDS = 2
-BANDS = 64
 CONTAINMENT = 0.75
+MISSED = 1e-6
 
 
 def words(text: Column) -> Column:
@@ -38,44 +36,124 @@ def words(text: Column) -> Column:
                                 F.lit(0))
 
 
-def shingles(tokens: Column) -> Column:
-    """Distinct runs of five words; fewer words are one shingle."""
-    last = F.greatest(F.size(tokens) - SHINGLE_WORDS + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(
-        F.slice(tokens, i, SHINGLE_WORDS), " ")))
+def shingles(tokens: Column, size: int) -> Column:
+    """Hashes of the distinct runs of `size` words; fewer words are one shingle."""
+    last = F.greatest(F.size(tokens) - size + 1, F.lit(1))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(
+        F.slice(tokens, i, size))))
 
 
-def bands(parts: Column) -> Column:
+def bands(parts: Column, count: Column) -> Column:
     """One MinHash value per band, tagged with the number of the band."""
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.xxhash64(
+    return F.transform(F.sequence(F.lit(1), count), lambda band: F.xxhash64(
         band, F.array_min(F.transform(parts, lambda part: F.xxhash64(part, band)))))
 
 
+@dataclass
+class LengthClass:
+    """Templates of similar length: shingle size, longest template and words to look for."""
+
+    size: int
+    longest: int
+    bands: int = 1
+    anchors: set[str] = field(default_factory=set)
+    members: list[tuple[int, str, list[str], set]] = field(default_factory=list)
+
+    @property
+    def window(self) -> int:
+        return self.longest + max(1, self.longest // 2)
+
+    @property
+    def step(self) -> int:
+        return max(1, self.longest // 4)
+
+    def add(self, license: str, tokens: list[str]) -> None:
+        """Add a template, the anchors that none of its matches lacks, and its bands."""
+        runs = {tuple(tokens[i:i + self.size]) for i in range(len(tokens) - self.size + 1)}
+        needed = math.ceil(CONTAINMENT * len(runs))
+        # A match lacks `spare` shingles at most, so one more than these must hold an anchor.
+        spare = len(runs) - needed
+        left = {run for run in runs if not self.anchors.intersection(run)}
+        for word in sorted(set(tokens), key=lambda w: (-len(w), w)):
+            if len(runs) - len(left) > spare:
+                break
+            self.anchors.add(word)
+            left = {run for run in left if word not in run}
+        alike = needed / (self.window - self.size + 1 + spare)
+        if alike < 1:
+            self.bands = max(self.bands, math.ceil(math.log(MISSED) / math.log(1 - alike)))
+        # Templates that share half of their shingles are rivals for the same words.
+        rivals = {family for family, _, _, other in self.members
+                  if 2 * len(runs & other) >= min(len(runs), len(other))}
+        family = min(rivals, default=len(self.members))
+        self.members = [(family if f in rivals else f, *rest) for f, *rest in self.members]
+        self.members.append((family, license, tokens, runs))
+
+
+def length_classes(templates: list[tuple[str, list[str]]]) -> list[LengthClass]:
+    """Templates (license, words) by length, doubling from class to class."""
+    classes = {}
+    for license, tokens in templates:
+        if tokens:
+            size = min(SHINGLE_WORDS, len(tokens))
+            longest = size if len(tokens) < SHINGLE_WORDS else max(
+                8, 1 << (len(tokens) - 1).bit_length())
+            classes.setdefault((size, longest), LengthClass(size, longest)).add(license, tokens)
+    return list(classes.values())
+
+
+def _windows(tokens: Column, number: int, group: LengthClass) -> Column:
+    """Windows of one class that hold an anchor, with their shingles."""
+    anchors = F.array(*[F.lit(word) for word in sorted(group.anchors)])
+    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(group.step))
+    parts = F.filter(
+        F.transform(starts, lambda i: F.struct(
+            i.alias("first_word"), F.slice(tokens, i, group.window).alias("part"))),
+        lambda w: F.arrays_overlap(w["part"], anchors))
+    return F.when(F.arrays_overlap(tokens, anchors), F.transform(parts, lambda w: F.struct(
+        F.lit(number).alias("class"), w["first_word"].alias("first_word"),
+        shingles(w["part"], group.size).alias("held")))).otherwise(F.array())
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """doc_id, license, first_word and containment of each license named in a row of `docs`.
 
-    Null and empty texts name none. Repeated rows are reported each. Every part of a template
-    that covers 3/4 of it must hold the letters of ANCHOR.
+    Null and empty texts name none. Repeated rows are reported each. Of rival templates that
+    match the same place, such as two versions of a license, the best one counts.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list((templates or TEMPLATES).items()),
-                                  "license string, notice string")
-    known = known.select("license", shingles(words(F.col("notice"))).alias("wanted"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(STEP_WORDS))
+    wordings = list((templates or TEMPLATES).items())
+    known = spark.createDataFrame(wordings, "license string, notice string")
+    groups = length_classes([(r["license"], r["tokens"]) for r in known.select(
+        "license", words(F.col("notice")).alias("tokens")).collect()])
     windows = store(
-        docs.where(F.lower("text").contains(ANCHOR))
-        .select("doc_id", F.monotonically_increasing_id().alias(ROW),
-                words(F.col("text")).alias("tokens"))
-        .select("doc_id", ROW, F.explode(F.transform(starts, lambda i: F.struct(
-            i.alias("first_word"), F.slice("tokens", i, WINDOW_WORDS).alias("part")))).alias("w"))
-        .where(F.exists("w.part", lambda word: word.contains(ANCHOR)))
-        .select("doc_id", ROW, "w.first_word", shingles(F.col("w.part")).alias("held")), "windows")
-    index = known.select("license", "wanted", F.explode(bands(F.col("wanted"))).alias("band"))
+        docs.select("doc_id", F.monotonically_increasing_id().alias(ROW),
+                    words(F.col("text")).alias("tokens"))
+        .select("doc_id", ROW, F.explode_outer(F.concat(*[
+            _windows(F.col("tokens"), n, group) for n, group in enumerate(groups)])).alias("w"))
+        .where("w is not null").select("doc_id", ROW, "w.*"), "windows")
+    wanted = [spark.createDataFrame(
+        [(n, f, license, tokens) for f, license, tokens, _ in group.members],
+        "class int, family int, license string, tokens array<string>").select(
+            "class", "family", "license", shingles(F.col("tokens"), group.size).alias("wanted"))
+        for n, group in enumerate(groups)]
+    index = wanted[0]
+    for more in wanted[1:]:
+        index = index.unionByName(more)
+    counts = F.array(*[F.lit(group.bands) for group in groups])[F.col("class")]
+    lengths = F.array(*[F.lit(float(group.window)) for group in groups])[F.col("class")]
+    index = index.withColumn("band", F.explode(bands(F.col("wanted"), counts)))
     share = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
-    # The index has 64 rows per template.
-    return (windows.withColumn("band", F.explode(bands(F.col("held"))))
-            .join(F.broadcast(index), "band").withColumn("containment", share)
+    nearby = (Window.partitionBy(ROW, "class", "family").orderBy("place").rangeBetween(-1, 1))
+    # The index has about a hundred rows per template.
+    return (windows.withColumn("band", F.explode(bands(F.col("held"), counts)))
+            .join(F.broadcast(index), ["class", "band"])
+            .select("doc_id", ROW, "class", "family", "license", "first_word",
+                    share.alias("containment"))
             .where(F.col("containment") >= CONTAINMENT)
+            .withColumn("place", F.col("first_word") / lengths)
+            .withColumn("best", F.max("containment").over(nearby))
+            .where(F.col("containment") == F.col("best"))
             .groupBy(ROW, "doc_id", "license")
             .agg(F.max(F.struct("containment", (-F.col("first_word")).alias("place"))).alias("best"))
             .select("doc_id", "license", (-F.col("best.place") - 1).alias("first_word"),

@@ -248,6 +248,12 @@ def test_licenses(spark):
     assert found == set(enumerate(license_scan.TEMPLATES))
 
 
+def test_long_templates_of_the_caller(spark):
+    text = " ".join(vocabulary(60, 13))
+    docs = spark.createDataFrame([(1, f"before {text} after")], "doc_id long, text string")
+    assert license_scan.find_licenses(docs, {"own": text}).count() == 1
+
+
 def test_benchmark_items(spark):
     words = vocabulary(3000, 4)
     items = [" ".join(words[n * 40:n * 40 + 15 + n]) for n in range(30)]
