@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,50 @@ TEMPLATES = {
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "BSD-3-Clause": "Released under the BSD 3-Clause License.",
     "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0.",
+    "GPL-2.0": "licensed under the GNU General Public License, version 2.",
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3.",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+    "ISC": "Released under the ISC License.",
+    "Unlicense": "Released under the Unlicense.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC0-1.0": "Released under CC0 1.0.",
+    "All-rights-reserved": "All rights reserved.",
 }
+GNU_HEADER = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU {1} as published by the Free Software Foundation, either version {2} of the License, or "
+    "(at your option) any later version. This {0} is distributed in the hope that it will be "
+    "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or "
+    "FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details.")
+# Other wordings and the headers of source files.
+HEADERS = [
+    ("MIT", "Licensed under the MIT License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0",
+     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0",
+     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("GPL-2.0", GNU_HEADER.format("program", "General Public License", "2")),
+    ("GPL-3.0", GNU_HEADER.format("program", "General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("program", "Affero General Public License", "3")),
+]
 CONTAINMENT = 0.75
 MISSED = 1e-6
 
 
+def all_templates() -> list[tuple[str, str]]:
+    """License and wording of all notices, headers and full texts."""
+    texts = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    return [*TEMPLATES.items(), *HEADERS, *((t.stem, t.read_text("utf-8")) for t in texts)]
+
+
 def words(text: Column) -> Column:
     """Lower-case words and numbers of a text."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"),
@@ -122,7 +162,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     match the same place, such as two versions of a license, the best one counts.
     """
     spark = docs.sparkSession
-    wordings = list((templates or TEMPLATES).items())
+    wordings = list(templates.items()) if templates else all_templates()
     known = spark.createDataFrame(wordings, "license string, notice string")
     groups = length_classes([(r["license"], r["tokens"]) for r in known.select(
         "license", words(F.col("notice")).alias("tokens")).collect()])

@@ -248,6 +248,17 @@ def test_licenses(spark):
     assert found == set(enumerate(license_scan.TEMPLATES))
 
 
+def test_full_license_texts_and_headers(spark):
+    filler = " ".join(vocabulary(50, 2))
+    known = license_scan.all_templates()
+    docs = spark.createDataFrame([(n, f"{filler} {text} {filler}") for n, (_, text) in
+                                  enumerate(known)], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in license_scan.find_licenses(docs).collect()}
+    assert {(n, name) for n, (name, _) in enumerate(known)} <= found
+    short = len(license_scan.TEMPLATES) + len(license_scan.HEADERS)
+    assert {f for f in found if f[0] < short} == {(n, known[n][0]) for n in range(short)}
+
+
 def test_long_templates_of_the_caller(spark):
     text = " ".join(vocabulary(60, 13))
     docs = spark.createDataFrame([(1, f"before {text} after")], "doc_id long, text string")
