@@ -14,13 +14,13 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.bpe import word_encoder
 from starforge.llm.common import ROW, read_table, store
 
 SEQUENCE_TOKENS = 2048
@@ -29,14 +29,6 @@ PLAN = "length long, first long, last long, sequence long, offset long"
 RANK_ROWS = 500_000
 
 
-@lru_cache(maxsize=4)
-def load_tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
                end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """Token pieces of each document: its ids and `end_id`, cut every `capacity` ids.
@@ -45,13 +37,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     are returned too.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
+        end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 doc_id = None if doc_id is None else int(doc_id)
-                ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-                ids = np.array([*ids, end_id], "<u4")
+                ids = np.frombuffer(encoder.encode(text) + end, "<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     row = (doc_id, piece, start, len(part), zlib.crc32(part.tobytes()))

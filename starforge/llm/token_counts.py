@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.bpe import byte_level_encoder
 from starforge.llm.common import new_folder, read_table, store
-from starforge.llm.packing import load_tokenizer
 from starforge.sources.sinks import path_exists
 
 CACHE = "digest binary, version string, n_tokens long"
@@ -28,8 +28,10 @@ def tokenizer_version(path: str) -> str:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
-    """doc_id, n_bytes and n_tokens of every row of `docs`; a null text is empty.
+    """doc_id, n_bytes and n_tokens of every row of `docs`.
 
+    A null text is empty: no bytes and no tokens. Repeated rows each keep their count, and long
+    texts are counted whole. `tokenizer_path` names a byte-level vocabulary.
     The tokenizer sees exactly the stored text, so the digest is taken of its UTF-8 bytes.
     """
     spark = docs.sparkSession
@@ -47,13 +49,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     misses = store(distinct.select("place"), "misses")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        encoder = byte_level_encoder(tokenizer_path)
         for batch in batches:
             yield pd.DataFrame({
                 "digest": [sha256(t.encode()).digest() for t in batch["text"]],
                 "version": version,
-                "n_tokens": [len(tokenizer.encode(t, add_special_tokens=False).ids)
-                             for t in batch["text"]]})
+                "n_tokens": [len(encoder.encode(t)) // 4 for t in batch["text"]]})
 
     (texts.join(misses, "place", "left_semi").select("text").mapInPandas(encode, CACHE)
      .dropDuplicates(["digest"]).write.mode("append").parquet(cache_path))

@@ -13,8 +13,8 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from starforge.llm import (decontamination, exact_dedup, jaccard_join, language_id, license_scan,
-                           line_dedup, packing, personal_data, token_counts, toxicity)
+from starforge.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id,
+                           license_scan, line_dedup, packing, personal_data, token_counts, toxicity)
 from starforge.llm.common import ROW, land, new_folder
 
 DOCS = "doc_id long, text string, lang string, digest string, node int"
@@ -111,7 +111,7 @@ def test_packing_is_an_exact_round_trip(docs, rows, empty):
     for piece in sorted(pieces, key=lambda p: (p["doc_id"] is None, p["doc_id"] or 0, p["piece"])):
         if piece["doc_id"] not in (None, 35):
             ids.setdefault(piece["doc_id"], []).extend(piece["ids"])
-    encode = packing.load_tokenizer(path).encode
+    encode = bpe.load_tokenizer(path).encode
     assert ids == {d: [*encode(t or "", add_special_tokens=False).ids, 0]
                    for d, t, *_ in rows if d not in (None, 35)}
     packed = packing.pack_documents(docs, path).collect()
@@ -133,7 +133,7 @@ def test_packed_sequences_hold_the_token_ids(docs, rows):
     packed = packing.pack_documents(docs, path).collect()
     assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"]
                and len(r["ids"]) == r["length"] for r in packed)
-    encode = packing.load_tokenizer(path).encode
+    encode = bpe.load_tokenizer(path).encode
     assert sum(len(r["ids"]) for r in packed) == sum(
         len(encode(t or "", add_special_tokens=False).ids) + 1 for _, t, *_ in rows)
 
@@ -159,7 +159,7 @@ def test_plan_opens_as_many_sequences_as_best_fit_one_by_one():
 
 def test_token_counts_use_the_cache(spark, docs, rows, empty):
     path, cache = tokenizer("byte_bpe_50k.json"), new_folder(spark, "cache")
-    encode = packing.load_tokenizer(path).encode
+    encode = bpe.load_tokenizer(path).encode
     expected = sorted((len((t or "").encode()), len(encode(t or "", add_special_tokens=False).ids))
                       for _, t, *_ in rows)
     for _ in range(2):
