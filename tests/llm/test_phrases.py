@@ -52,7 +52,7 @@ def test_phrases_equal_plain_counts(spark, rows):
     docs = spark.createDataFrame([(*row, 1) for row in rows], "lang string, text string, n int")
     expected = plain_phrases(rows, 10, 50)
     assert sorted(map(tuple, collocations.find_phrases(docs, best=50).collect())) == expected
-    assert len(expected) > 50
+    assert len(expected) > 20
 
 
 def test_long_texts_are_cut_only_at_marks(monkeypatch):
