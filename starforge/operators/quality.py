@@ -31,25 +31,30 @@ def primary_key_report(df: DataFrame, table: str, key: list[str]) -> DataFrame:
                           "row_count", "duplicate_keys", "null_key_rows")
 
 
-def foreign_key_report(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
-                       relation: str) -> DataFrame:
-    """One row: relation, child_rows, null_rows, orphan_rows.
+def foreign_keys_report(child: DataFrame, references: list[tuple[str, DataFrame, str, str]]
+                        ) -> DataFrame:
+    """One row per reference: relation, child_rows, null_rows, orphan_rows.
 
-    The child column is first reduced to (value, count), then anti-joined to the distinct
-    parent values, so the join sees each referenced value once.
+    `references` lists (child column, parent, parent column, relation), all of whole-number
+    ids. The child is read once: its values are counted per reference, then meet the parents'.
     """
-    counts = child.groupBy(F.col(child_col).alias("__v")).agg(F.count(F.lit(1)).alias("n"))
-    parents = (parent.select(F.col(parent_col).alias("__v")).where(F.col("__v").isNotNull())
-               .distinct().withColumn("__hit", F.lit(True)))
-    marked = counts.join(parents, "__v", "left")
-    orphan = F.col("__v").isNotNull() & F.col("__hit").isNull()
-    return marked.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum(F.when(F.col("__v").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("null_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("orphan_rows"),
-    ).select(F.lit(relation).alias("relation"), "child_rows", "null_rows", "orphan_rows")
+    values = F.array(*[F.struct(F.lit(n).alias("__ref"), F.col(column).cast("long").alias("__v"))
+                       for n, (column, *_) in enumerate(references)])
+    counts = (child.select(F.inline(values)).groupBy("__ref", "__v")
+              .agg(F.count(F.lit(1)).alias("n")))
+    parents = union_all([parent.select(F.lit(n).alias("__ref"), F.col(column).cast("long").alias("__v"))
+                         for n, (_, parent, column, _) in enumerate(references)])
+    marked = counts.join(parents.distinct().withColumn("__hit", F.lit(True)), ["__ref", "__v"], "left")
+    missing = F.col("__v").isNull()
+    sums = marked.groupBy("__ref").agg(
+        F.sum("n").alias("child_rows"), F.sum(F.when(missing, F.col("n"))).alias("null_rows"),
+        F.sum(F.when(~missing & F.col("__hit").isNull(), F.col("n"))).alias("orphan_rows"))
+    # An empty child still has a row for each of its references.
+    listed = child.sparkSession.createDataFrame(
+        [(n, relation) for n, (*_, relation) in enumerate(references)], "__ref int, relation string")
+    return listed.join(F.broadcast(sums), "__ref", "left").select("relation", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+        for c in ("child_rows", "null_rows", "orphan_rows")])
 
 
 def first_failed_rule(rules: list[tuple[str, Column]]) -> Column:

@@ -51,14 +51,19 @@ def dim_date_by_role(header: DataFrame) -> DataFrame:
     return stacked.withColumns(_date_attributes()).select("role", *DIM_DATE_COLUMNS)
 
 
-def customer_rows(customer: DataFrame, person: DataFrame, address: DataFrame) -> DataFrame:
-    """Store-less customers with person name and each address of that person."""
+def customer_rows(customer: DataFrame, person: DataFrame, address: DataFrame,
+                  address_ids: bool = False) -> DataFrame:
+    """Store-less customers with person name and each address of that person.
+
+    With `address_ids` each row also names its address.
+    """
     cust = customer.where(F.col("storeid").isNull()).select("customerid", "personid")
     pers = person.select(F.col("businessentityid").alias("personid"), "firstname", "lastname")
+    ids = ["addressid"] if address_ids else []
     addr = address.select(F.col("businessentityid").alias("personid"), "addressline1", "city",
-                          "stateprovinceid", "countryregioncode", "territoryid")
+                          "stateprovinceid", "countryregioncode", "territoryid", *ids)
     joined = cust.join(pers, "personid", "left").join(addr, "personid", "left")
-    return joined.select("customerid", "firstname", "lastname", "addressline1", "city",
+    return joined.select("customerid", *ids, "firstname", "lastname", "addressline1", "city",
                          "stateprovinceid", "countryregioncode", "territoryid")
 
 

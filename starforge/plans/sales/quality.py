@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import elapsed, month_start
 from starforge.functions.money import line_amount_exact
-from starforge.operators.quality import (first_failed_rule, foreign_key_report,
+from starforge.operators.quality import (first_failed_rule, foreign_keys_report,
                                          primary_key_report, required_columns_report,
                                          union_all)
 from starforge.plans.sales.current import latest_lines, latest_orders
@@ -29,9 +29,10 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null and orphan child rows for each declared reference between raw tables."""
     s = Sources(spark, base_dir)
     return union_all([
-        foreign_key_report(s[child], ccol, s[parent], pcol,
-                           f"{child}.{ccol}->{parent}.{pcol}")
-        for child, ccol, parent, pcol in FOREIGN_KEYS])
+        foreign_keys_report(s[table], [
+            (ccol, s[parent], pcol, f"{child}.{ccol}->{parent}.{pcol}")
+            for child, ccol, parent, pcol in FOREIGN_KEYS if child == table])
+        for table in dict.fromkeys(child for child, *_ in FOREIGN_KEYS)])
 
 
 def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,8 +122,9 @@ def reconcile_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     out = joined.select("salesorderid", "subtotal",
                         F.coalesce(F.col("line_count"), F.lit(0)).alias("line_count"),
                         line_total.alias("line_total"))
-    out = out.withColumn("difference", (F.col("subtotal") - F.col("line_total"))
-                         .cast("decimal(38,8)"))
+    # 28 digits on both sides leave the difference all 8 decimals.
+    subtotal, total = (F.col(c).cast("decimal(28,8)") for c in ("subtotal", "line_total"))
+    out = out.withColumn("difference", (subtotal - total).cast("decimal(38,8)"))
     return out.where(F.col("line_total").isNull() | (F.abs(F.col("difference")) > 0.01))
 
 

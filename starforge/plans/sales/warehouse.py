@@ -3,8 +3,8 @@
 A full refresh builds the seven dimensions, writes them, then keys both facts against
 the dimensions *as written* (read back from storage), so stored facts and stored
 dimensions always agree. Counts are taken from the written tables, not from a second
-build. Replacing nine tables is not atomic; a failed run is repaired by running again,
-which writes identical tables because keys depend only on the input rows.
+build. The jobs publish the nine tables together as a version: refreshes, counts and earlier
+results never disturb each other, and a failed refresh leaves the version before it in use.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.money import line_amount_exact
 from starforge.operators.keys import append_with_keys
-from starforge.operators.quality import union_all
+from starforge.operators.quality import foreign_keys_report, union_all
 from starforge.plans.sales import dimensions as dims
+from starforge.plans.sales.current import latest_orders
 from starforge.plans.sales.star import DIMENSION_NAMES, FACT_NAMES, StarSchema
+from starforge.sources.schemas import RAW_TABLES
 from starforge.sources.sinks import JdbcStore, ParquetStore, dataset_root, write_table
 from starforge.sources.tables import Sources
+from starforge.sources.versions import Version, VersionedStore
 
 
 def _count_rows(store, names, kinds: dict[str, str]) -> DataFrame:
@@ -71,26 +75,35 @@ def refresh_facts(sources: Sources, target) -> dict[str, str]:
                                FACT_NAMES, store)
 
 
-def _warehouse_dir(spark: SparkSession, base_dir: str) -> str:
-    return dataset_root(spark, base_dir, "warehouse")
+KINDS = {**{n: "dimension" for n in DIMENSION_NAMES}, **{n: "fact" for n in FACT_NAMES}}
+
+
+def publish_warehouse(sources: Sources, store: VersionedStore) -> Version:
+    """Build all nine tables and publish them as the next version."""
+    draft = store.draft()
+    write_warehouse(sources, draft)
+    return draft.publish()
+
+
+def publish_facts(sources: Sources, store: VersionedStore) -> Version:
+    """Publish new facts beside the dimensions of the latest version, which stay as they are."""
+    draft = store.draft(store.latest())
+    refresh_facts(sources, draft)
+    return draft.publish()
+
+
+def stored_warehouse(spark: SparkSession, base_dir: str) -> Version:
+    """The latest published warehouse of this input; the first call publishes one."""
+    store = VersionedStore(spark, dataset_root(spark, base_dir, "warehouse"))
+    return store.latest() or publish_warehouse(Sources(spark, base_dir), store)
 
 
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the star schema from the raw tables and report the row counts written."""
     sources = Sources(spark, base_dir)
     sources.register_views()
-    store = ParquetStore(spark, _warehouse_dir(spark, base_dir))
-    written = write_warehouse(sources, store)
-    kinds = {**{n: "dimension" for n in DIMENSION_NAMES}, **{n: "fact" for n in FACT_NAMES}}
-    return _count_rows(store, list(written), kinds)
-
-
-def _ensure_tables(spark: SparkSession, base_dir: str, names) -> ParquetStore:
-    """The stored warehouse; it is built first when one of `names` is not complete."""
-    store = ParquetStore(spark, _warehouse_dir(spark, base_dir))
-    if not all(store.exists(n) for n in names):
-        write_warehouse(Sources(spark, base_dir), store)
-    return store
+    store = VersionedStore(spark, dataset_root(spark, base_dir, "warehouse"))
+    return _count_rows(publish_warehouse(sources, store), list(KINDS), KINDS)
 
 
 def facts_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,17 +111,15 @@ def facts_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
     When this input has no stored warehouse yet, a full refresh stores one first.
     """
-    store = _ensure_tables(spark, base_dir, DIMENSION_NAMES)
-    refresh_facts(Sources(spark, base_dir), store)
-    return _count_rows(store, FACT_NAMES, {n: "fact" for n in FACT_NAMES}).select(
-        "table_name", "row_count")
+    stored_warehouse(spark, base_dir)
+    store = VersionedStore(spark, dataset_root(spark, base_dir, "warehouse"))
+    version = publish_facts(Sources(spark, base_dir), store)
+    return _count_rows(version, FACT_NAMES, KINDS).select("table_name", "row_count")
 
 
 def warehouse_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the nine warehouse tables as written, with subtotals per kind and a total."""
-    store = _ensure_tables(spark, base_dir, [*DIMENSION_NAMES, *FACT_NAMES])
-    kinds = {**{n: "dimension" for n in DIMENSION_NAMES}, **{n: "fact" for n in FACT_NAMES}}
-    counts = _count_rows(store, list(kinds), kinds)
+    counts = _count_rows(stored_warehouse(spark, base_dir), list(KINDS), KINDS)
     return (counts.rollup("kind", "table_name").agg(F.sum("row_count").alias("row_count"))
             .select("kind", "table_name", F.col("row_count").cast("bigint")))
 
@@ -188,26 +199,142 @@ STAR_REFERENCES = {
 }
 
 
-def check_star_references(star: StarSchema, store_facts: bool = True) -> DataFrame:
+def check_star_references(tables) -> DataFrame:
     """Per fact key column: fact rows, null keys (lookup misses) and orphan keys.
 
-    With `store_facts`, each fact is built once and stored, and every one of its key
-    columns is checked against the stored copy instead of re-running the fact's last
-    stage per column.
+    `tables` reads tables by name, as a published version does. Each fact is read once.
     """
-    from starforge.operators.quality import foreign_key_report
-    from starforge.session import cut_lineage
-
-    facts_used = {fact: star.table(fact).select(*[c for c, _, _ in refs])
-                  for fact, refs in STAR_REFERENCES.items()}
-    if store_facts:
-        facts_used = {fact: cut_lineage(df) for fact, df in facts_used.items()}
     return union_all([
-        foreign_key_report(facts_used[fact], col, star.table(dim), dim_col,
-                           f"{fact}.{col}->{dim}.{dim_col}")
-        for fact, refs in STAR_REFERENCES.items() for col, dim, dim_col in refs])
+        foreign_keys_report(tables.read(fact), [
+            (column, tables.read(dim), dim_column, f"{fact}.{column}->{dim}.{dim_column}")
+            for column, dim, dim_column in references])
+        for fact, references in STAR_REFERENCES.items()])
 
 
 def star_reference_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Check the star schema's references: fact keys that are null or point nowhere."""
-    return check_star_references(StarSchema(Sources(spark, base_dir), share_current=True))
+    """Check the stored star schema's references: fact keys that are null or point nowhere."""
+    return check_star_references(stored_warehouse(spark, base_dir))
+
+
+# Fact key column → the id it stands for, its dimension and that dimension's key column.
+FACT_IDS = {
+    "product_key": ("productid", "dim_product"),
+    "territory_key": ("territoryid", "dim_sales_territory"),
+    "promotion_key": ("specialofferid", "dim_promotion"),
+    "customer_key": ("customerid", "dim_customer"),
+    "reseller_key": ("storeid", "dim_reseller"),
+    "employee_key": ("employeekey", "dim_employee"),
+}
+
+
+def fact_with_ids(tables, name: str, fact: DataFrame | None = None) -> DataFrame:
+    """A stored fact with the ids its surrogate keys stand for; a null key gives a null id."""
+    fact = tables.read(name) if fact is None else fact
+    for key, (column, dim) in FACT_IDS.items():
+        if key in fact.columns:
+            fact = fact.join(tables.read(dim).select(key, column), key, "left").drop(key)
+    return fact
+
+
+def _without_keys(tables: Version, name: str) -> DataFrame:
+    """A stored table as it reads without surrogate keys."""
+    if name in FACT_NAMES:
+        return fact_with_ids(tables, name)
+    own = [key for key, (_, dim) in FACT_IDS.items() if dim == name]
+    return tables.read(name).drop(*own)
+
+
+def compare_versions(before: Version, after: Version, names=tuple(KINDS)) -> DataFrame:
+    """Per table the rows of both versions, and those that only one of them has.
+
+    Rows are compared without surrogate keys, null equal to null; equal rows are counted.
+    """
+    reports = []
+    for name in names:
+        new = _without_keys(after, name).withColumn("__side", F.lit(1))
+        old = _without_keys(before, name).withColumn("__side", F.lit(-1))
+        columns = [f"`{c}`" for c in new.columns if c != "__side"]
+        rows = old.unionByName(new).groupBy(*columns).agg(
+            F.count_if(F.col("__side") < 0).alias("old"), F.count_if(F.col("__side") > 0).alias("new"))
+        total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(alias) for c, alias in (
+            (F.col("old"), "rows_before"), (F.col("new"), "rows_after"),
+            (F.greatest(F.col("new") - F.col("old"), F.lit(0)), "added"),
+            (F.greatest(F.col("old") - F.col("new"), F.lit(0)), "removed"))]
+        reports.append(rows.agg(*total).select(F.lit(name).alias("table_name"), "rows_before",
+                                               "rows_after", "added", "removed"))
+    return union_all(reports)
+
+
+def rows_before(spark: SparkSession, base_dir: str, time: str) -> Sources:
+    """The raw tables as they were at `time`; tables without modifieddate are complete."""
+    sources = Sources(spark, base_dir)
+    limit = F.to_timestamp_ntz(F.lit(time))
+    return Sources(spark, base_dir, {
+        name: sources[name].where(F.col("modifieddate") < limit)
+        for name in RAW_TABLES if "modifieddate" in sources[name].columns})
+
+
+def warehouse_version_changes(spark: SparkSession, base_dir: str,
+                              earlier: str = "2024-07-01") -> DataFrame:
+    """What the latest version of the warehouse changed against the one before.
+
+    The first version holds the rows written before `earlier`, the second all rows.
+    """
+    store = VersionedStore(spark, dataset_root(spark, base_dir, "warehouse_version_changes"))
+    before = publish_warehouse(rows_before(spark, base_dir, earlier), store)
+    after = publish_warehouse(Sources(spark, base_dir), store)
+    return compare_versions(before, after)
+
+
+OUTCOMES = ("repeat", "superseded", "no_order", "no_channel", "internet", "no_store", "reseller")
+
+
+def line_outcomes(header: DataFrame, detail: DataFrame, customer: DataFrame) -> DataFrame:
+    """Every raw order line row with its outcome: the fact it belongs to, or why none has it.
+
+    Equal rows are one row with their number in `copies`.
+    """
+    lines = detail.groupBy(*detail.columns).agg(F.count(F.lit(1)).alias("copies"))
+    newest = detail.groupBy("salesorderdetailid").agg(F.max("modifieddate").alias("newest"))
+    orders = latest_orders(header.select("salesorderid", "revisionnumber", "customerid",
+                                         "onlineorderflag")).withColumn("known", F.lit(True))
+    stores = (customer.where("storeid is not null").select("customerid").distinct()
+              .withColumn("has_store", F.lit(True)))
+    online = F.col("onlineorderflag")
+    outcome = (F.when(F.col("modifieddate") < F.col("newest"), "superseded")
+               .when(F.col("known").isNull(), "no_order").when(online.isNull(), "no_channel")
+               .when(online, "internet").when(F.col("has_store").isNull(), "no_store")
+               .otherwise("reseller"))
+    marked = (lines.join(newest, "salesorderdetailid", "left")
+              .join(orders.join(stores, "customerid", "left"), "salesorderid", "left")
+              .withColumn("outcome", outcome))
+    return marked.withColumn("parts", F.array(
+        F.struct(F.col("outcome"), F.lit(1).cast("long").alias("copies")),
+        F.struct(F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("copies")))
+    ).select(*detail.columns, F.inline("parts")).where("copies > 0")
+
+
+def _totals(rows: DataFrame, names: tuple[str, str, str]) -> DataFrame:
+    """Rows, units and amount per outcome, for rows that stand for `copies` equal ones."""
+    copies = F.col("copies")
+    return rows.groupBy("outcome").agg(
+        F.sum(copies).alias(names[0]), F.sum(copies * F.col("orderqty")).alias(names[1]),
+        F.sum(copies.cast("decimal(10)") * line_amount_exact().cast("decimal(27,8)"))
+        .cast("double").alias(names[2]))
+
+
+def fact_load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each raw order line went, and whether the stored facts hold the same money."""
+    s = Sources(spark, base_dir)
+    raw = _totals(line_outcomes(s["salesorderheader"], s["salesorderdetail"], s["salescustomer"]),
+                  ("line_rows", "units", "amount"))
+    stored = stored_warehouse(spark, base_dir)
+    facts = _totals(union_all([
+        stored.read(name).select(F.lit(outcome).alias("outcome"), F.lit(1).cast("long").alias("copies"),
+                                 "orderqty", "unitprice", "unitpricediscount")
+        for name, outcome in (("fact_internet_sales", "internet"), ("fact_reseller_sales", "reseller"))]),
+        ("fact_rows", "fact_units", "fact_amount"))
+    listed = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    return (listed.join(raw, "outcome", "left").join(facts, "outcome", "left")
+            .na.fill(0).select("outcome", "line_rows", "units", "amount", "fact_rows", "fact_units",
+                               "fact_amount"))

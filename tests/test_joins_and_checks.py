@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starforge.operators.joins import (flatten_hierarchy, join_null_safe, join_pick_first,
                                        join_with_suffixes)
-from starforge.operators.quality import (first_failed_rule, foreign_key_report,
+from starforge.operators.quality import (first_failed_rule, foreign_keys_report,
                                          primary_key_report, required_columns_report)
 from pyspark.sql import functions as F
 
@@ -45,7 +45,7 @@ def test_key_and_column_reports(spark):
            required_columns_report(df, "t", ["id", "name"]).collect()}
     assert req == {"id": 1, "name": 1}
     parent = spark.createDataFrame([(1,), (2,)], "id int")
-    fk = foreign_key_report(df, "id", parent, "id", "t.id->p.id").first()
+    fk = foreign_keys_report(df, [("id", parent, "id", "t.id->p.id")]).first()
     assert (fk.child_rows, fk.null_rows, fk.orphan_rows) == (5, 1, 1)
     rule = first_failed_rule([("null_id", F.col("id").isNull()),
                               ("no_name", F.col("name").isNull())])

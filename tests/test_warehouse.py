@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starforge.plans.sales import merge, quality, warehouse
 from starforge.plans.sales.current import latest_orders
 from starforge.plans.sales.star import DIMENSION_NAMES, FACT_NAMES
+from starforge.sources.sinks import ParquetStore
 from starforge.sources.tables import SchemaMismatch, Sources, conform_exact, read_raw
 from starforge.sources.schemas import RAW_SCHEMAS
 from tests.conftest import rows_of
@@ -91,18 +92,6 @@ def test_rows_that_land_after_their_day_was_merged_arrive(spark, small_dir):
         assert rows_of(table.current()) == rows_of(later)
 
 
-def test_row_counts_after_a_stopped_refresh(spark, small_dir):
-    from starforge.plans.sales.star import FACT_NAMES
-    from starforge.sources.sinks import dataset_root
-
-    base = small_dir
-    expected = rows_of(warehouse.warehouse_row_counts(spark, base))
-    fact = os.path.join(dataset_root(spark, base, "warehouse"), FACT_NAMES[0].lower())
-    os.remove(os.path.join(fact, "_SUCCESS"))
-    assert rows_of(warehouse.warehouse_row_counts(spark, base)) == expected
-    assert os.path.exists(os.path.join(fact, "_SUCCESS"))
-
-
 def test_text_dates_lose_any_white_space_around_them(spark):
     from starforge.functions.dates import parse_text_date
 
@@ -144,7 +133,9 @@ def test_fact_lines_are_unique_and_every_key_resolves(spark, odd_dir):
     for fact in ("fact_internet_sales", "fact_reseller_sales"):
         df = star.table(fact)
         assert df.count() == df.select("salesorderdetailid").distinct().count()
-    report = check_star_references(star).collect()
+    root = _fresh("wh-")
+    warehouse.write_warehouse(Sources(spark, odd_dir), root)
+    report = check_star_references(ParquetStore(spark, root)).collect()
     assert report and all(r.orphan_rows == 0 for r in report)
     assert any(r.null_rows > 0 for r in report)  # misses stay, with a null key
 
