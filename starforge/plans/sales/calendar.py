@@ -83,7 +83,8 @@ def flag_holidays(days: DataFrame, holidays: list[tuple[int, int, str]]) -> Data
 def calendar_holidays(spark: SparkSession, base_dir: str,
                       holidays: list[tuple[int, int, str]] | None = None) -> DataFrame:
     """The order calendar with fixed-date yearly holidays flagged."""
-    return flag_holidays(dim_calendar(spark, base_dir), holidays or DEFAULT_HOLIDAYS)
+    return flag_holidays(dim_calendar(spark, base_dir),
+                         DEFAULT_HOLIDAYS if holidays is None else holidays)
 
 
 def order_wait_times(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,92 +1,125 @@
-"""The health-care model on small made-up sources: conforming, serial keys, combined
-timestamps, wait times and the as-of diagnosis lookup."""
+"""The health-care warehouse and reports: invented patients with known answers, and plain SQL."""
 
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
+from decimal import Decimal
 
+import duckdb
 import pytest
 
-from starforge.plans.care import model
-
-RUN = dt.date(2025, 1, 1)
-D = dt.datetime
-
-
-@pytest.fixture()
-def sources(spark):
-    # All names, ids and codes below are made up for the test.
-    return {
-        "dim_ips": spark.createDataFrame([("1", "Clinic A"), ("2", "Clinic B")],
-                                         "id_ips string, nombre string"),
-        "dim_medico": spark.createDataFrame([("10", "Dr A", "1"), ("11", "Dr B", "2")],
-                                            "cedula string, nombre string, id_ips string"),
-        "dim_persona": spark.createDataFrame([("100", "P"), ("101", "Q")],
-                                             "numero_identificacion string, nombre string"),
-        "dim_servicio": spark.createDataFrame([(5, "Consulta", "40")],
-                                              "id_servicio_pos int, descripcion string, "
-                                              "costo string"),
-        "dim_demografia": spark.createDataFrame([("100", "1990-05-01"), ("101", None)],
-                                                "numero_identificacion string, "
-                                                "fecha_nacimiento string"),
-        "dim_diag": spark.createDataFrame(
-            [("100", "A", dt.date(2024, 1, 1)), ("100", "B", dt.date(2024, 2, 1))],
-            "numero_identificacion string, diagnostico string, fecha_diagnostico date"),
-        "dim_medicamentos": spark.createDataFrame([(7, "Med", 1.5)],
-                                                  "codigo int, nombre string, precio double"),
-    }
-
-
-def test_dimensions_are_conformed_keyed_and_stamped(spark, sources):
-    dims = model.care_dimensions(sources, RUN)
-    ips = dims["dim_ips"]
-    assert ips.columns[0] == "key_dim_ips" and ips.columns[-1] == "saved"
-    assert sorted(r.key_dim_ips for r in ips.collect()) == [1, 2]
-    assert {r.saved for r in ips.collect()} == {RUN}
-    service = dims["dim_servicio"].first()
-    assert service.costo == 40  # text cast to the declared integer
-    assert "saved" not in dims["dim_diag"].columns  # no load date declared there
-    assert dims["dim_medico"].first().subespecialidad is None  # missing column is null
-
-
-def test_visit_fact_combines_times_waits_and_latest_diagnosis(spark, sources):
-    dims = model.care_dimensions(sources, RUN)
-    requests = spark.createDataFrame([
-        ("s1", "100", "10", D(2024, 1, 15), 84600, D(2024, 1, 16), 3610, 5),  # 23:30 → 01:00:10
-        ("s2", "100", "11", D(2024, 2, 10), 0, D(2024, 2, 10), 60, 5),
-        ("s3", "101", "10", D(2023, 12, 1), 0, D(2023, 12, 1), 0, 9),
-    ], "codigo_servicio string, id_usuario string, id_medico string, "
-       "fecha_solicitud timestamp_ntz, hora_solicitud bigint, fecha_atencion timestamp_ntz, "
-       "hora_atencion bigint, servicio_pos int")
-    trans = model.service_transactions(requests, RUN)
-    first = trans.where("codigo_servicio = 's1'").first()
-    assert first.fecha_hora_solicitud == D(2024, 1, 15, 23, 30)
-    assert first.fecha_hora_atencion == D(2024, 1, 16, 1, 0, 10)
-    facts = {r.key_trans_servicio: r for r in model.fact_visits(trans, dims, RUN).collect()}
-    keys = {r.codigo_servicio: r.key_trans_servicio for r in trans.collect()}
-    s1, s2, s3 = facts[keys["s1"]], facts[keys["s2"]], facts[keys["s3"]]
-    assert (s1.tiempo_espera_dias, s1.tiempo_espera_horas, s1.tiempo_espera_minutos,
-            s1.tiempo_espera_segundos) == (0, 1, 90, 5410)
-    diag = {r.diagnostico: r.key_dim_diag for r in dims["dim_diag"].collect()}
-    assert s1.key_dim_diag == diag["A"] and s2.key_dim_diag == diag["B"]
-    assert s3.key_dim_diag is None  # no diagnosis before that visit
-    assert s1.key_fecha_atencion == 20240116 and s1.key_fecha_solicitud == 20240115
-    assert s1.costo == 40 and s3.costo is None  # unknown service keeps the row
-    assert s2.key_dim_ips is not None and s1.key_dim_medico != s2.key_dim_medico
-
-
-def test_withdrawal_and_delivery_facts_resolve_keys(spark, sources):
-    dims = model.care_dimensions(sources, RUN)
-    withdrawals = spark.createDataFrame([("100", True, "EPS X", dt.date(2024, 3, 1))],
-                                        "numero_identificacion string, retirado boolean, "
-                                        "cambio_a_eps string, fecha date")
-    w = model.fact_withdrawals(withdrawals, dims).first()
-    assert w.key_hecho_retiros == 1 and w.key_dim_fecha == 20240301
-    assert w.key_dim_persona is not None and w.key_dim_demo is not None
-    deliveries = spark.createDataFrame([(1, "101", 7, "11", dt.date(2024, 4, 2), 3.0),
-                                        (2, "999", 8, "10", dt.date(2024, 4, 3), 1.0)],
-                                       "codigo_formula int, numero_identificacion string, "
-                                       "codigo int, cedula string, fecha date, precio double")
-    out = {r.codigo_formula: r for r in model.fact_deliveries(deliveries, dims).collect()}
-    assert out[1].key_dim_medicamentos is not None and out[2].key_dim_medicamentos is None
-    assert sorted(r.key_hecho_entrega for r in out.values()) == [1, 2]
+from starforge.plans.care import reference_sql as R
+from starforge.plans.care import reports, warehouse
+from starforge.sources.versions import VersionedStore
+from tests.conftest import rows_of, sql_rows
+
+T = dt.datetime
+SURVEY = dict.fromkeys(reports.SURVEY_COLUMNS)
+
+
+def survey(number, day, **values):
+    return {"demographicsid": number, "recordeddate": day, "birthdate": "1990-05-01", "sex": "F",
+            **SURVEY, **values}
+
+
+@pytest.fixture(scope="module")
+def tables(spark, odd_dir):
+    """Two patients, five requests (one repeated) and three deliveries, two of them equal."""
+    schema = {n: warehouse.read_care(spark, odd_dir, n).schema
+              for n in ("patient", "servicerequest", "delivery")}
+    patients = [
+        {"patientid": 1, "documentnumber": "A", "demographics": [
+            survey(11, T(2024, 1, 1), region="N"), survey(12, T(2024, 1, 1), region="S"),
+            survey(13, T(2024, 2, 1), region="S"), survey(14, T(2024, 3, 1), region="N"),
+            survey(15, None, region="W")],
+         "diagnoses": [{"diagnosisid": 21, "diagnosis": "x", "diagnosisdate": dt.date(2024, 2, 2)},
+                       {"diagnosisid": 22, "diagnosis": "y", "diagnosisdate": None}],
+         "withdrawals": [{"withdrawalid": 31, "withdrawaldate": T(2024, 3, 1), "withdrawn": True,
+                          "newinsurer": "Z"},
+                         {"withdrawalid": 32, "withdrawaldate": T(2024, 4, 1), "withdrawn": False,
+                          "newinsurer": None}]},
+        {"patientid": 2, "documentnumber": "B", "demographics": [], "diagnoses": [], "withdrawals": []}]
+
+    def request(number, patient, visit, seconds, **values):
+        return {"requestid": number, "serviceid": 5, "patientid": patient, "doctorid": 7, "clinicid": 9,
+                "requestdate": T(2024, 1, 31), "requestseconds": 84600, "visitdate": visit,
+                "visitseconds": seconds, "servicecost": Decimal(10), **values}
+
+    requests = [request(1, 1, T(2024, 2, 1), 3610), request(1, 1, T(2024, 2, 1), 3610),
+                request(2, 1, T(2024, 3, 2), 0, doctorname="Dr X", servicecost=None),
+                request(3, None, T(2024, 4, 2), 0), request(4, 2, None, None, clinicid=None),
+                request(5, 3, T(2024, 2, 2), 0)]
+
+    def delivery(number, day):
+        return {"deliveryid": number, "prescriptionid": 2 ** 40, "patientid": 1, "doctorid": 8,
+                "medicineid": 6, "deliverydate": day, "price": Decimal("2.5")}
+
+    deliveries = [delivery(1, T(2024, 3, 5)), delivery(1, T(2024, 3, 5)), delivery(2, T(2024, 4, 2))]
+
+    def frame(rows, name):
+        return spark.createDataFrame([tuple(_value(row.get(f.name), f.dataType) for f in schema[name])
+                                      for row in rows], schema[name])
+
+    return [frame(patients, "patient"), frame(requests, "servicerequest"), frame(deliveries, "delivery")]
+
+
+def _value(value, kind):
+    if isinstance(value, list) and value and isinstance(value[0], dict):
+        return [tuple(item.get(f.name) for f in kind.elementType) for item in value]
+    return value
+
+
+def test_twelve_tables_are_published_with_their_keys(spark, tables):
+    care = warehouse.CareWarehouse(*tables, run_date=dt.date(2025, 1, 1))
+    version = warehouse.publish_care(care, VersionedStore(spark, tempfile.mkdtemp(prefix="care-")))
+    counts = {r.table_name: (r.row_count, r.unresolved_rows) for r in warehouse.count_care(version).collect()}
+    assert counts == {
+        "dim_fecha": (63, 0), "dim_ips": (1, 0), "dim_medico": (1, 0), "dim_persona": (2, 0),
+        "dim_servicio": (1, 0), "dim_demografia": (5, 0), "dim_diag": (2, 0), "dim_medicamentos": (1, 0),
+        "trans_servicio": (5, 0), "hecho_atencion": (4, 2), "hecho_retiros": (2, 0), "hecho_entrega": (3, 3)}
+    for name, key in warehouse.KEYS.items():
+        rows = version.read(name)
+        assert rows.columns[0] == key and not any(c.startswith("__") for c in rows.columns)
+        assert sorted(r[0] for r in rows.select(key).collect()) == list(range(1, counts[name][0] + 1))
+    first, second, unknown, _ = version.read("hecho_atencion").orderBy("key_hecho_atencion").collect()
+    waits = ("dias", "horas", "minutos", "segundos")
+    assert [first[f"tiempo_espera_{w}"] for w in waits] == [0, 1, 90, 5410]
+    regions = {r.key_dim_demo: r for r in version.read("dim_demografia").collect()}
+    assert (regions[first.key_dim_demo].departamento, regions[second.key_dim_demo].departamento) == ("S", "N")
+    assert regions[first.key_dim_demo].edad == 34
+    assert first.key_dim_diag is None and second.key_dim_diag is not None
+    assert unknown.key_dim_persona is None and unknown.key_dim_servicio is not None
+    day = version.read("dim_fecha").where(f"key_dim_fecha = {first.key_fecha_atencion}").first()
+    assert day.date_str == "2024-02-01" and day.saved == dt.date(2025, 1, 1)
+    assert version.read("dim_medico").first().nombre == "Dr X"
+    assert {r.codigo_formula for r in version.read("hecho_entrega").collect()} == {2 ** 40}
+
+
+def test_survey_history(tables):
+    rows = [(r.history_key, r.valid_from.month, r.valid_to and r.valid_to.month, r.region)
+            for r in reports.survey_history(tables[0]).orderBy("history_key").collect()]
+    assert rows == [(1, 1, 3, "S"), (2, 3, None, "N")]
+
+
+def test_costs_and_payments_after_leaving(tables):
+    cost = {r.patientid: tuple(r)[1:] for r in reports.yearly_cost(*tables).collect()}
+    assert cost == {1: (2024, 2, Decimal(10), 3, Decimal("7.5"), Decimal("17.5"), True),
+                    3: (2024, 1, Decimal(10), 0, Decimal(0), Decimal(10), False)}
+    late = reports.paid_after_leaving(*tables).collect()
+    assert sorted((r.event_type, r.event_id, r.newinsurer) for r in late) == [
+        ("delivery", 1, "Z"), ("delivery", 1, "Z"), ("visit", 2, "Z")]
+
+
+@pytest.mark.parametrize("job, sql", [
+    (reports.care_waiting_times, R.CARE_WAITING_TIMES_SQL),
+    (reports.patient_yearly_cost, R.PATIENT_YEARLY_COST_SQL),
+    (reports.care_after_withdrawal, R.CARE_AFTER_WITHDRAWAL_SQL)])
+def test_reports_match_sql(spark, small_dir, job, sql):
+    con = duckdb.connect()
+    for name in ("patient", "servicerequest", "delivery"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{small_dir}/{name}.parquet'")
+    found = job(spark, small_dir)
+    names, expected = sql_rows(con, sql)
+    assert found.columns == names and expected
+    assert rows_of(found) == expected
