@@ -152,12 +152,3 @@ def customer_geography(customer: DataFrame, address: DataFrame,
               .join(countries, "countryregioncode", "left"))
     return joined.select("customerid", F.col("personid").alias("businessentityid"), "city",
                          "countryregioncode", "countryname", "territoryid")
-
-
-def dim_currency(currencies: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each currency with every exchange rate into it, or one row when it has none.
-
-    `currencies` holds `currencycode`; `rates` holds `tocurrencycode` and any rate columns.
-    """
-    return currencies.join(rates.withColumnRenamed("tocurrencycode", "currencycode"),
-                           "currencycode", "left")

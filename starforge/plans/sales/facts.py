@@ -162,17 +162,20 @@ NATURAL_RESELLER_COLUMNS = ["salesorderid", "productid", "storeid", "businessent
 
 def fact_reseller_natural(header: DataFrame, detail: DataFrame, customer: DataFrame,
                           employee: DataFrame, employee_dim_rows: DataFrame,
-                          promotion_dim_rows: DataFrame) -> DataFrame:
+                          reseller_dim_rows: DataFrame, promotion_dim_rows: DataFrame
+                          ) -> DataFrame:
     """Reseller lines joined to whole natural-key dimensions, keeping their fan-out.
 
     Each current line of an offline store-customer order meets every salesperson of the
-    order's territory (null-safe), every employee-dimension row of that salesperson and
-    every promotion row of its product. `businessentityid` is the salesperson. The
+    order's territory (null-safe), every employee-dimension row of that salesperson (one per
+    department stint), every customer of the order's store and every promotion row of its product. `businessentityid` is the salesperson. The
     multiplicities are computed as counts and expanded once at the end.
     """
     orders, lines = channel_lines(header, detail, online=False)
     stores = customer.where(F.col("storeid").isNotNull()).select("customerid", "storeid")
-    orders = orders.join(stores, "customerid", "inner")
+    store_n = (reseller_dim_rows.groupBy("storeid").count()
+               .withColumnRenamed("count", "__store_rows"))
+    orders = orders.join(stores, "customerid", "inner").join(store_n, "storeid", "left")
     sellers = employee.where(F.col("commissionpct").isNotNull()).select(
         "territoryid", "businessentityid")
     emp_n = (employee_dim_rows.groupBy("employeekey").count()
@@ -187,6 +190,7 @@ def fact_reseller_natural(header: DataFrame, detail: DataFrame, customer: DataFr
                .groupBy("productid").count().withColumnRenamed("count", "__promo_rows"))
     out = joined.join(promo_n, "productid", "left")
     copies = (F.coalesce(F.col("__emp_rows"), F.lit(1))
+              * F.coalesce(F.col("__store_rows"), F.lit(1))
               * F.coalesce(F.col("__promo_rows"), F.lit(1)))
     out = out.withColumn("__copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
     return out.select(*NATURAL_RESELLER_COLUMNS)

@@ -830,11 +830,13 @@ CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
 
 FACT_RESELLER_NATURAL_SQL = f"""
 WITH {LATEST.strip()},
-de AS (SELECT DISTINCT e.businessentityid AS employeekey, e.jobtitle, e.loginid,
-         h.departmentid, h.departmentname, h.groupname, e.territoryid, p.firstname, p.lastname
+de AS (SELECT e.businessentityid AS employeekey
        FROM employee e
        LEFT JOIN employeedepartmenthistory h ON h.businessentityid = e.businessentityid
        LEFT JOIN person p ON p.businessentityid = e.businessentityid),
+dr AS (SELECT DISTINCT c.customerid, c.storeid, s.name, c.personid
+       FROM salescustomer c LEFT JOIN store s ON s.businessentityid = c.storeid
+       WHERE c.storeid IS NOT NULL),
 dp AS (SELECT DISTINCT o.specialofferid, o.description, o.discountpct, o.startdate, o.enddate,
          sp.productid, o.category, o.type, o.minqty, o.maxqty
        FROM specialoffer o LEFT JOIN specialofferproduct sp
@@ -848,14 +850,79 @@ JOIN latest_orders o ON l.salesorderid = o.salesorderid
 JOIN salescustomer c ON c.customerid = o.customerid AND c.storeid IS NOT NULL
 LEFT JOIN sellers s ON s.territoryid IS NOT DISTINCT FROM o.territoryid
 LEFT JOIN de ON de.employeekey = s.businessentityid
+LEFT JOIN dr ON dr.storeid = c.storeid
 LEFT JOIN dp ON dp.productid = l.productid
 WHERE o.onlineorderflag = FALSE
 """
 
 DIM_CURRENCY_SQL = """
-SELECT DISTINCT currencycode, CAST(NULL AS TIMESTAMP) AS currencyratedate,
-       CAST(NULL AS DECIMAL(19,4)) AS averagerate
-FROM salesorderheader
+SELECT c.currencycode, r.currencyrateid, r.currencyratedate, r.fromcurrencycode, r.averagerate,
+       r.endofdayrate
+FROM (SELECT DISTINCT currencycode FROM salesorderheader) c
+LEFT JOIN currencyrate r ON r.tocurrencycode = c.currencycode
+"""
+
+CURRENCY_RATES_DAILY_SQL = """
+SELECT tocurrencycode AS currencycode, CAST(currencyratedate AS DATE) AS rate_date,
+       avg(averagerate) AS average_rate, count(*) AS quotes
+FROM currencyrate WHERE fromcurrencycode = 'USD' AND averagerate > 0 GROUP BY ALL
+"""
+
+USD_ORDERS = f"""{LATEST.strip()},
+usd AS (
+  SELECT o.*, CASE WHEN o.currencycode = 'USD' THEN 1 ELSE r.average_rate END AS rate,
+         CASE WHEN o.currencycode = 'USD' THEN CAST(o.orderdate AS DATE) ELSE r.rate_date END AS rate_date
+  FROM latest_orders o ASOF LEFT JOIN ({CURRENCY_RATES_DAILY_SQL}) r
+    ON r.currencycode = o.currencycode AND CAST(o.orderdate AS DATE) >= r.rate_date)"""
+
+ORDER_AMOUNTS_IN_USD_SQL = f"""
+WITH {USD_ORDERS}
+SELECT salesorderid, orderdate, currencycode, CAST(rate AS DOUBLE) AS rate, rate_date,
+       subtotal / rate AS subtotal_usd, taxamt / rate AS taxamt_usd, freight / rate AS freight_usd,
+       totaldue / rate AS totaldue_usd
+FROM usd
+"""
+
+ORDER_BACKLOG_DAILY_SQL = f"""
+WITH {USD_ORDERS},
+days AS (SELECT CAST(unnest(generate_series(min(CAST(orderdate AS DATE)), max(CAST(orderdate AS DATE)),
+                                            INTERVAL 1 DAY)) AS DATE) AS snapshot_date
+         FROM salesorderheader)
+SELECT snapshot_date, territoryid, count(*) AS waiting_orders,
+       count(*) FILTER (WHERE CAST(duedate AS DATE) < snapshot_date) AS overdue_orders,
+       max(snapshot_date - CAST(orderdate AS DATE)) AS oldest_wait_days,
+       coalesce(sum(totaldue / rate), 0) AS waiting_usd
+FROM days JOIN usd ON CAST(orderdate AS DATE) <= snapshot_date
+  AND (shipdate IS NULL OR CAST(shipdate AS DATE) > snapshot_date)
+WHERE status <> 6 AND (status <> 5 OR shipdate IS NOT NULL)
+GROUP BY ALL
+"""
+
+MONTH_CLOSE_RESTATEMENT_SQL = """
+WITH months AS (
+  SELECT DISTINCT CAST(date_trunc('month', orderdate) AS DATE) AS order_month FROM salesorderheader),
+times AS (
+  SELECT order_month, order_month + INTERVAL 1 MONTH AS t, 1 AS closing FROM months
+  UNION ALL SELECT order_month, TIMESTAMP '9999-01-01', 0 FROM months),
+o AS (
+  SELECT t.order_month AS wanted, t.closing, h.salesorderid, h.orderdate,
+         row_number() OVER (PARTITION BY t.order_month, t.closing, h.salesorderid
+                            ORDER BY h.revisionnumber DESC) AS n
+  FROM times t JOIN salesorderheader h ON h.modifieddate < t.t),
+l AS (
+  SELECT t.order_month AS wanted, t.closing, d.salesorderid, d.orderqty * d.unitprice
+         * (1 - d.unitpricediscount) AS amount,
+         row_number() OVER (PARTITION BY t.order_month, t.closing, d.salesorderdetailid
+                            ORDER BY d.modifieddate DESC) AS n
+  FROM times t JOIN salesorderdetail d ON d.modifieddate < t.t)
+SELECT o.wanted AS order_month,
+       count(DISTINCT o.salesorderid) FILTER (WHERE o.closing = 1) AS orders_at_close,
+       coalesce(CAST(sum(amount) FILTER (WHERE o.closing = 1) AS DOUBLE), 0) AS revenue_at_close,
+       count(DISTINCT o.salesorderid) FILTER (WHERE o.closing = 0) AS orders_now,
+       coalesce(CAST(sum(amount) FILTER (WHERE o.closing = 0) AS DOUBLE), 0) AS revenue_now
+FROM o JOIN l USING (wanted, closing, salesorderid)
+WHERE o.n = 1 AND l.n = 1 AND CAST(date_trunc('month', o.orderdate) AS DATE) = o.wanted
+GROUP BY 1
 """
 
 ORDER_STATUS_BY_MONTH_SQL = f"""

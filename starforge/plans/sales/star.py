@@ -217,19 +217,6 @@ def customer_geography(spark: SparkSession, base_dir: str) -> DataFrame:
     return dims.customer_geography(s["salescustomer"], s["address"], s["salesterritory"])
 
 
-def dim_currency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Currency dimension over the currencies the orders use.
-
-    The raw tables carry no exchange-rate table, so every currency comes out once with
-    null rate columns; `dims.dim_currency` joins real rates when a rate table is given.
-    """
-    header = Sources(spark, base_dir)["salesorderheader"]
-    currencies = header.select("currencycode").distinct()
-    rates = spark.createDataFrame(
-        [], "tocurrencycode string, currencyratedate timestamp_ntz, averagerate decimal(19,4)")
-    return dims.dim_currency(currencies, rates)
-
-
 def dims_natural_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """The six non-date dimensions on natural keys only, stacked in one long table.
 
@@ -275,9 +262,9 @@ def fact_internet_natural(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_reseller_natural(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reseller lines joined to whole natural-key dimensions, fan-out kept."""
     s = Sources(spark, base_dir)
-    emp_rows = dims.employee_rows(s["employee"], s["employeedepartmenthistory"],
-                                  s["person"]).distinct()
+    emp_rows = dims.employee_rows(s["employee"], s["employeedepartmenthistory"], s["person"])
+    reseller_rows = dims.reseller_rows(s["salescustomer"], s["store"]).distinct()
     promo_rows = dims.promotion_rows(s["specialoffer"], s["specialofferproduct"]).distinct()
     return facts.fact_reseller_natural(s["salesorderheader"], s["salesorderdetail"],
                                        s["salescustomer"], s["employee"], emp_rows,
-                                       promo_rows)
+                                       reseller_rows, promo_rows)

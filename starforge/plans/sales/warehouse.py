@@ -22,7 +22,7 @@ from starforge.plans.sales import dimensions as dims
 from starforge.plans.sales.current import latest_orders
 from starforge.plans.sales.star import DIMENSION_NAMES, FACT_NAMES, StarSchema
 from starforge.sources.schemas import RAW_TABLES
-from starforge.sources.sinks import JdbcStore, ParquetStore, dataset_root, write_table
+from starforge.sources.sinks import JdbcStore, ParquetStore, dataset_root
 from starforge.sources.tables import Sources
 from starforge.sources.versions import Version, VersionedStore
 
@@ -124,14 +124,13 @@ def warehouse_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("kind", "table_name", F.col("row_count").cast("bigint")))
 
 
-def export_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
+def export_facts(facts: dict[str, DataFrame], root: str, whole: bool = False) -> DataFrame:
     """Write facts partitioned by order year and month; report rows per partition.
 
-    With dynamic partition overwrite, rewriting a month replaces only that month's
-    folder. The report is read back from the written files.
+    Only the months that `facts` hold are replaced, or with `whole` the entire table. The
+    report is read back from the written files.
     """
     spark = next(iter(facts.values())).sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     reports = []
     for name, fact in facts.items():
         path = os.path.join(root, name)
@@ -142,8 +141,8 @@ def export_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
         # while a month larger than one task is still split over several tasks.
         clustered = partitioned.repartitionByRange("order_year", "order_month",
                                                    "salesorderdetailid")
-        write_table(clustered, path,
-                    partition_by=["order_year", "order_month"])
+        (clustered.write.mode("overwrite").partitionBy("order_year", "order_month")
+         .option("partitionOverwriteMode", "static" if whole else "dynamic").parquet(path))
         written = spark.read.parquet(path)
         reports.append(written.groupBy("order_year", "order_month")
                        .agg(F.count(F.lit(1)).alias("row_count"))
@@ -157,7 +156,7 @@ def export_facts_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write both facts as month-partitioned folders and count rows per partition."""
     star = StarSchema(Sources(spark, base_dir), share_current=True)
     root = dataset_root(spark, base_dir, "export_facts_by_month")
-    return export_facts({n: star.table(n) for n in FACT_NAMES}, root)
+    return export_facts({n: star.table(n) for n in FACT_NAMES}, root, whole=True)
 
 
 def dim_customer_append(spark: SparkSession, base_dir: str,

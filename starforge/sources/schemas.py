@@ -77,6 +77,13 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Tables beside the order system's own.
+RATE_SCHEMAS: dict[str, StructType] = {
+    "currencyrate": _schema(
+        ("currencyrateid", ID), ("currencyratedate", TS), ("fromcurrencycode", STR),
+        ("tocurrencycode", STR), ("averagerate", MONEY), ("endofdayrate", MONEY)),
+}
+
 # Declared primary keys of the raw tables, in key-column order.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "salesorderheader": ("salesorderid",),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.session import apply_defaults
-from starforge.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from starforge.sources.schemas import RATE_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -45,7 +45,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table with its declared schema."""
-    schema = RAW_SCHEMAS[name]
+    schema = RAW_SCHEMAS.get(name) or RATE_SCHEMAS[name]
     return conform_exact(spark.read.parquet(table_path(base_dir, name)), schema, name)
 
 

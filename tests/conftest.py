@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 
 from starforge.session import get_session
-from starforge.sources.schemas import RAW_TABLES
+from starforge.sources.schemas import RATE_SCHEMAS, RAW_TABLES
 
 
 def data_dir(name: str) -> str:
@@ -53,7 +53,7 @@ def odd_dir():
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the raw tables of `base_dir` as views."""
     con = duckdb.connect()
-    for table in RAW_TABLES:
+    for table in (*RAW_TABLES, *RATE_SCHEMAS):
         path = os.path.join(base_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -175,3 +175,60 @@ def test_money_amount_is_exact(spark):
                                "unitpricediscount decimal(19,4)")
     assert df.select(line_amount_exact().alias("a")).first().a == Decimal("40.00179999")
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_customers_merge_by_normal_text_only_when_complete(spark):
+    from starforge.plans.sales.people import merge_customers
+
+    # Invented spellings: case, no-break and doubled spaces, composed and decomposed accents.
+    rows = [(1, "Ana", "Núñez", "Main St 1", "Ulm"), (2, " ANA", "Núñez ", "main  st 1", "ulm"),
+            (3, "Ana", "Núñez", None, "Ulm"), (4, "ana", "Núñez", None, "Ulm"), (4, "Ana", "NÚÑEZ", None, "ulm"),
+            (5, "Bo", "Li", " ", "Ulm"), (6, "Bo", "Li", "", "Ulm")]
+    df = spark.createDataFrame(rows, "customerid long, firstname string, lastname string, "
+                                     "addressline1 string, city string")
+    found = [(r.customer_key, r.addressline1, r.customerids) for r in
+             merge_customers(df).orderBy("customer_key").collect()]
+    assert found == [(1, "main st 1", [1, 2]), (2, None, [3]), (3, None, [4]), (4, "", [5]), (5, "", [6])]
+
+
+def test_forecast_counts_months_without_sales(spark):
+    import datetime as dt
+
+    from starforge.plans.sales.estimates import every_month
+
+    monthly = spark.createDataFrame([("a", dt.date(2024, 1, 1), 3.0), (None, dt.date(2024, 3, 1), 1.0)],
+                                    "g string, month date, units double")
+    rows = {(r.g, r.month.month): r.units for r in every_month(monthly, "g", dt.date(2024, 4, 1)).collect()}
+    assert rows == {("a", 1): 3, ("a", 2): 0, ("a", 3): 0, ("a", 4): 0, (None, 3): 1, (None, 4): 0}
+
+
+def test_rates_hold_until_the_next_quote(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from starforge.plans.sales.currency import orders_in_usd
+
+    T = dt.datetime
+    rates = spark.createDataFrame(
+        [("USD", "EUR", T(2024, 1, 5, 9), Decimal(2)), ("USD", "EUR", T(2024, 1, 5, 17), Decimal(4)),
+         ("USD", "EUR", T(2024, 1, 8), Decimal(5)), ("GBP", "EUR", T(2024, 1, 6), Decimal(9))],
+        "fromcurrencycode string, tocurrencycode string, currencyratedate timestamp_ntz, "
+        "averagerate decimal(19,4)")
+    orders = [(n, 1, T(2024, 1, day, 12), code, Decimal(30)) for n, (day, code) in enumerate(
+        [(4, "EUR"), (5, "EUR"), (7, "EUR"), (9, "EUR"), (9, "USD"), (9, "XXX")])]
+    header = spark.createDataFrame(orders, "salesorderid long, revisionnumber int, "
+                                   "orderdate timestamp_ntz, currencycode string, totaldue decimal(19,4)")
+    found = {r.salesorderid: (r.rate, r.rate_date and r.rate_date.day, r.totaldue_usd)
+             for r in orders_in_usd(header, rates).collect()}
+    assert found == {0: (None, None, None), 1: (3, 5, 10), 2: (3, 5, 10), 3: (5, 8, 6), 4: (1, 9, 30),
+                     5: (None, None, None)}
+
+
+def test_small_differences_of_order_totals_are_exact(spark, small_dir):
+    from decimal import Decimal
+
+    from starforge.plans.sales.quality import reconcile_order_totals
+
+    rows = reconcile_order_totals(spark, small_dir).where("line_total is not null").collect()
+    assert rows and all(r.difference == r.subtotal - r.line_total for r in rows)
+    assert all(isinstance(r.difference, Decimal) for r in rows)
