@@ -264,13 +264,14 @@ def compare_versions(before: Version, after: Version, names=tuple(KINDS)) -> Dat
     return union_all(reports)
 
 
-def rows_before(spark: SparkSession, base_dir: str, time: str) -> Sources:
-    """The raw tables as they were at `time`; tables without modifieddate are complete."""
-    sources = Sources(spark, base_dir)
-    limit = F.to_timestamp_ntz(F.lit(time))
-    return Sources(spark, base_dir, {
-        name: sources[name].where(F.col("modifieddate") < limit)
-        for name in RAW_TABLES if "modifieddate" in sources[name].columns})
+def rows_between(sources: Sources, since: str | None, until: str) -> Sources:
+    """The raw rows written from `since` to before `until`; tables without modifieddate whole."""
+    written = F.col("modifieddate") < F.to_timestamp_ntz(F.lit(until))
+    if since is not None:
+        written &= F.col("modifieddate") >= F.to_timestamp_ntz(F.lit(since))
+    return Sources(sources.spark, sources.base_dir, {
+        name: sources[name].where(written) if "modifieddate" in sources[name].columns
+        else sources[name] for name in RAW_TABLES})
 
 
 def warehouse_version_changes(spark: SparkSession, base_dir: str,
@@ -280,8 +281,9 @@ def warehouse_version_changes(spark: SparkSession, base_dir: str,
     The first version holds the rows written before `earlier`, the second all rows.
     """
     store = VersionedStore(spark, dataset_root(spark, base_dir, "warehouse_version_changes"))
-    before = publish_warehouse(rows_before(spark, base_dir, earlier), store)
-    after = publish_warehouse(Sources(spark, base_dir), store)
+    sources = Sources(spark, base_dir)
+    before = publish_warehouse(rows_between(sources, None, earlier), store)
+    after = publish_warehouse(sources, store)
     return compare_versions(before, after)
 
 
