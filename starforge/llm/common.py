@@ -46,7 +46,7 @@ def land(docs: DataFrame) -> DataFrame:
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number of words."""
 
-    limit = 500_000
+    limit = 150_000
 
     def __missing__(self, word: bytes) -> int:
         value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
