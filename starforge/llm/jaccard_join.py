@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.common import (ROW, land, read_table, shingle_hashes, store, word_hashes)
+from starforge.llm.common import (ROW, discard, land, read_table, shingle_hashes, store,
+                                  word_hashes)
 from starforge.operators.graph import connected_components
 
 SKETCH_BITS = 18
@@ -47,15 +48,6 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(slots, minlength=PARITY_BITS) & 1).view(np.int64)
 
 
-def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = [shingle_set(text) for text in batch["text"]]
-        yield pd.DataFrame({ROW: batch[ROW], "n_shingles": [len(s) for s in sets],
-                            "set_key": [blake2b(s.tobytes(), digest_size=16).digest()
-                                        for s in sets],
-                            "parities": [_parities(s) for s in sets]})
-
-
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros(1 << SKETCH_BITS, np.int64)
     for batch in batches:
@@ -65,41 +57,57 @@ def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"slot": used, "n": counts[used]})
 
 
-def shingle_frequencies(texts: DataFrame) -> np.ndarray:
-    """Shingle counts over all `texts`, in a table of fixed size indexed by hash prefix.
+def global_order(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The order of all shingles, from rare to frequent, and its cut into fragments.
 
-    It only orders the shingles; the result of the join is the same for any order.
+    Shingles are counted over all `texts` by hash prefix, in a table of fixed size. Returned
+    are the place and the fragment of each prefix; shingles of one prefix follow by hash.
+    Fragments hold about equally many shingles. The result of the join is the same for any
+    order.
     """
-    table = np.zeros(1 << SKETCH_BITS, np.int64)
+    counts = np.zeros(1 << SKETCH_BITS, np.int64)
     summed = (texts.select("text").mapInPandas(_frequencies, "slot long, n long")
               .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    table[summed["slot"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
-    return table
+    counts[summed["slot"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
+    rising = np.argsort(counts, kind="stable")
+    before = np.cumsum(counts[rising]) - counts[rising]
+    places, fragments = np.empty(len(counts), np.int32), np.empty(len(counts), np.int8)
+    places[rising] = np.arange(len(counts))
+    fragments[rising] = np.minimum(FRAGMENTS * before // max(counts.sum(), 1), FRAGMENTS - 1)
+    return places, fragments
 
 
-def _leading_shingles(frequencies):
+def _describe(order):
+    """Size, key, sketch and leading shingles of each text's set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, _ = order.value
         for batch in batches:
+            sets = [shingle_set(text) for text in batch["text"]]
             leading = []
-            for text in batch["text"]:
-                shingles = shingle_set(text)
+            for shingles in sets:
                 size = len(shingles)
-                order = np.lexsort((shingles, frequencies.value[_slots(shingles)]))
-                leading.append(shingles[order[:size - -(-3 * size // 4) + 1]].view(np.int64))
-            yield pd.DataFrame({"node": batch[ROW], "tokens": leading})
+                ranked = np.argsort(places[_slots(shingles)], kind="stable")
+                leading.append(shingles[ranked[:size - -(-3 * size // 4) + 1]].view(np.int64))
+            yield pd.DataFrame({ROW: batch[ROW], "n_shingles": [len(s) for s in sets],
+                                "set_key": [blake2b(s.tobytes(), digest_size=16).digest()
+                                            for s in sets],
+                                "parities": [_parities(s) for s in sets], "leading": leading})
     return run
 
 
-def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cuts = (np.arange(1, FRAGMENTS) * (2 ** 64 // FRAGMENTS)).astype(np.uint64)
-    for batch in batches:
-        rows = []
-        for node, text in zip(batch["node"], batch["text"]):
-            shingles = shingle_set(text)
-            for i, part in enumerate(np.split(shingles, np.searchsorted(shingles, cuts))):
-                if len(part) or i == 0:
-                    rows.append((node, len(shingles), i, part.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["node", "size", "fragment", "shingles"])
+def _fragments(order):
+    """Each text's set, cut into the fragments of the global order."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _, fragments = order.value
+        for batch in batches:
+            rows = []
+            for node, text in zip(batch["node"], batch["text"]):
+                shingles = shingle_set(text)
+                fragment = fragments[_slots(shingles)]
+                rows += [(node, i, shingles[fragment == i].view(np.int64))
+                         for i in np.unique(fragment)]
+            yield pd.DataFrame(rows, columns=["node", "fragment", "shingles"])
+    return run
 
 
 def _similar_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -113,24 +121,28 @@ def _similar_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     differing = F.aggregate(F.zip_with("in_a", "in_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, n: total + n)
     return (pairs.join(left, "a").join(right, "b")
-            .where(7 * differing <= F.col("size_a") + F.col("size_b")).select("a", "b"))
+            .where(7 * differing <= F.col("size_a") + F.col("size_b"))
+            .select("a", "b", "size_a", "size_b"))
 
 
-def _linked(pairs: DataFrame, landed: DataFrame, sketches: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, landed: DataFrame, sketches: DataFrame, order) -> DataFrame:
     """The `pairs` (a, b) whose shingle sets have a Jaccard similarity of 3/4 or more."""
     possible = store(_similar_sketches(pairs, sketches), "possible-pairs")
     involved = store(possible.select(F.explode(F.array("a", "b")).alias(ROW)).distinct(),
                      "involved")
     fragments = store(landed.join(involved, ROW, "left_semi")
                       .select(F.col(ROW).alias("node"), "text").mapInPandas(
-        _fragments, "node long, size int, fragment int, shingles array<long>"), "fragments")
-    left, right = (
-        fragments.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"),
-                         "fragment", F.col("shingles").alias(f"in_{end}")) for end in "ab")
-    return (possible.join(left, "a").join(right, ["b", "fragment"])
-            .groupBy("a", "b", "size_a", "size_b")
-            .agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("shared"))
-            .where("100 * shared >= 75 * (size_a + size_b - shared)").select("a", "b"))
+        _fragments(order), "node long, fragment int, shingles array<long>"), "fragments")
+    left, right = (fragments.select(F.col("node").alias(end), "fragment",
+                                    F.col("shingles").alias(f"in_{end}")) for end in "ab")
+    links = store(possible.join(left, "a").join(right, ["b", "fragment"])
+                  .select("a", "b", "size_a", "size_b",
+                          F.size(F.array_intersect("in_a", "in_b")).alias("shared"))
+                  .groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+                  .where("100 * shared >= 75 * (size_a + size_b - shared)").select("a", "b"),
+                  "links")
+    discard(possible, involved, fragments)
+    return links
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -143,40 +155,45 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
                  .select("node", F.coalesce("component", "node").alias("component")), "components")
 
 
-def link_components(landed: DataFrame, sketches: DataFrame) -> DataFrame:
+def link_components(landed: DataFrame, described: DataFrame, sketches: DataFrame,
+                    order) -> DataFrame:
     """node and component of all nodes that may have a near copy.
 
     `sketches` (node, n_shingles, parities) names one row of `landed` for each shingle set.
     """
-    spark = landed.sparkSession
-    frequencies = spark.sparkContext.broadcast(shingle_frequencies(landed))
-    leading = (landed.select(ROW, "text")
-               .mapInPandas(_leading_shingles(frequencies), "node long, tokens array<long>")
-               .join(sketches.select("node", F.col("n_shingles").alias("size")), "node")
-               .select(F.explode("tokens").alias("token"), "node", "size"))
-    leading = store(leading, "leading")
+    leading = store(described.select(F.col(ROW).alias("node"), F.col("n_shingles").alias("size"),
+                                     "leading")
+                    .join(sketches.select("node"), "node", "left_semi")
+                    .select(F.explode("leading").alias("token"), "node", "size"), "leading")
     shared = leading.groupBy("token").count().where("count > 1").select("token")
     postings = store(leading.join(shared, "token", "left_semi"), "postings")
+    discard(leading)
     nodes = store(postings.select("node").distinct(), "nodes")
-    components = nodes.withColumn("component", F.col("node"))
-    links = None
+    components = links = None
     for round_number in range(PIVOT_ROUNDS):
-        # Components only grow, so what is closed now need not be looked at again.
-        postings = store(_open_postings(postings, components), "open-postings")
+        if components is None:
+            labelled = postings.withColumn("component", F.col("node"))
+        else:
+            # Components only grow, so what is closed now need not be looked at again.
+            labelled = store(_open_postings(postings, components), "open-postings")
+            discard(postings)
+            postings = labelled
         # The pivot of a shingle is one of its nodes, another one each round.
         weight = F.xxhash64("node", F.lit(round_number))
-        pivots = postings.groupBy("token").agg(
+        pivots = labelled.groupBy("token").agg(
             F.min(F.struct(weight.alias("w"), "node", "component", "size")).alias("pivot"))
-        proposals = (postings.join(pivots, "token")
+        proposals = (labelled.join(pivots, "token")
                      .where("component != pivot.component and 4 * least(size, pivot.size) >= "
                             "3 * greatest(size, pivot.size)")
                      .groupBy("node", F.col("pivot.node").alias("pivot")).count()
                      .groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")))
-        found = store(_linked(proposals.withColumnRenamed("node", "a"), landed, sketches), "links")
+        found = _linked(proposals.withColumnRenamed("node", "a"), landed, sketches, order)
         links = found if links is None else links.unionByName(found)
         components = _components(nodes, links)
-        postings = postings.drop("component")
-    rest = store(_linked(_unconnected_pairs(postings, components), landed, sketches), "links")
+    labelled = store(_open_postings(postings, components), "open-postings")
+    discard(postings)
+    rest = _linked(_unconnected_pairs(labelled), landed, sketches, order)
+    discard(labelled)
     if rest.isEmpty():
         return components
     return _components(nodes, links.unionByName(rest))
@@ -184,19 +201,18 @@ def link_components(landed: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _open_postings(postings: DataFrame, components: DataFrame) -> DataFrame:
     """Postings of shingles whose nodes lie in more than one component."""
-    labelled = postings.join(components, "node")
+    labelled = postings.select("token", "node", "size").join(components, "node")
     several = (labelled.groupBy("token")
                .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low < high").select("token"))
     return labelled.join(several, "token", "left_semi")
 
 
-def _unconnected_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
+def _unconnected_pairs(labelled: DataFrame) -> DataFrame:
     """Pairs of nodes that share a leading shingle, may be similar and are not connected.
 
     One side leaves out the largest component of each shingle, so its nodes never meet.
     """
-    labelled = store(_open_postings(postings, components), "open-postings")
     largest = (labelled.groupBy("token", "component").count().groupBy("token")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
     left = (labelled.join(largest, "token").where("component != largest")
@@ -216,20 +232,23 @@ def find_near_copies(landed: DataFrame) -> DataFrame:
     A text without words, or a null one, is linked with nothing. One row per component is
     kept, that with the smallest doc_id; rows without an id come last.
     """
+    order = landed.sparkSession.sparkContext.broadcast(global_order(landed))
     described = store(landed.select(ROW, "text").mapInPandas(
-        _describe, f"{ROW} long, n_shingles long, set_key binary, parities array<long>"),
-        "shingle-sets")
+        _describe(order), f"{ROW} long, n_shingles long, set_key binary, parities array<long>, "
+                          "leading array<long>"), "shingle-sets")
     equal = store(described.where("n_shingles > 0").groupBy("set_key")
                   .agg(F.min(ROW).alias("node")), "equal-sets")
     sketches = store(described.select(F.col(ROW).alias("node"), "n_shingles", "parities")
                      .join(equal.select("node"), "node"), "sketches")
-    components = link_components(landed, sketches)
-    labelled = (described.drop("parities").join(equal, "set_key", "left").drop("set_key")
+    components = link_components(landed, described, sketches, order)
+    discard(sketches)
+    labelled = (described.drop("parities", "leading").join(equal, "set_key", "left").drop("set_key")
                 .join(components, "node", "left")
                 .withColumn("component", F.when(F.col("n_shingles") == 0, F.col(ROW))
                             .otherwise(F.coalesce("component", "node")))
                 .join(landed.select(ROW, "doc_id"), ROW))
     labelled = store(labelled.select(ROW, "doc_id", "n_shingles", "component"), "labelled")
+    discard(described, equal)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
     groups = labelled.groupBy("component").agg(first.alias("first"))
     return labelled.join(groups, "component").select(
