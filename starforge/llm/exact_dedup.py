@@ -1,11 +1,13 @@
 """Exact deduplication as a stateful stream over text digests.
 
 Every text is reduced to the SHA-256 of its normalised form (A-Z lower-cased). A stream
-keeps one state row per digest, on disk and without expiry: the number of copies, the
-largest document id and the row where that text is found. Copies are combined before the
-shuffle, so a text that makes up a third of the corpus reaches its state as one row per
-input task. Rows that hit a known digest are then compared with the retained text byte by
-byte; should two different texts ever share a digest, they are grouped by the text itself.
+keeps state per digest, in Parquet files of the shared folder and without expiry: the number
+of copies, the largest document id and the row where that text is found. Each micro-batch
+adds its own part of the state, and parts are merged when they are read. Copies are combined
+before the shuffle, so a text that makes up a third of the corpus reaches its state as one
+row per input task. Rows that hit a known digest are then compared with the retained text
+byte by byte; should two different texts ever share a digest, they are grouped by the text
+itself.
 """
 
 from __future__ import annotations
@@ -17,8 +19,6 @@ from pyspark.sql import functions as F
 
 from starforge.llm.common import ROW, land, new_folder, read_table, store
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def normalised(text: Column) -> Column:
     """The compared form of a text: null is empty, A-Z become a-z, all else stays."""
@@ -33,33 +33,24 @@ def text_digest(text: Column) -> Column:
 def update_copies(arrivals: DataFrame, state_dir: str) -> DataFrame:
     """Feed the stored table `arrivals` (doc_id, __row, digest) to the stream.
 
-    Returns digest, keep (doc_id and __row of the retained row) and copies. Calling it again
-    with the same `state_dir` and folder takes in only files that arrived since.
+    Returns digest, keep (doc_id and __row of the retained row) and copies, over all that ever
+    arrived. Calling it again with the same `state_dir` and folder takes in only files that
+    arrived since. A micro-batch that is repeated after a failure replaces its own part.
     """
     spark = arrivals.sparkSession
     source = arrivals.inputFiles()[0].rsplit("/", 1)[0]
-    changes = f"{state_dir}/changes"
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, ROCKSDB)
-    try:
-        groups = (spark.readStream.schema(arrivals.schema).parquet(source).groupBy("digest")
-                  .agg(F.max(F.struct("doc_id", ROW)).alias("keep"),
-                       F.count("*").alias("copies")))
-        query = (groups.writeStream.outputMode("update").trigger(availableNow=True)
-                 .option("checkpointLocation", f"{state_dir}/stream")
-                 .foreachBatch(lambda batch, number:
-                               batch.write.mode("overwrite").parquet(f"{changes}/batch={number}"))
-                 .start())
-        query.awaitTermination()
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
-    # Both values only grow, so the latest state of a digest is its largest change.
-    return (spark.read.schema(groups.schema).parquet(changes).groupBy("digest")
-            .agg(F.max("keep").alias("keep"), F.max("copies").alias("copies")))
+    parts = f"{state_dir}/parts"
+
+    def add_part(batch: DataFrame, number: int) -> None:
+        (batch.groupBy("digest")
+         .agg(F.max(F.struct("doc_id", ROW)).alias("keep"), F.count("*").alias("copies"))
+         .write.mode("overwrite").parquet(f"{parts}/batch={number}"))
+
+    (spark.readStream.schema(arrivals.schema).parquet(source)
+     .writeStream.trigger(availableNow=True).option("checkpointLocation", f"{state_dir}/stream")
+     .foreachBatch(add_part).start().awaitTermination())
+    return (spark.read.parquet(parts).groupBy("digest")
+            .agg(F.max("keep").alias("keep"), F.sum("copies").alias("copies")))
 
 
 def find_copies(landed: DataFrame, digest=text_digest) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 
 from starforge.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id,
                            license_scan, line_dedup, packing, personal_data, token_counts, toxicity)
-from starforge.llm.common import ROW, land, new_folder
+from starforge.llm.common import ROW, land, new_folder, store
 
 DOCS = "doc_id long, text string, lang string, digest string, node int"
 
@@ -78,6 +78,23 @@ def test_texts_with_one_digest_are_told_apart(docs, rows):
     assert weak.where("kept").count() == len({lower(t) for _, t, *_ in rows})
 
 
+def test_later_arrivals_meet_earlier_ones(spark):
+    def arrivals(*rows):
+        return spark.createDataFrame(rows, "doc_id long, __row long, digest string")
+
+    def copies():
+        return sorted((r["digest"], *r["keep"], r["copies"])
+                      for r in exact_dedup.update_copies(table, state).collect())
+
+    table = store(arrivals((1, 10, "a"), (5, 11, "a"), (2, 12, "b")), "arrivals")
+    state = new_folder(spark, "copies")
+    assert copies() == [("a", 5, 11, 2), ("b", 2, 12, 1)]
+    arrivals((3, 20, "a"), (9, 21, "b"), (4, 22, "c")).write.mode("append").parquet(
+        table.inputFiles()[0].rsplit("/", 1)[0])
+    assert copies() == [("a", 5, 11, 3), ("b", 9, 21, 2), ("c", 4, 22, 1)]
+    assert copies() == [("a", 5, 11, 3), ("b", 9, 21, 2), ("c", 4, 22, 1)]
+
+
 def test_near_copies(docs, rows, empty):
     sets = []
     for doc_id, text, *_ in rows:
