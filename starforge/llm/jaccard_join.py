@@ -4,7 +4,7 @@ All shingles of the corpus lie in one global order, from rare to frequent. Two s
 similarity of 3/4 must share a shingle among the first quarter of each, so only these are
 matched. Parity sketches rule out most candidate pairs without losing a similar one. The
 others are counted fragment by fragment of the order, and the partial overlaps are summed per
-pair.
+pair. A pair leaves as soon as the fragments still to come cannot make it similar.
 
 Equal sets are joined into one node first. Within a group of near copies, each node is
 first compared with a few pivots; only pairs not yet connected that way are compared one by
@@ -18,11 +18,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import (ROW, discard, land, read_table, shingle_hashes, store,
-                                  word_hashes)
+from starforge.llm.common import ROW, discard, land, read_table, shingle_hashes, store
 from starforge.operators.graph import connected_components
 
 SKETCH_BITS = 18
@@ -30,9 +29,35 @@ PARITY_BITS = 1024
 FRAGMENTS = 5
 PIVOT_ROUNDS = 2
 
+BYTE_CODES = np.array([int.from_bytes(blake2b(bytes([byte]), digest_size=8).digest(), "little")
+                       for byte in range(256)], np.uint64)
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTE_CODES[IS_SPACE] = 0
+BASE = np.uint64(0xD1342543DE82EF95)
+POWERS = np.cumprod(np.full(256, BASE))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words: A-Z lower-cased, cut at ASCII white space.
+
+    A word is hashed as a polynomial of its bytes, for all words of the text at once.
+    """
+    data = np.frombuffer(b" %b " % (text or "").encode("utf-8", "replace").lower(), np.uint8)
+    gaps = np.flatnonzero(IS_SPACE[data])
+    widths = np.diff(gaps, append=len(data))
+    places = np.arange(len(data)) - np.repeat(gaps, widths)
+    longest = widths.max()
+    powers = POWERS if longest <= len(POWERS) else np.cumprod(np.full(longest, BASE))
+    words = np.add.reduceat(BYTE_CODES[data] * powers[places], gaps)[widths > 1]
+    words ^= words >> np.uint64(32)
+    words *= np.uint64(0xFF51AFD7ED558CCD)
+    return words ^ (words >> np.uint64(33))
+
 
 def shingle_set(text: str | None) -> np.ndarray:
-    return np.unique(shingle_hashes(word_hashes(text)))
+    """Distinct shingle hashes of a text, in rising order."""
+    shingles = np.sort(shingle_hashes(word_hashes(text)))
+    return shingles[np.diff(shingles, prepend=~shingles[:1]) != 0]
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -100,13 +125,13 @@ def _fragments(order):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         _, fragments = order.value
         for batch in batches:
-            rows = []
-            for node, text in zip(batch["node"], batch["text"]):
+            parts = {f"part_{i}": [] for i in range(FRAGMENTS)}
+            for text in batch["text"]:
                 shingles = shingle_set(text)
                 fragment = fragments[_slots(shingles)]
-                rows += [(node, i, shingles[fragment == i].view(np.int64))
-                         for i in np.unique(fragment)]
-            yield pd.DataFrame(rows, columns=["node", "fragment", "shingles"])
+                for i, part in enumerate(parts.values()):
+                    part.append(shingles[fragment == i].view(np.int64))
+            yield pd.DataFrame({"node": batch["node"], **parts})
     return run
 
 
@@ -130,19 +155,27 @@ def _linked(pairs: DataFrame, landed: DataFrame, sketches: DataFrame, order) ->
     possible = store(_similar_sketches(pairs, sketches), "possible-pairs")
     involved = store(possible.select(F.explode(F.array("a", "b")).alias(ROW)).distinct(),
                      "involved")
+    parts = ", ".join(f"part_{i} array<long>" for i in range(FRAGMENTS))
     fragments = store(landed.join(involved, ROW, "left_semi")
-                      .select(F.col(ROW).alias("node"), "text").mapInPandas(
-        _fragments(order), "node long, fragment int, shingles array<long>"), "fragments")
-    left, right = (fragments.select(F.col("node").alias(end), "fragment",
-                                    F.col("shingles").alias(f"in_{end}")) for end in "ab")
-    links = store(possible.join(left, "a").join(right, ["b", "fragment"])
-                  .select("a", "b", "size_a", "size_b",
-                          F.size(F.array_intersect("in_a", "in_b")).alias("shared"))
-                  .groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
-                  .where("100 * shared >= 75 * (size_a + size_b - shared)").select("a", "b"),
-                  "links")
-    discard(possible, involved, fragments)
-    return links
+                      .select(F.col(ROW).alias("node"), "text")
+                      .mapInPandas(_fragments(order), f"node long, {parts}"), "fragments")
+    counted, shared, rest_a, rest_b = possible, F.lit(0), F.col("size_a"), F.col("size_b")
+    for i in range(FRAGMENTS):
+        left, right = (fragments.select(F.col("node").alias(end),
+                                        F.col(f"part_{i}").alias(f"in_{end}")) for end in "ab")
+        # 7 * shared >= 3 * (size_a + size_b) is a similarity of 3/4 or more. The last
+        # fragment leaves no rest, so its test is exact.
+        following = store(
+            counted.join(left, "a").join(right, "b")
+            .select("a", "b", "size_a", "size_b",
+                    (shared + F.size(F.array_intersect("in_a", "in_b"))).alias("shared"),
+                    (rest_a - F.size("in_a")).alias("rest_a"),
+                    (rest_b - F.size("in_b")).alias("rest_b"))
+            .where("7 * (shared + least(rest_a, rest_b)) >= 3 * (size_a + size_b)"), "counted")
+        discard(counted)
+        counted, shared, rest_a, rest_b = following, *map(F.col, ("shared", "rest_a", "rest_b"))
+    discard(involved, fragments)
+    return counted.select("a", "b")
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
