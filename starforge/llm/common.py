@@ -7,7 +7,7 @@ from hashlib import blake2b
 from weakref import WeakKeyDictionary
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.session import apply_defaults, checkpoint_dir, ship_package
@@ -59,9 +59,23 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _landed_names(docs: DataFrame) -> dict[str, str]:
+    """The name of each column of `docs` once landed; one called `__row` gets a free name."""
+    free = ROW
+    while free in map(str.lower, docs.columns):
+        free += "_"
+    return {name: free if name.lower() == ROW else name for name in docs.columns}
+
+
 def land(docs: DataFrame) -> DataFrame:
     """Store `docs` with a row number in `__row`, which tells repeated ids apart."""
-    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+    return store(docs.withColumnsRenamed(_landed_names(docs))
+                 .withColumn(ROW, F.monotonically_increasing_id()), "documents")
+
+
+def own_columns(docs: DataFrame) -> list[Column]:
+    """The columns of `docs`, to be selected from its landed copy."""
+    return [F.col(f"`{landed}`").alias(name) for name, landed in _landed_names(docs).items()]
 
 
 class WordHashes(dict):

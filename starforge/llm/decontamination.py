@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import (ROW, SHINGLE_WORDS, land, read_table, shingle_hashes, store,
-                                  word_hashes)
+from starforge.llm.common import (ROW, SHINGLE_WORDS, land, own_columns, read_table,
+                                  shingle_hashes, store, word_hashes)
 
 BITS = 64
 RADIUS = 24
@@ -108,6 +108,7 @@ def find_items(landed: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of `landed` that hold a benchmark item: __row, item_id, start_word, similarity.
 
     The documents are passed once per block of items, so an index never outgrows its block.
+    The matches of a block are stored before the next index is built.
     Empty texts, null texts and items without words match nothing.
     """
     spark = landed.sparkSession
@@ -117,7 +118,9 @@ def find_items(landed: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()]))
-        found = found.unionByName(landed.select(ROW, "text").mapInPandas(_search(index), MATCHES))
+        matches = landed.select(ROW, "text").mapInPandas(_search(index), MATCHES)
+        found = found.unionByName(store(matches, "matches"))
+        index.destroy()
     return found
 
 
@@ -133,12 +136,12 @@ def _search(index):
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each benchmark item found in a document, with its place and similarity."""
     docs = land(read_table(spark, base_dir, "documents").select("doc_id", "text"))
-    found = store(find_items(docs, read_table(spark, base_dir, "benchmark")), "matches")
+    found = find_items(docs, read_table(spark, base_dir, "benchmark"))
     return docs.select(ROW, "doc_id").join(found, ROW).drop(ROW)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` without those that hold a benchmark item, with its own columns."""
     landed = land(docs)
-    found = store(find_items(landed, benchmark).select(ROW).distinct(), "contaminated")
-    return landed.join(found, ROW, "left_anti").select(*docs.columns)
+    found = find_items(landed, benchmark).select(ROW)
+    return landed.join(found, ROW, "left_anti").select(*own_columns(docs))

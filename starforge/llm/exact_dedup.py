@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import ROW, land, new_folder, read_table, store
+from starforge.llm.common import ROW, land, new_folder, own_columns, read_table, store
 
 
 def normalised(text: Column) -> Column:
@@ -101,4 +101,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """`docs` without repeated texts, with its own columns."""
     landed = land(docs)
     kept = store(find_copies(landed).where("kept").select(ROW), "kept")
-    return landed.join(kept, ROW, "left_semi").select(*docs.columns)
+    return landed.join(kept, ROW, "left_semi").select(*own_columns(docs))

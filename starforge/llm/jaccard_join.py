@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import ROW, discard, land, read_table, shingle_hashes, store
+from starforge.llm.common import (ROW, discard, land, own_columns, read_table, shingle_hashes,
+                                  store)
 from starforge.operators.graph import connected_components
 
 SKETCH_BITS = 18
@@ -299,4 +300,4 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """`docs` with one document of each group of near copies, with its own columns."""
     landed = land(docs)
     kept = store(find_near_copies(landed).where("kept").select(ROW), "kept")
-    return landed.join(kept, ROW, "left_semi").select(*docs.columns)
+    return landed.join(kept, ROW, "left_semi").select(*own_columns(docs))

@@ -12,6 +12,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id,
                            license_scan, line_dedup, packing, personal_data, token_counts, toxicity)
@@ -117,6 +118,19 @@ def test_near_copies(docs, rows, empty):
     assert jaccard_join.drop_near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("drop", [
+    exact_dedup.drop_copies, jaccard_join.drop_near_copies,
+    lambda docs: decontamination.drop_contaminated(
+        docs, docs.where("doc_id = 3").select(F.lit("x").alias("item_id"), "text"))])
+def test_filters_keep_columns_named_like_the_row_number(spark, drop):
+    texts = ["one two three four five six", "seven eight nine ten eleven", "red blue green black white"]
+    docs = spark.createDataFrame([(n, t, 88 + n, "x") for n, t in enumerate(texts, 1)],
+                                 "doc_id long, text string, __ROW int, __row_ string")
+    kept = drop(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} >= {tuple(r) for r in docs.collect()[:2]}
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
