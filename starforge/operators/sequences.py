@@ -7,112 +7,81 @@ These operators avoid both:
 1. sort the table globally by (group, order); range partitioning splits a hot group
    over many partitions,
 2. store the sorted partitions in the reliable checkpoint folder,
-3. collect one summary row per partition (bounded by the partition count, not the data),
-4. finish each partition in an Arrow-batched pandas pass, carrying over from the
-   previous partitions the few values a group that spans a boundary needs.
+3. run built-in windows within each stored partition,
+4. add what a group that spans a boundary carries over from the partitions before. There
+   are at most two such groups per partition, so this is small whatever the table's size.
 """
 
 from __future__ import annotations
 
-import json
 from decimal import Decimal
-from itertools import accumulate
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starforge.session import cut_lineage, ship_package
+from starforge.session import cut_lineage
 
 _PART = "__sf_part"
+_POS = "__sf_pos"
 
 
 def _sorted_partitions(df: DataFrame, order: list[Column]) -> DataFrame:
-    ship_package(df.sparkSession)
+    """`df` stored in `order`, with each row's partition and its position."""
     stored = cut_lineage(df.orderBy(*order))
-    return stored.select(F.spark_partition_id().alias(_PART), *[F.col(f"`{c}`")
-                                                                for c in df.columns])
-
-
-def _plain(value):
-    """A JSON-safe form of a pandas value (for the small per-partition summaries)."""
-    if value is None or (not isinstance(value, (list, tuple, str)) and pd.isna(value)):
-        return None
-    if isinstance(value, Decimal):
-        return str(value)
-    if isinstance(value, pd.Timestamp):
-        return value.isoformat()
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _group_starts(pdf: pd.DataFrame, group_cols: list[str]) -> pd.Series:
-    """True on the first row of each run of equal group values (null equals null)."""
-    starts = pd.Series(False, index=pdf.index)
-    for c in group_cols:
-        col, prev = pdf[c], pdf[c].shift()
-        both_null = col.isna() & prev.isna()
-        starts |= col.ne(prev) & ~both_null
-    starts.iloc[0] = True
-    return starts
-
-
-def _key_text(pdf: pd.DataFrame, group_cols: list[str], i: int) -> str:
-    return json.dumps([_plain(v) for v in pdf[group_cols].iloc[i].tolist()])
+    return stored.select(F.spark_partition_id().alias(_PART),
+                         F.monotonically_increasing_id().alias(_POS),
+                         *[F.col(f"`{c}`") for c in df.columns])
 
 
 def running_totals(df: DataFrame, order: list[Column], value_col: str, rank_name: str,
                    running_name: str) -> tuple[DataFrame, Decimal]:
     """Global rank 1..N in `order` and the exact running sum of `value_col`.
 
-    `value_col` must be a decimal column; sums are exact. Returns the DataFrame and the
-    grand total (also exact). `order` must be a total order.
+    `value_col` must be a decimal column; sums are exact and nulls count as zero. Returns
+    the DataFrame and the grand total (also exact). `order` must be a total order.
     """
     stored = _sorted_partitions(df, order)
-    parts = (stored.groupBy(_PART)
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.coalesce(F.sum(value_col), F.lit(0)).cast("decimal(38,4)").alias("s"))
-             .collect())
-    n_parts = max([r[_PART] for r in parts], default=-1) + 1
-    counts = [0] * n_parts
-    sums = [Decimal(0)] * n_parts
-    for r in parts:
-        counts[r[_PART]] = r["n"]
-        sums[r[_PART]] = Decimal(r["s"])
-    count_offsets = [0] + list(accumulate(counts))[:-1]
-    sum_offsets = [Decimal(0)] + list(accumulate(sums))[:-1]
-    total = sum(sums, Decimal(0))
-
-    out_schema = T.StructType(
-        [f for f in stored.schema.fields if f.name != _PART]
-        + [T.StructField(rank_name, T.LongType()),
-           T.StructField(running_name, T.DecimalType(38, 4))])
-    columns = [f.name for f in stored.schema.fields if f.name != _PART]
-
-    def finish(batches):
-        seen = 0
-        running = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = int(pdf[_PART].iloc[0])
-            if running is None:
-                running = sum_offsets[part]
-            values = pdf[value_col].astype(object).where(pdf[value_col].notna(), Decimal(0))
-            # Cumulative sum of Decimal objects: exact, in numpy's object loop.
-            cum = np.cumsum(np.concatenate([[running], values.to_numpy(dtype=object)]))[1:]
-            running = cum[-1]
-            out = pdf[columns].copy()
-            out[rank_name] = range(count_offsets[part] + seen + 1,
-                                   count_offsets[part] + seen + 1 + len(pdf))
-            out[running_name] = list(cum)
-            seen += len(pdf)
-            yield out
-
-    return stored.mapInPandas(finish, out_schema), total
+    value = F.coalesce(F.col(value_col), F.lit(0)).cast("decimal(38,4)")
+    parts = (stored.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"),
+                                       F.sum(value).cast("decimal(38,4)").alias("s")).collect())
+    before, rows, total = {}, 0, Decimal(0)
+    for part in sorted(parts, key=lambda r: r[_PART]):
+        before[part[_PART]] = (part[_PART], rows, total)
+        rows, total = rows + part["n"], total + part["s"]
+    offsets = df.sparkSession.createDataFrame(
+        list(before.values()), f"{_PART} int, __sf_rows long, __sf_sum decimal(38,4)")
+    so_far = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    out = (stored.withColumns({rank_name: F.row_number().over(so_far).cast("long"),
+                               running_name: F.sum(value).over(so_far)})
+           .join(F.broadcast(offsets), _PART)
+           .withColumns({rank_name: F.col(rank_name) + F.col("__sf_rows"),
+                         running_name: (F.col(running_name) + F.col("__sf_sum"))
+                         .cast("decimal(38,4)")}))
+    return out.select(*[f"`{c}`" for c in df.columns], rank_name, running_name), total
+
+
+def _carried(stored: DataFrame, group_cols: list[str], lag_cols: list[str],
+             fill_cols: list[str]) -> DataFrame:
+    """What groups lying in several partitions bring into each partition but their first.
+
+    One row per such partition and group: `rows` before it, the `lags` of the row before it
+    and the last non-null `fills`.
+    """
+    fills = [F.max_by(F.col(f"`{c}`"), F.when(F.col(f"`{c}`").isNotNull(), F.col(_POS)))
+             .alias(f"fill_{i}") for i, c in enumerate(fill_cols)]
+    pieces = stored.groupBy(_PART, *group_cols).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max_by(F.struct(_POS, *[F.col(f"`{c}`").alias(f"lag_{i}") for i, c in enumerate(lag_cols)]),
+                 _POS).alias("lags"), *fills)
+    earlier = (Window.partitionBy(*group_cols).orderBy(_PART)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return pieces.select(
+        F.col(_PART).alias("__sf_in"),
+        *[F.col(f"`{c}`").alias(f"__sf_group_{i}") for i, c in enumerate(group_cols)],
+        F.sum("rows").over(earlier).alias("__sf_rows"),
+        F.last("lags").over(earlier).alias("__sf_lags"),
+        *[F.last(f"fill_{i}", ignorenulls=True).over(earlier).alias(f"__sf_fill_{i}")
+          for i in range(len(fill_cols))]).where("__sf_rows is not null")
 
 
 def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column],
@@ -125,131 +94,26 @@ def sequence_in_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     Equivalent to `row_number()`, `lag(c)` for `lag_cols` and `last(c, ignorenulls)` up
     to the current row for `fill_cols`, over `Window.partitionBy(group_cols)
     .orderBy(order)`; but a group larger than one task can hold is split over several
-    partitions, and each partition is processed one Arrow batch at a time. `order` must
-    totally order the rows of a group.
+    partitions. `order` must totally order the rows of a group.
     """
     fill_cols = list(fill_cols or [])
-    full_order = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
-    stored = _sorted_partitions(df, full_order)
-    columns = [f.name for f in stored.schema.fields if f.name != _PART]
-    fields = {f.name: f for f in stored.schema.fields}
-
-    def restore(value, c):
-        if value is not None and isinstance(fields[c].dataType,
-                                            (T.TimestampNTZType, T.TimestampType)):
-            return pd.Timestamp(value)
-        if value is not None and isinstance(fields[c].dataType, T.DecimalType):
-            return Decimal(value)
-        return value
-
-    def last_present(values: pd.Series):
-        present = values[values.notna()]
-        return present.iloc[-1] if len(present) else None
-
-    summary_schema = ("part int, first_key string, last_key string, last_run long, "
-                      "n long, last_lags string, last_fill string")
-
-    def summarise(batches):
-        # One pass over the partition's batches; memory is bounded by one batch.
-        part, first_key, last_key, run, n, lags = None, None, None, 0, 0, None
-        fill = [None] * len(fill_cols)  # last non-null values within the last group
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            starts = _group_starts(pdf, group_cols)
-            head_key = _key_text(pdf, group_cols, 0)
-            if part is None:
-                part, first_key = int(pdf[_PART].iloc[0]), head_key
-            else:
-                starts.iloc[0] = head_key != last_key
-            hits = np.flatnonzero(starts.to_numpy())
-            tail_from = int(hits[-1]) if len(hits) else 0
-            if len(hits):
-                run = len(pdf) - tail_from
-                fill = [None] * len(fill_cols)
-            else:
-                run += len(pdf)
-            for i, c in enumerate(fill_cols):
-                value = last_present(pdf[c].iloc[tail_from:])
-                if value is not None:
-                    fill[i] = _plain(value)
-            n += len(pdf)
-            last_key = _key_text(pdf, group_cols, len(pdf) - 1)
-            lags = json.dumps([_plain(v) for v in pdf[lag_cols].iloc[-1].tolist()])
-        if part is not None:
-            yield pd.DataFrame({"part": [part], "first_key": [first_key],
-                                "last_key": [last_key], "last_run": [run], "n": [n],
-                                "last_lags": [lags], "last_fill": [json.dumps(fill)]})
-
-    summaries = sorted(stored.mapInPandas(summarise, summary_schema).collect(),
-                       key=lambda r: r["part"])
-    # For each partition, what its first group carries in from earlier partitions: the
-    # number of earlier rows, the previous row's lag values and the last non-null fills.
-    carry: dict[int, tuple[int, list | None, list]] = {}
-    prev = None  # (last_key, rows of that group so far, last lags, last fills)
-    for r in summaries:
-        if prev is not None and prev[0] == r["first_key"]:
-            carry[r["part"]] = (prev[1], prev[2], prev[3])
-        else:
-            carry[r["part"]] = (0, None, [None] * len(fill_cols))
-        own_fill = json.loads(r["last_fill"])
-        if r["first_key"] == r["last_key"]:
-            count_last = carry[r["part"]][0] + r["n"]
-            fill_last = [v if v is not None else c
-                         for v, c in zip(own_fill, carry[r["part"]][2])]
-        else:
-            count_last = r["last_run"]
-            fill_last = own_fill
-        prev = (r["last_key"], count_last, json.loads(r["last_lags"]), fill_last)
-
-    out_schema = T.StructType(
-        [fields[c] for c in columns]
-        + [T.StructField(number_name, T.LongType())]
-        + [T.StructField(lag_prefix + c, fields[c].dataType) for c in lag_cols]
-        + [T.StructField(fill_prefix + c, fields[c].dataType) for c in fill_cols])
-
-    def finish(batches):
-        # Carried from the previous row: group key, row number, lag and fill values.
-        prev_key, prev_number, prev_lags, prev_fill = None, 0, None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if prev_key is None:
-                carried, lags, fills = carry.get(int(pdf[_PART].iloc[0]),
-                                                 (0, None, [None] * len(fill_cols)))
-                if carried:
-                    prev_key = _key_text(pdf, group_cols, 0)
-                    prev_number = carried
-                    prev_lags = [restore(v, c) for v, c in zip(lags, lag_cols)]
-                    prev_fill = [restore(v, c) for v, c in zip(fills, fill_cols)]
-            starts = _group_starts(pdf, group_cols)
-            continues = prev_key is not None and _key_text(pdf, group_cols, 0) == prev_key
-            starts.iloc[0] = not continues
-            group_id = starts.cumsum()
-            numbers = pdf.groupby(group_id).cumcount() + 1
-            if continues:
-                numbers = numbers + (group_id == 0).astype("int64") * prev_number
-            out = pdf[columns].copy()
-            out[number_name] = numbers.astype("int64")
-            for i, c in enumerate(lag_cols):
-                shifted = pdf[c].astype(object).shift()
-                shifted = shifted.where(~starts, None)
-                if continues:
-                    shifted.iloc[0] = prev_lags[i]
-                out[lag_prefix + c] = shifted
-            for i, c in enumerate(fill_cols):
-                filled = pdf[c].astype(object).groupby(group_id).ffill().astype(object)
-                if continues and prev_fill[i] is not None:
-                    head = (group_id == 0) & filled.isna()
-                    filled = filled.where(~head, prev_fill[i])
-                filled = filled.where(filled.notna(), None)
-                out[fill_prefix + c] = filled
-            prev_key = _key_text(pdf, group_cols, len(pdf) - 1)
-            prev_number = int(numbers.iloc[-1])
-            prev_lags = [pdf[c].iloc[-1] for c in lag_cols]
-            prev_fill = [out[fill_prefix + c].iloc[-1] for c in fill_cols]
-            yield out
-
-    return stored.mapInPandas(finish, out_schema)
+    stored = _sorted_partitions(df, [F.col(c).asc_nulls_last() for c in group_cols] + list(order))
+    rows = Window.partitionBy(_PART, *group_cols).orderBy(_POS)
+    so_far = rows.rowsBetween(Window.unboundedPreceding, 0)
+    local = stored.withColumns({
+        "__sf_number": F.row_number().over(rows).cast("long"),
+        **{f"__sf_lag_{i}": F.lag(f"`{c}`").over(rows) for i, c in enumerate(lag_cols)},
+        **{f"__sf_last_{i}": F.last(f"`{c}`", ignorenulls=True).over(so_far)
+           for i, c in enumerate(fill_cols)}})
+    carried = _carried(stored, group_cols, lag_cols, fill_cols)
+    same_group = F.col(_PART) == F.col("__sf_in")
+    for i, c in enumerate(group_cols):
+        same_group &= F.col(f"`{c}`").eqNullSafe(F.col(f"__sf_group_{i}"))
+    first = F.col("__sf_number") == 1
+    return local.join(F.broadcast(carried), same_group, "left").select(
+        *[f"`{c}`" for c in df.columns],
+        (F.col("__sf_number") + F.coalesce("__sf_rows", F.lit(0))).alias(number_name),
+        *[F.when(first, F.col(f"__sf_lags.lag_{i}")).otherwise(F.col(f"__sf_lag_{i}"))
+          .alias(lag_prefix + c) for i, c in enumerate(lag_cols)],
+        *[F.coalesce(f"__sf_last_{i}", f"__sf_fill_{i}").alias(fill_prefix + c)
+          for i, c in enumerate(fill_cols)])

@@ -49,3 +49,23 @@ SELECT event_type, event_id, patientid, event_date, CAST(w.withdrawaldate AS DAT
        w.newinsurer AS newinsurer, cost
 FROM last WHERE n = 1 AND w.withdrawn
 """
+
+ERASE_FORMER_PATIENTS_SQL = """
+WITH entries AS (
+    SELECT patientid, unnest(withdrawals) AS w FROM patient),
+latest AS (
+    SELECT patientid, arg_max(w, (w.withdrawaldate, w.withdrawalid)) AS w
+    FROM entries WHERE w.withdrawaldate IS NOT NULL GROUP BY patientid),
+erased AS (
+    SELECT patientid FROM latest WHERE w.withdrawn AND w.withdrawaldate < DATE '2023-01-01'),
+marked AS (
+    SELECT 'patient' AS table_name, patientid IN (FROM erased) AS gone,
+           familyheadid IN (FROM erased) AS cleared FROM patient
+    UNION ALL
+    SELECT 'servicerequest', false, patientid IN (FROM erased) FROM servicerequest
+    UNION ALL
+    SELECT 'delivery', false, patientid IN (FROM erased) FROM delivery)
+SELECT table_name, count(*) FILTER (NOT gone) AS row_count, count(*) FILTER (gone) AS deleted_rows,
+       count(*) FILTER (NOT gone AND cleared) AS cleared_rows
+FROM marked GROUP BY table_name
+"""

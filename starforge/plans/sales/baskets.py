@@ -1,8 +1,8 @@
-"""Market-basket analysis of orders with Spark ML's parallel FP-growth.
+"""Market-basket analysis of orders.
 
-A basket is the set of distinct products on an order's current lines. FP-growth mines
-frequent itemsets from per-item conditional trees spread over the cluster, so it never
-lists every product pair of every basket.
+A basket is the set of distinct products on an order's current lines. Sets of any size are
+mined with Spark ML's parallel FP-growth, from per-item conditional trees spread over the
+cluster. Pairs alone are counted directly, over the products frequent enough to form one.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans.sales.current import latest_lines
+from starforge.session import cut_lineage
 from starforge.sources.tables import Sources
 
 
@@ -55,27 +56,35 @@ def frequent_product_sets(spark: SparkSession, base_dir: str,
                        (F.col("freq") / F.lit(n)).alias("support_share"))
 
 
+def frequent_pairs(basket_df: DataFrame, min_count: int) -> DataFrame:
+    """Product pairs held by at least `min_count` baskets, with the counts of both products.
+
+    A pair is at most as frequent as its rarer product, so rare products are dropped first.
+    Pairs leave a basket one product at a time and are summed before the shuffle.
+    """
+    products = basket_df.select("salesorderid", F.explode("items").alias("product"))
+    counts = cut_lineage(products.groupBy("product").count().where(F.col("count") >= min_count))
+    common = (products.join(counts, "product", "left_semi").groupBy("salesorderid")
+              .agg(F.array_sort(F.collect_list("product")).alias("items")).where(F.size("items") > 1))
+    pairs = (common.select("items", F.posexplode("items").alias("place", "product_a"))
+             .select("product_a", F.explode(F.expr("slice(items, place + 2, size(items))"))
+                     .alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
+             .where(F.col("together") >= min_count))
+    for end in "ab":
+        pairs = pairs.join(counts.select(F.col("product").alias(f"product_{end}"),
+                                         F.col("count").alias(f"count_{end}")), f"product_{end}")
+    return pairs
+
+
 def product_affinity_pairs(spark: SparkSession, base_dir: str, min_baskets: int = 2,
                            min_share: float = 0.001) -> DataFrame:
     """Product pairs bought together in at least 2 baskets and 0.1% of baskets."""
     s = Sources(spark, base_dir)
-    b = baskets(s["salesorderheader"], s["salesorderdetail"]).cache()
+    b = cut_lineage(baskets(s["salesorderheader"], s["salesorderdetail"]))
     n = b.count()
     share_count = -(-int(round(min_share * 1_000_000)) * n // 1_000_000)
-    min_count = max(min_baskets, share_count)
-    # Singles and pairs both read the mined itemsets; keep them so mining runs once.
-    sets = frequent_itemsets(b, min_count, n).where(F.size("items") <= 2).cache()
-    singles = (sets.where(F.size("items") == 1)
-               .select(F.col("items")[0].alias("product"), F.col("freq").alias("count")))
-    pairs = (sets.where(F.size("items") == 2)
-             .select(F.array_min("items").alias("product_a"),
-                     F.array_max("items").alias("product_b"),
-                     F.col("freq").alias("together")))
-    ca = singles.select(F.col("product").alias("product_a"), F.col("count").alias("count_a"))
-    cb = singles.select(F.col("product").alias("product_b"), F.col("count").alias("count_b"))
-    out = pairs.join(ca, "product_a").join(cb, "product_b")
-    return out.select(
-        "product_a", "product_b", F.col("together").cast("bigint"),
-        F.col("count_a").cast("bigint"), F.col("count_b").cast("bigint"),
+    return frequent_pairs(b, max(min_baskets, share_count)).select(
+        "product_a", "product_b", "together", "count_a", "count_b",
         (F.col("together") / F.col("count_a")).alias("confidence_ab"),
         (F.col("together") * F.lit(n) / (F.col("count_a") * F.col("count_b"))).alias("lift"))

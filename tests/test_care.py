@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from starforge.plans.care import reference_sql as R
-from starforge.plans.care import reports, warehouse
+from starforge.plans.care import erasure, reports, warehouse
 from starforge.sources.versions import VersionedStore
 from tests.conftest import rows_of, sql_rows
 
@@ -114,7 +114,8 @@ def test_costs_and_payments_after_leaving(tables):
 @pytest.mark.parametrize("job, sql", [
     (reports.care_waiting_times, R.CARE_WAITING_TIMES_SQL),
     (reports.patient_yearly_cost, R.PATIENT_YEARLY_COST_SQL),
-    (reports.care_after_withdrawal, R.CARE_AFTER_WITHDRAWAL_SQL)])
+    (reports.care_after_withdrawal, R.CARE_AFTER_WITHDRAWAL_SQL),
+    (erasure.erase_former_patients, R.ERASE_FORMER_PATIENTS_SQL)])
 def test_reports_match_sql(spark, small_dir, job, sql):
     con = duckdb.connect()
     for name in ("patient", "servicerequest", "delivery"):

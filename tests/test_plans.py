@@ -16,10 +16,11 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("job", [star.fact_internet_sales, star.fact_reseller_sales,
                                  reports.revenue_by_territory_month, reports.sales_cube,
-                                 quality.check_foreign_keys])
+                                 quality.check_foreign_keys, reports.customer_pareto,
+                                 reports.customer_order_intervals])
 def test_no_python_and_no_cartesian_product(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
 
