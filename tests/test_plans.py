@@ -6,8 +6,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.plans.sales import quality, reports, star
+from starforge.session import apply_defaults
 
 
 def _plan(df) -> str:
@@ -88,3 +90,12 @@ def test_global_window_detector_sees_one(spark):
 
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert _has_global_window(_plan(df))
+
+
+def test_large_tables_are_not_broadcast(spark):
+    # Sorted ids shrink to a small part of their size when stored, but a broadcast unpacks them.
+    apply_defaults(spark)
+    keys = spark.range(1_000_000).groupBy("id").agg(F.max("id").alias("key"))
+    joined = spark.range(1_000_000).join(keys, "id").agg(F.count("key"))
+    assert joined.collect()[0][0] == 1_000_000
+    assert "BroadcastHashJoin" not in _plan(joined)
