@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.money import line_amount_exact
@@ -295,19 +295,22 @@ def line_outcomes(header: DataFrame, detail: DataFrame, customer: DataFrame) ->
 
     Equal rows are one row with their number in `copies`.
     """
-    lines = detail.groupBy(*detail.columns).agg(F.count(F.lit(1)).alias("copies"))
-    newest = detail.groupBy("salesorderdetailid").agg(F.max("modifieddate").alias("newest"))
+    # Dealt by line id once, equal rows and versions of a line are already together.
+    lines = (detail.repartition("salesorderdetailid").groupBy(*detail.columns)
+             .agg(F.count(F.lit(1)).alias("copies")))
+    newest = F.max("modifieddate").over(Window.partitionBy("salesorderdetailid"))
+    lines = lines.withColumn("superseded", F.col("salesorderdetailid").isNotNull()
+                             & (F.col("modifieddate") < newest))
     orders = latest_orders(header.select("salesorderid", "revisionnumber", "customerid",
                                          "onlineorderflag")).withColumn("known", F.lit(True))
     stores = (customer.where("storeid is not null").select("customerid").distinct()
               .withColumn("has_store", F.lit(True)))
     online = F.col("onlineorderflag")
-    outcome = (F.when(F.col("modifieddate") < F.col("newest"), "superseded")
+    outcome = (F.when(F.col("superseded"), "superseded")
                .when(F.col("known").isNull(), "no_order").when(online.isNull(), "no_channel")
                .when(online, "internet").when(F.col("has_store").isNull(), "no_store")
                .otherwise("reseller"))
-    marked = (lines.join(newest, "salesorderdetailid", "left")
-              .join(orders.join(stores, "customerid", "left"), "salesorderid", "left")
+    marked = (lines.join(orders.join(stores, "customerid", "left"), "salesorderid", "left")
               .withColumn("outcome", outcome))
     return marked.withColumn("parts", F.array(
         F.struct(F.col("outcome"), F.lit(1).cast("long").alias("copies")),

@@ -8,8 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.plans.sales import quality, reports, star
+from starforge.plans.sales import quality, reports, star, warehouse
 from starforge.session import apply_defaults
+from starforge.sources.tables import Sources
 
 
 def _plan(df) -> str:
@@ -99,3 +100,12 @@ def test_large_tables_are_not_broadcast(spark):
     joined = spark.range(1_000_000).join(keys, "id").agg(F.count("key"))
     assert joined.collect()[0][0] == 1_000_000
     assert "BroadcastHashJoin" not in _plan(joined)
+
+
+def test_line_outcomes_read_and_deal_the_lines_once(spark, small_dir):
+    s = Sources(spark, small_dir)
+    plan = _plan(warehouse.line_outcomes(s["salesorderheader"], s["salesorderdetail"],
+                                         s["salescustomer"]))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "salesorderdetailid" in line]
+    dealt = [line for line in plan.splitlines() if re.search(r"hashpartitioning\(salesorderdetailid", line)]
+    assert len(scans) == len(dealt) == 1
