@@ -9,6 +9,7 @@ are concatenated: the result is what the tokenizer gives for the whole text, how
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +26,8 @@ SPACES = b"\t\n\x0b\x0c\r "
 WIDE_SPACE_ENDS = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 # Letters before this one keep their length when lower-cased.
 LATIN_END = "\u0130"
-MARKS = b".,;:!?"
+# Marks after a word. Special tokens end in none of them.
+MARKS = b".,;:!?)%#$&*"
 CONTRACTIONS = ("re", "ve", "ll")
 
 
@@ -101,20 +103,25 @@ class FragmentEncoder(dict):
         text = word.decode()
         if word != fragment and text[-1:].isalpha() and text[-1:] < LATIN_END:
             # The split pattern always parts letters from the marks after them.
-            return self[word] + self[fragment[len(word):]]
-        text = fragment.decode()
-        if text.removeprefix(" ").isalpha() and max(text) < LATIN_END:
-            # A plain Latin word is one piece for the merges: no pattern needs to split it.
-            text = text.lower() if self.lower else text
-            symbols = text.encode().decode("latin-1").translate(self.letters)
-            found = [token.id for token in self.model.tokenize(symbols)]
+            ids = self[word] + self[fragment[len(word):]]
         else:
-            found = self.tokenizer.encode(text, add_special_tokens=False).ids
-        ids = np.array(found, "<u4").tobytes()
+            ids = array("I", self._merge(text if word == fragment else fragment.decode())).tobytes()
         if len(fragment) <= self.longest and len(self) < self.limit:
             self[fragment] = ids
         return ids
 
+    def _merge(self, text: str) -> list[int]:
+        # A plain Latin word is one piece for the merges: no pattern needs to split it.
+        if text.isascii() and text.isalpha():
+            # These letters stand for themselves in the vocabulary.
+            symbols = text.lower() if self.lower else text
+        elif text.removeprefix(" ").isalpha() and max(text) < LATIN_END:
+            text = text.lower() if self.lower else text
+            symbols = text.encode().decode("latin-1").translate(self.letters)
+        else:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return [token.id for token in self.model.tokenize(symbols)]
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text is empty."""
         return b"".join(map(self.__getitem__, self.split((text or "").encode())))

@@ -11,7 +11,7 @@ import pytest
 from starforge.llm import bpe
 
 PIECES = ["'", "s", "t", "re", "ll", "'re", " ", "  ", "\n", "\t", " ", "　", " ", "\x85",
-          "a", "Z", "é", "é", "中", "文", "1", "23", "!", "..", "<|endoftext|>", "<|", "|>", "≠",
+          "a", "Z", "é", "é", "中", "文", "1", "23", "!", "..", "%)", "&*", "#$", "<|endoftext|>", "<|", "|>", "≠",
           "😀", "\x1f", "\x00", "½", "ΑΣ", " ", "�", " the", " Wort", "İ"]
 
 
@@ -37,6 +37,16 @@ def test_fragments_give_the_ids_of_the_whole_text(limit, monkeypatch):
         make.cache_clear()
 
 
+def test_words_with_marks_are_encoded_once():
+    for path, make in zip(paths(), (bpe.byte_level_encoder, bpe.word_encoder)):
+        make.cache_clear()
+        encoder = make(path)
+        for marks in (b",", b"%)"):
+            ids = encoder[b"word" + marks]
+            assert encoder.get(b"word" + marks) == ids == encoder[b"word"] + encoder[marks]
+        make.cache_clear()
+
+
 def test_documents_make_the_round_trip(spark):
     path = paths()[0]
     texts = [*made_texts(300), None, "", "word " * 100_000, "same", "same"]
