@@ -8,7 +8,8 @@ pair. A pair leaves as soon as the fragments still to come cannot make it simila
 
 Equal sets are joined into one node first. Within a group of near copies, each node is
 first compared with a few pivots; only pairs not yet connected that way are compared one by
-one. So every link between components is found without listing all pairs of a group.
+one, and leave the join only if their sketches allow it. So every link between components is
+found without listing all pairs of a group.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.common import (ROW, discard, land, own_columns, read_table, shingle_hashes,
@@ -26,9 +27,9 @@ from starforge.llm.common import (ROW, discard, land, own_columns, read_table, s
 from starforge.operators.graph import connected_components
 
 SKETCH_BITS = 18
-PARITY_BITS = 1024
-FRAGMENTS = 5
-PIVOT_ROUNDS = 2
+PARITY_BITS = 512
+FRAGMENTS = 3
+PIVOTS = 8
 
 BYTE_CODES = np.array([int.from_bytes(blake2b(bytes([byte]), digest_size=8).digest(), "little")
                        for byte in range(256)], np.uint64)
@@ -104,7 +105,7 @@ def global_order(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(order):
-    """Size, key, sketch and leading shingles of each text's set."""
+    """Size, key, sketch and leading shingles, in the global order, of each text's set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places, _ = order.value
         for batch in batches:
@@ -195,36 +196,15 @@ def link_components(landed: DataFrame, described: DataFrame, sketches: DataFrame
 
     `sketches` (node, n_shingles, parities) names one row of `landed` for each shingle set.
     """
-    leading = store(described.select(F.col(ROW).alias("node"), F.col("n_shingles").alias("size"),
-                                     "leading")
-                    .join(sketches.select("node"), "node", "left_semi")
-                    .select(F.explode("leading").alias("token"), "node", "size"), "leading")
-    shared = leading.groupBy("token").count().where("count > 1").select("token")
-    postings = store(leading.join(shared, "token", "left_semi"), "postings")
-    discard(leading)
+    leading = (described.select(F.col(ROW).alias("node"), F.col("n_shingles").alias("size"), "leading")
+               .join(sketches.select("node"), "node", "left_semi")
+               .select("node", "size", F.posexplode("leading").alias("place", "token")))
+    postings = store(leading.withColumn("n", F.count("*").over(Window.partitionBy("token")))
+                     .where("n > 1").drop("n"), "postings")
     nodes = store(postings.select("node").distinct(), "nodes")
-    components = links = None
-    for round_number in range(PIVOT_ROUNDS):
-        if components is None:
-            labelled = postings.withColumn("component", F.col("node"))
-        else:
-            # Components only grow, so what is closed now need not be looked at again.
-            labelled = store(_open_postings(postings, components), "open-postings")
-            discard(postings)
-            postings = labelled
-        # The pivot of a shingle is one of its nodes, another one each round.
-        weight = F.xxhash64("node", F.lit(round_number))
-        pivots = labelled.groupBy("token").agg(
-            F.min(F.struct(weight.alias("w"), "node", "component", "size")).alias("pivot"))
-        proposals = (labelled.join(pivots, "token")
-                     .where("component != pivot.component and 4 * least(size, pivot.size) >= "
-                            "3 * greatest(size, pivot.size)")
-                     .groupBy("node", F.col("pivot.node").alias("pivot")).count()
-                     .groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")))
-        found = _linked(proposals.withColumnRenamed("node", "a"), landed, sketches, order)
-        links = found if links is None else links.unionByName(found)
-        components = _components(nodes, links)
-    labelled = store(_open_postings(postings, components), "open-postings")
+    links = _linked(_pivot_pairs(postings), landed, sketches, order)
+    components = _components(nodes, links)
+    labelled = store(_label_postings(postings, components, sketches), "labelled-postings")
     discard(postings)
     rest = _linked(_unconnected_pairs(labelled), landed, sketches, order)
     discard(labelled)
@@ -233,31 +213,54 @@ def link_components(landed: DataFrame, described: DataFrame, sketches: DataFrame
     return _components(nodes, links.unionByName(rest))
 
 
-def _open_postings(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Postings of shingles whose nodes lie in more than one component."""
-    labelled = postings.select("token", "node", "size").join(components, "node")
-    several = (labelled.groupBy("token")
-               .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("token"))
-    return labelled.join(several, "token", "left_semi")
+def _pivot_pairs(postings: DataFrame) -> DataFrame:
+    """Each node with the pivots that it shares most leading shingles with.
+
+    The pivot of a shingle is one of its nodes. Shingles are dealt into classes, and those of
+    one class prefer the same nodes, so that a group of near copies has a few pivots.
+    """
+    weight = F.xxhash64("node", F.pmod("token", F.lit(PIVOTS)))
+    pivots = postings.groupBy("token").agg(
+        F.min(F.struct(weight.alias("w"), "node", "size")).alias("pivot"))
+    shared = (postings.join(pivots, "token")
+              .where("node != pivot.node and 4 * least(size, pivot.size) >= "
+                     "3 * greatest(size, pivot.size)")
+              .groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).count())
+    nearest = Window.partitionBy("a").orderBy(F.col("count").desc(), "b")
+    return (shared.withColumn("rank", F.row_number().over(nearest))
+            .where(F.col("rank") <= PIVOTS).select("a", "b"))
+
+
+def _label_postings(postings: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Postings with the component and sketch of their node and its shingles just before."""
+    before = Window.partitionBy("node").orderBy("place").rowsBetween(-2, -1)
+    return (postings.join(components, "node").join(sketches.select("node", "parities"), "node")
+            .withColumn("before", F.collect_list("token").over(before)))
 
 
 def _unconnected_pairs(labelled: DataFrame) -> DataFrame:
     """Pairs of nodes that share a leading shingle, may be similar and are not connected.
 
-    One side leaves out the largest component of each shingle, so its nodes never meet.
+    One side leaves out the largest component of each shingle, so its nodes never meet. Similar
+    sets are sure to meet at the first shingle they share: all shingles before it differ, and
+    these are few. Meetings at later shingles are left out where they can be told.
     """
-    largest = (labelled.groupBy("token", "component").count().groupBy("token")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    left = (labelled.join(largest, "token").where("component != largest")
-            .select("token", F.col("node").alias("x"), F.col("size").alias("size_x"),
-                    F.col("component").alias("component_x")))
-    right = labelled.select("token", F.col("node").alias("y"), F.col("size").alias("size_y"),
-                            F.col("component").alias("component_y"))
-    return (left.join(right, "token")
-            .where("component_x != component_y and 4 * least(size_x, size_y) >= "
-                   "3 * greatest(size_x, size_y)")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    several = (labelled.groupBy("token", "component").count().groupBy("token")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                    F.count("*").alias("n")).where("n > 1").drop("n"))
+    opened = labelled.join(several, "token")
+    x, y = opened.where("component != largest").alias("x"), opened.alias("y")
+    sizes = F.col("x.size") + F.col("y.size")
+    differing = sum(F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i]))
+                    for i in range(PARITY_BITS // 64))
+    return (x.join(y, (F.col("x.token") == F.col("y.token"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & (7 * F.abs(F.col("x.size") - F.col("y.size")) <= sizes)
+                   & (7 * (F.col("x.place") + F.col("y.place")) <= sizes)
+                   & (7 * differing <= sizes)
+                   & ~F.arrays_overlap("x.before", "y.before"))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            .distinct())
 
 
 def find_near_copies(landed: DataFrame) -> DataFrame:

@@ -118,6 +118,25 @@ def test_near_copies(docs, rows, empty):
     assert jaccard_join.drop_near_copies(empty).count() == 0
 
 
+def test_related_texts_are_not_all_compared_with_each_other(spark, monkeypatch):
+    # Made-up variants of one text, all related but none similar enough, and one near copy.
+    rng = random.Random(5)
+    texts = []
+    for n in range(80):
+        words = [f"word{i}" for i in range(150)]
+        for i in rng.sample(range(5, 145), 6):
+            words[i] = f"other{n}-{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([*enumerate(texts), (100, texts[7] + " end")], "doc_id long, text string")
+    compared = []
+    linked = jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", lambda pairs, *rest: (
+        compared.append(pairs.count()), linked(pairs, *rest))[1])
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.find_near_copies(land(docs)).collect()}
+    assert found == {**{n: n for n in range(80)}, 100: 7}
+    assert sum(compared) < 10 * len(found)
+
+
 @pytest.mark.parametrize("drop", [
     exact_dedup.drop_copies, jaccard_join.drop_near_copies,
     lambda docs: decontamination.drop_contaminated(
